@@ -4,18 +4,3 @@ Model functions take DataFrames and return DataFrames. Functions ending in `_job
 session and a folder holding the input tables as `<name>.parquet`, and run one complete job.
 """
 
-from pathlib import Path
-
-_HERE = Path(__file__).resolve().parent
-
-
-def reference_sql(name: str) -> str:
-    """DuckDB SQL stating what the query `name` returns, over views named after its input tables.
-
-    Used by the tests as an independent check of the Spark plan.
-    """
-    return (_HERE / f"{name}.sql").read_text()
-
-
-def reference_sql_names() -> list[str]:
-    return sorted(p.stem for p in _HERE.glob("*.sql"))
