@@ -78,39 +78,43 @@ def reject_bad_partitions(df: DataFrame) -> None:
         raise ContractError("batch holds rows with a NULL or empty source, dataset or ingestion_date")
 
 
-def land_raw(df: DataFrame, root: str, mode: str = "append", files_per_partition: int | None = None) -> None:
+def cluster_for_write(df: DataFrame) -> DataFrame:
+    """Group rows by Raw partition before a partitioned write, so each folder gets few files.
+
+    The `rebalance` hint lets adaptive execution size the writer tasks: rows of one partition
+    stay together, small partitions share a task, and a partition larger than the advisory
+    size (`spark.sql.adaptive.advisoryPartitionSizeInBytes`) is split over several tasks, so
+    one hot partition never lands on a single writer.
+    """
+    return df.hint("rebalance", *PARTITION_COLUMNS)
+
+
+def land_raw(df: DataFrame, root: str, mode: str = "append") -> None:
     """Write records to the Raw zone partitioned by source, dataset and ingestion date.
 
-    Rows are conformed first. `append` adds new files and never touches existing ones, so a
-    rerun only adds exact copies, which the latest-version rule collapses. `replace` rewrites
-    only the partitions present in the batch (dynamic partition overwrite), for corrections.
-    Rows are clustered by partition before writing so each partition gets few files instead of
-    one per task.
+    Rows are conformed first, and a batch with a NULL or empty partition value is rejected.
+    `append` adds new files and never touches existing ones, so a rerun only adds exact
+    copies, which the latest-version rule collapses. `replace` rewrites only the partitions
+    present in the batch (dynamic partition overwrite), for corrections.
     """
     if mode not in ("append", "replace"):
         raise ValueError("mode must be 'append' or 'replace'")
     typed = conform(df)
     reject_bad_partitions(typed)
-    parts = [F.col(c) for c in PARTITION_COLUMNS]
-    clustered = typed.repartition(files_per_partition, *parts) if files_per_partition else typed.repartition(*parts)
-    writer = clustered.write.partitionBy(*PARTITION_COLUMNS).format("parquet")
+    writer = cluster_for_write(typed).write.partitionBy(*PARTITION_COLUMNS).format("parquet")
     if mode == "append":
         writer.mode("append").save(root)
     else:
         writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").save(root)
 
 
-def compact_raw(spark: SparkSession, root: str, target: str, files_per_partition: int = 1) -> None:
-    """Rewrite a landed Raw folder into `target` with at most `files_per_partition` files each.
+def compact_raw(spark: SparkSession, root: str, target: str) -> None:
+    """Rewrite a landed Raw folder into `target` with the small files of each partition merged.
 
-    The new folder is complete before anyone reads it, so readers see old or new files of a
-    partition, never both; switching readers to `target` is one path change.
+    The new folder is complete before anyone reads it, so readers see the old or the new files
+    of a partition, never both; switching readers to `target` is one path change.
     """
-    rows = scan_raw(spark, root)
-    parts = [F.col(c) for c in PARTITION_COLUMNS]
-    salt = F.pmod(F.xxhash64(*[F.col(c) for c in ENVELOPE_COLUMNS]), F.lit(files_per_partition))
-    clustered = rows.repartition(*parts, salt) if files_per_partition > 1 else rows.repartition(*parts)
-    clustered.write.partitionBy(*PARTITION_COLUMNS).mode("errorifexists").parquet(target)
+    cluster_for_write(scan_raw(spark, root)).write.partitionBy(*PARTITION_COLUMNS).mode("errorifexists").parquet(target)
 
 
 def load_csv(spark: SparkSession, path: str) -> DataFrame:
