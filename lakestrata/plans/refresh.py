@@ -74,24 +74,35 @@ def _results_frame(spark: SparkSession, rows: list) -> DataFrame:
     return spark.createDataFrame([tuple(r) for r in rows], _RESULT_SCHEMA)
 
 
-def refresh(lake: Lakehouse, raw: DataFrame, rules: DataFrame, layers: tuple[str, ...] = ("silver", "gold")) -> DataFrame:
+def refresh(lake: Lakehouse, raw: DataFrame | None, rules: DataFrame, layers: tuple[str, ...] = ("silver", "gold"),
+            new_run: bool = True) -> DataFrame:
     """Run the gated refresh over the requested layers and return every rule result of the run.
 
     With both layers, Gold is built and tested only when every Silver rule passed. A Gold-only
-    refresh reads the published Silver tables and runs whether or not Silver passed.
+    refresh reads the published Silver tables and runs whether or not Silver passed. Each run
+    appends its rule results and, after a Silver build, the freshness rows to history tables
+    under the run id; `new_run=False` continues the current run (one id for both layers).
     """
-    lake.new_run()
+    if new_run:
+        lake.new_run()
     rows: list = []
     if "silver" in layers:
         publish_silver(lake, raw)
+        append_freshness_history(lake)
         silver_rows = test_layer(lake, rules, "silver")
         rows.extend(silver_rows)
-        if not all(r["passed"] for r in silver_rows):
-            return _results_frame(lake.spark, rows)
+        if "gold" in layers and not all(r["passed"] for r in silver_rows):
+            return _record(lake, rows)
     if "gold" in layers:
         publish_gold(lake)
         rows.extend(test_layer(lake, rules, "gold"))
-    return _results_frame(lake.spark, rows)
+    return _record(lake, rows)
+
+
+def _record(lake: Lakehouse, rows: list) -> DataFrame:
+    results = _results_frame(lake.spark, rows)
+    append_quality_history(lake, results)
+    return results
 
 
 # Histories -----------------------------------------------------------------------------------
@@ -109,6 +120,29 @@ def append_freshness_history(lake: Lakehouse) -> None:
                 "meta", "freshness_history")
 
 
+def table_inventory(lake: Lakehouse, layers: tuple[str, ...] = ("silver", "gold")) -> DataFrame:
+    """Every published table of the layers with its columns, types and row count.
+
+    Column lists come from the catalog (metadata only); row counts are one count aggregate per
+    table, unioned, and joined on the table name.
+    """
+    spark = lake.spark
+    entries = []
+    counts = None
+    for layer in layers:
+        for t in spark.catalog.listTables(lake.database(layer)):
+            for i, field in enumerate(lake.scan_table(layer, t.name).schema.fields, start=1):
+                entries.append((layer, t.name, i, field.name, field.dataType.simpleString()))
+            c = lake.scan_table(layer, t.name).agg(F.count(F.lit(1)).alias("row_count")).select(
+                F.lit(t.name).alias("table_name"), "row_count")
+            counts = c if counts is None else counts.unionByName(c)
+    columns = spark.createDataFrame(entries, "layer string, table_name string, ordinal int, column_name string, data_type string")
+    if counts is None:
+        return columns.withColumn("row_count", F.lit(None).cast("bigint"))
+    return columns.join(F.broadcast(counts), "table_name", "left").select(
+        "layer", "table_name", "ordinal", "column_name", "data_type", "row_count")
+
+
 # Jobs over a folder of input tables -----------------------------------------------------------
 
 def _lake(spark: SparkSession, label: str) -> Lakehouse:
@@ -133,18 +167,61 @@ def refresh_silver_layer_job(spark: SparkSession, folder: str) -> DataFrame:
 def refresh_gold_layer_job(spark: SparkSession, folder: str) -> DataFrame:
     """Publish Silver from Raw, then rebuild and test only Gold from the published Silver."""
     lake = _lake(spark, "gold")
-    raw = raw_records(spark, folder)
-    publish_silver(lake, raw)
-    results = refresh(lake, raw, quality_rules(spark, folder), layers=("gold",))
+    publish_silver(lake, raw_records(spark, folder))
+    results = refresh(lake, None, quality_rules(spark, folder), layers=("gold",))
     return results.select(*REFRESH_RESULT_COLUMNS)
 
 
+def _refresh_both_layers(lake: Lakehouse, spark: SparkSession, folder: str) -> None:
+    """One run of refresh_silver_layer followed by refresh_gold_layer, under one run id."""
+    rules = quality_rules(spark, folder)
+    refresh(lake, raw_records(spark, folder), rules, layers=("silver",))
+    refresh(lake, None, rules, layers=("gold",), new_run=False)
+
+
+def table_inventory_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Refresh Silver and Gold, then list every published column with its table's row count."""
+    lake = _lake(spark, "inventory")
+    _refresh_both_layers(lake, spark, folder)
+    return table_inventory(lake)
+
+
+def publish_history_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Run the two layer refreshes twice; the publish log then holds one row per table and run."""
+    lake = _lake(spark, "history")
+    for _ in range(2):
+        _refresh_both_layers(lake, spark, folder)
+    return lake.publish_history()
+
+
+def quality_results_history_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Run every declared rule twice over Raw, appending each run's results to the history."""
+    from lakestrata.plans.models import all_models
+
+    lake = _lake(spark, "quality")
+    rules = quality_rules(spark, folder)
+    for _ in range(2):
+        lake.new_run()
+        results = evaluate_rules(rules, all_models(raw_records(spark, folder)))
+        append_quality_history(lake, results)
+    return lake.scan_table("meta", "quality_results_history")
+
+
+def freshness_history_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Refresh Silver twice; each refresh appends the freshness rows with its run id."""
+    lake = _lake(spark, "freshness")
+    rules = quality_rules(spark, folder)
+    for _ in range(2):
+        refresh(lake, raw_records(spark, folder), rules, layers=("silver",))
+    return lake.scan_table("meta", "freshness_history")
+
+
 def _published_table_job(spark: SparkSession, folder: str, layer: str, table: str) -> DataFrame:
+    """Compute one published table from Raw in a single plan, write it, and read it back."""
+    from lakestrata.plans.models import all_models
+
     lake = _lake(spark, table.split("_")[0])
-    raw = raw_records(spark, folder)
-    publish_silver(lake, raw)
-    if layer == "gold":
-        publish_gold(lake)
+    lake.publish_table(all_models(raw_records(spark, folder))[table], layer, table)
     return lake.scan_table(layer, table)
 
 
