@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from lakestrata.session import new_run_id
+from lakestrata.session import checkpoint_root, new_run_id
 
 PUBLISH_LOG = "publish_log"
 
@@ -24,6 +24,7 @@ class Lakehouse:
         self.name = name
         self.fmt = fmt
         self.run_id = new_run_id()
+        checkpoint_root(spark)
 
     def database(self, layer: str) -> str:
         return f"{self.name}_{layer}"
