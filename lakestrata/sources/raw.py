@@ -10,23 +10,16 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from lakestrata.contract import (ENVELOPE, ENVELOPE_COLUMNS, PARTITION_COLUMNS, REQUIRED_COLUMNS,
                                  ContractError, conform, missing_required)
 
-RAW_GLOB = "*/*/*"
-
-
 def scan_raw(spark: SparkSession, root: str) -> DataFrame:
     """Read every Raw file under `root` into the envelope.
 
     The schema is given, so partition folder text is never re-typed ('007' stays text) and no
-    file listing pass infers types; `basePath` keeps the three folder levels as columns. File
-    columns are matched by name; a column no file holds reads as NULL.
+    pass infers types; the three folder levels become columns. File columns are matched by
+    name; a column no file holds reads as NULL. Reading the root itself (not a file glob)
+    honours the commit log a streaming file sink keeps there, so files of an unfinished
+    micro-batch are never read.
     """
-    root = root.rstrip("/")
-    return (
-        spark.read.schema(ENVELOPE)
-        .option("basePath", root)
-        .parquet(f"{root}/{RAW_GLOB}")
-        .select(*ENVELOPE_COLUMNS)
-    )
+    return spark.read.schema(ENVELOPE).parquet(root.rstrip("/")).select(*ENVELOPE_COLUMNS)
 
 
 def scan_raw_scoped(raw: DataFrame, source: str | None = None, dataset: str | None = None,
