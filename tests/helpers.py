@@ -63,3 +63,9 @@ def assert_matches_sql(df, con, sql):
     want = multiset(expected_rows)
     assert len(got) == len(want)
     assert got == want
+
+
+def plan_text(df) -> str:
+    """The formatted physical plan, as `explain('formatted')` prints it."""
+    jvm = df.sparkSession._jvm
+    return jvm.org.apache.spark.sql.api.python.PythonSQLUtils.explainString(df._jdf.queryExecution(), "formatted")
