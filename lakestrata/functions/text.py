@@ -9,8 +9,10 @@ def name_normal_form(col: str | Column) -> Column:
     """Unicode NFC form, surrounding white space removed, letters lower-cased.
 
     Spark has no Unicode normalisation built in, so this is an Arrow-batched pandas UDF; apply
-    it to distinct values (after an aggregation), not to every row. The function is defined
-    here so it ships to executors by value and needs no installed package there.
+    it to distinct values (after an aggregation), not to every row. It is marked
+    nondeterministic only so the optimizer never moves it (or a filter on its result) below
+    that aggregation. The function is defined here so it ships to executors by value and needs
+    no installed package there.
     """
 
     def normal_form(values):
@@ -18,5 +20,5 @@ def name_normal_form(col: str | Column) -> Column:
 
         return values.map(lambda s: None if s is None else unicodedata.normalize("NFC", s).strip().lower())
 
-    udf = F.pandas_udf(normal_form, T.StringType())
+    udf = F.pandas_udf(normal_form, T.StringType()).asNondeterministic()
     return udf(F.col(col) if isinstance(col, str) else col)
