@@ -10,10 +10,10 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from lakestrata.contract import ENVELOPE, ENVELOPE_COLUMNS
-from lakestrata.functions.stats import micros_between, whole_seconds_between
+from lakestrata.functions.stats import micros_between, seconds_between, whole_seconds_between
 from lakestrata.functions.text import name_normal_form
 from lakestrata.operators.dedup import dedup_latest
 from lakestrata.plans import models as M
@@ -283,3 +283,45 @@ AFFECTED_LANDING_DAY = "2025-09-15"
 
 def affected_mart_days_job(spark, folder):
     return affected_mart_days(M.raw_records(spark, folder), AFFECTED_LANDING_DAY)
+
+
+def landing_day_novelty(raw: DataFrame) -> DataFrame:
+    """Per Raw partition: rows, distinct records, and how many of those records land for the
+    first time that day versus records first landed on an earlier day (new versions, repeats)."""
+    per_day = (raw.groupBy("source", "dataset", "ingestion_date", "record_hash")
+               .agg(F.count(F.lit(1)).alias("n")))
+    first_seen = F.min("ingestion_date").over(Window.partitionBy("record_hash"))
+    flagged = per_day.withColumn("first_day", first_seen)
+    hashed = F.col("record_hash").isNotNull()
+    return flagged.groupBy("source", "dataset", "ingestion_date").agg(
+        F.sum("n").cast("bigint").alias("rows_count"),
+        F.count("record_hash").alias("records_count"),
+        F.count_if(hashed & (F.col("ingestion_date") == F.col("first_day"))).cast("bigint").alias("new_records_count"),
+        F.count_if(hashed & (F.col("ingestion_date") > F.col("first_day"))).cast("bigint").alias("returning_records_count"),
+    )
+
+
+DELAY_PERCENTILES = (0.5, 0.95, 0.99)
+PERCENTILE_ACCURACY = 10_000
+
+
+def load_delay_percentiles(latest: DataFrame) -> DataFrame:
+    """Load delay (seconds from event to load) of latest versions per source and dataset:
+    approximate median, 95th and 99th percentiles from a mergeable quantile sketch (rank
+    error about 1/accuracy), with the exact count and maximum."""
+    timed = latest.where(F.col("observed_at").isNotNull() & F.col("loaded_at").isNotNull())
+    delay = seconds_between("observed_at", "loaded_at")
+    quantiles = F.percentile_approx(delay, list(DELAY_PERCENTILES), PERCENTILE_ACCURACY)
+    return timed.groupBy("source", "dataset").agg(
+        F.count(F.lit(1)).alias("records_count"), quantiles.alias("q"), F.max(delay).alias("max_delay_seconds")
+    ).select("source", "dataset", "records_count",
+             F.col("q")[0].alias("p50_delay_seconds"), F.col("q")[1].alias("p95_delay_seconds"),
+             F.col("q")[2].alias("p99_delay_seconds"), "max_delay_seconds")
+
+
+def landing_day_novelty_job(spark, folder):
+    return landing_day_novelty(M.raw_records(spark, folder))
+
+
+def load_delay_percentiles_job(spark, folder):
+    return load_delay_percentiles(_latest(spark, folder))

@@ -61,11 +61,12 @@ def _overwrite_partitions(lake: Lakehouse, layer: str, table: str, rows: DataFra
     spark = lake.spark
     name = lake.qualified(layer, table)
     order = spark.table(name).columns
+    parts = [c.name for c in spark.catalog.listColumns(name) if c.isPartition]
     key = "spark.sql.sources.partitionOverwriteMode"
     previous = spark.conf.get(key)
     spark.conf.set(key, "dynamic")
     try:
-        rows.select(*order).write.insertInto(name, overwrite=True)
+        rows.select(*order).hint("rebalance", *parts).write.insertInto(name, overwrite=True)
     finally:
         spark.conf.set(key, previous)
 
@@ -121,69 +122,120 @@ def build_incremental_gold(lake: Lakehouse) -> None:
                        "gold_pipeline_health_daily")
 
 
+def _days_of(df: DataFrame, column: str) -> list[dt.date]:
+    """The distinct values of a day column; bounded by the calendar, so collected."""
+    return sorted(r[column] for r in df.select(column).distinct().collect() if r[column] is not None)
+
+
+def _in_days(column: str, days: list[dt.date]) -> F.Column:
+    return F.col(column).isin(*[F.lit(d).cast("date") for d in days]) if days else F.lit(False)
+
+
+def stored_versions(lake: Lakehouse, keys: DataFrame) -> DataFrame:
+    """The stored Silver rows of the records in `keys` (one column, record_hash).
+
+    A narrow scan (hash and landing day only) finds the days holding them; only those day
+    partitions are then read in full, so the payloads of unrelated days are never read.
+    """
+    current = lake.scan_table("silver", EVENTS).select(*ENVELOPE_COLUMNS)
+    located = current.select("record_hash", "ingestion_date")
+    located = located.join(keys, _null_safe_keys(located, keys, ["record_hash"]), "left_semi")
+    days = _days_of(located, "ingestion_date")
+    scoped = current.where(_in_days("ingestion_date", days))
+    return scoped.join(keys, _null_safe_keys(scoped, keys, ["record_hash"]), "left_semi")
+
+
 def merge_batch(lake: Lakehouse, batch: DataFrame) -> MergeResult:
     """Upsert a Raw batch into the Silver events table, keeping the latest version per record.
 
-    Only the batch and the current rows of the batch's records are compared (a semi-join on
-    record_hash, NULL hashes as one key), so older Raw is never reread. Rows that change are
-    the losers (current rows replaced) and the gainers (new winners). The days holding either
-    are rewritten; a day left empty is dropped. Merging the same batch again is a no-op.
+    Only the batch and the stored rows of the batch's records are compared (NULL hashes as one
+    key), so older Raw is never reread. The days whose rows change are rewritten; a day left
+    empty is dropped. Merging the same batch again finds no change and writes nothing.
     """
-    current = lake.scan_table("silver", EVENTS).select(*ENVELOPE_COLUMNS)
     incoming = dedup_latest(conform(batch))
     keys = incoming.select("record_hash").distinct()
-    touched = current.join(keys, _null_safe_keys(current, keys, ["record_hash"]), "left_semi")
+    touched = stored_versions(lake, keys)
     winners = dedup_latest(touched.unionByName(incoming))
     return _restate(lake, touched, winners)
 
 
+def _restate(lake: Lakehouse, stale: DataFrame, latest: DataFrame) -> MergeResult:
+    """Replace the Silver rows `stale` of some records by `latest`, their new latest versions.
+
+    Losers are stale rows not among the latest, gainers latest rows not yet stored; a record
+    without any remaining version is a loser only, so it disappears. The change set is
+    written once to the staging area and reused by every later step.
+    """
+    changes = lake.materialize(
+        latest.exceptAll(stale).withColumn("__gain", F.lit(True))
+        .unionByName(stale.exceptAll(latest).withColumn("__gain", F.lit(False))))
+    if changes.isEmpty():
+        return MergeResult(False, [], None)
+    days = _days_of(changes, "ingestion_date")
+    gainers = changes.where("__gain").drop("__gain")
+    loser_keys = changes.where(~F.col("__gain")).select("record_hash")
+    current = lake.scan_table("silver", EVENTS).select(*ENVELOPE_COLUMNS).where(_in_days("ingestion_date", days))
+    kept = current.join(loser_keys, _null_safe_keys(current, loser_keys, ["record_hash"]), "left_anti")
+    rewritten = lake.materialize(kept.unionByName(gainers))
+    present = set(_days_of(rewritten, "ingestion_date"))
+    _overwrite_partitions(lake, "silver", EVENTS, rewritten)
+    _drop_days(lake, "silver", EVENTS, "ingestion_date", [d for d in days if d not in present])
+    groups = (changes.where(F.col("observed_at").isNotNull())
+              .select("source", "dataset", "location_name", "metric_name",
+                      F.col("observed_at").cast("date").alias("metric_date")).distinct())
+    _refresh_partials(lake, days)
+    return MergeResult(True, days, lake.materialize(groups))
+
+
 def _refresh_partials(lake: Lakehouse, days: list[dt.date]) -> None:
     """Recompute freshness partials of the changed days (pruned partition reads), then the
     freshness table from all partials (one small row per dataset and day)."""
     if not days:
         return
-    day_set = [F.lit(d).cast("date") for d in days]
-    events = lake.scan_table("silver", EVENTS).where(F.col("ingestion_date").isin(*day_set))
-    fresh = freshness_partials(events).checkpoint()
-    present = {r["ingestion_date"] for r in fresh.select("ingestion_date").distinct().collect()}
+    events = lake.scan_table("silver", EVENTS).where(_in_days("ingestion_date", days))
+    fresh = lake.materialize(freshness_partials(events))
+    present = set(_days_of(fresh, "ingestion_date"))
     _overwrite_partitions(lake, "silver", PARTIALS, fresh)
     _drop_days(lake, "silver", PARTIALS, "ingestion_date", [d for d in days if d not in present])
-    lake.publish_table(freshness_from_partials(lake.scan_table("silver", PARTIALS)).checkpoint(), "silver", FRESHNESS)
+    lake.publish_table(lake.materialize(freshness_from_partials(lake.scan_table("silver", PARTIALS))), "silver",
+                       FRESHNESS)
 
 
 def refresh_gold_groups(lake: Lakehouse, groups: DataFrame) -> None:
     """Recompute only the mart groups a merge touched and rewrite the days holding them.
 
-    Observations of the touched groups are found by a semi-join of Silver with the touched
-    keys (narrow columns only; a range filter on the event time lets Parquet skip row groups).
-    Untouched groups of a rewritten day are copied from the mart; a group left without
-    observations disappears, and a day left empty is dropped.
+    The observations of all touched groups are found in one semi-join of Silver with the
+    touched keys (narrow columns; a range filter on event time lets Parquet skip row groups)
+    and written once; each mart is rebuilt from that small set. Untouched groups of a
+    rewritten day are copied from the mart; a group left without observations disappears,
+    and a day left empty is dropped.
     """
+    if groups.isEmpty():
+        return
+    bounds = groups.agg(F.min("metric_date").alias("lo"), F.max("metric_date").alias("hi")).first()
     events = lake.scan_table("silver", EVENTS).select(*ENVELOPE_COLUMNS)
-    observations = M.silver_metric_observations(events).withColumn("metric_date", F.col("observed_at").cast("date"))
+    observations = M.silver_metric_observations(events).where(
+        (F.col("observed_at") >= F.lit(bounds["lo"]).cast("timestamp_ntz"))
+        & (F.col("observed_at") < F.date_add(F.lit(bounds["hi"]), 1).cast("timestamp_ntz")))
+    dated = observations.withColumn("metric_date", F.col("observed_at").cast("date"))
+    hits = lake.materialize(
+        dated.join(groups, _null_safe_keys(dated, groups, GROUP_COLUMNS), "left_semi").drop("metric_date"))
     for table, day, dataset, metric, keys in MARTS:
         cond = F.col("dataset") == F.lit(dataset)
         if metric is not None:
             cond = cond & (F.col("metric_name") == F.lit(metric))
-        mart_groups = groups.where(cond).withColumnRenamed("metric_date", day).select(*keys).distinct().checkpoint()
-        if mart_groups.isEmpty():
+        mart_groups = lake.materialize(groups.where(cond).withColumnRenamed("metric_date", day).select(*keys).distinct())
+        days = _days_of(mart_groups, day)
+        if not days:
             continue
-        bounds = mart_groups.agg(F.min(day).alias("lo"), F.max(day).alias("hi")).first()
-        scoped = (observations.withColumnRenamed("metric_date", day)
-                  .where((F.col("observed_at") >= F.lit(bounds["lo"]).cast("timestamp_ntz"))
-                         & (F.col("observed_at") < F.date_add(F.lit(bounds["hi"]), 1).cast("timestamp_ntz"))))
-        hits = scoped.join(mart_groups, _null_safe_keys(scoped, mart_groups, keys), "left_semi").drop(day)
-        recomputed = _build_mart(hits.select(*M.OBSERVATION_COLUMNS, "observation_id"), table)
-        mart = lake.scan_table("gold", table)
-        days = mart_groups.select(day).distinct()
-        untouched = (mart.join(days, day, "left_semi")
-                     .join(mart_groups, _null_safe_keys(mart, mart_groups, keys), "left_anti"))
-        rewritten = untouched.unionByName(recomputed).checkpoint()
-        day_list = sorted(r[day] for r in days.collect())
-        present = {r[day] for r in rewritten.select(day).distinct().collect()}
+        recomputed = _build_mart(hits, table)
+        mart = lake.scan_table("gold", table).where(_in_days(day, days))
+        untouched = mart.join(mart_groups, _null_safe_keys(mart, mart_groups, keys), "left_anti")
+        rewritten = lake.materialize(untouched.unionByName(recomputed))
+        present = set(_days_of(rewritten, day))
         _overwrite_partitions(lake, "gold", table, rewritten)
-        _drop_days(lake, "gold", table, day, [d for d in day_list if d not in present])
-    lake.publish_table(M.gold_pipeline_health_daily(lake.scan_table("silver", FRESHNESS)).checkpoint(), "gold",
+        _drop_days(lake, "gold", table, day, [d for d in days if d not in present])
+    lake.publish_table(lake.materialize(M.gold_pipeline_health_daily(lake.scan_table("silver", FRESHNESS))), "gold",
                        "gold_pipeline_health_daily")
 
 
@@ -200,49 +252,20 @@ def replace_landing_day(lake: Lakehouse, raw_root: str, day: dt.date | str, corr
 
     The day's Raw partitions are overwritten. Records carried by the old or the new rows of
     the day are re-derived from all their Raw versions (a semi-join on their hashes), which
-    also restores an older version when a wrong newer one is withdrawn; the merge then
-    replaces those records in Silver and the touched mart groups are recomputed.
+    also restores an older version when a wrong newer one is withdrawn; their Silver rows are
+    then replaced and the touched mart groups recomputed.
     """
     from lakestrata.sources.raw import land_raw, scan_raw
 
     spark = lake.spark
     day_value = F.lit(day).cast("date")
-    before = scan_raw(spark, raw_root).where(F.col("ingestion_date") == day_value).select("record_hash").checkpoint()
+    before = lake.materialize(scan_raw(spark, raw_root).where(F.col("ingestion_date") == day_value)
+                              .select("record_hash").distinct())
     land_raw(corrected, raw_root, mode="replace")
     raw = scan_raw(spark, raw_root)
-    keys = before.unionByName(conform(corrected).select("record_hash")).distinct()
+    keys = lake.materialize(before.unionByName(conform(corrected).select("record_hash")).distinct())
     versions = raw.join(keys, _null_safe_keys(raw, keys, ["record_hash"]), "left_semi")
-    latest = dedup_latest(versions)
-    current = lake.scan_table("silver", EVENTS).select(*ENVELOPE_COLUMNS)
-    stale = current.join(keys, _null_safe_keys(current, keys, ["record_hash"]), "left_semi")
-    result = _restate(lake, stale, latest)
+    result = _restate(lake, stored_versions(lake, keys), dedup_latest(versions))
     if result.changed:
         refresh_gold_groups(lake, result.affected_groups)
     return result
-
-
-def _restate(lake: Lakehouse, stale: DataFrame, latest: DataFrame) -> MergeResult:
-    """Replace the Silver rows `stale` of some records by `latest`, their new latest versions.
-
-    Losers are stale rows not among the latest, gainers latest rows not already stored; a
-    record without any remaining version is a loser only, so it disappears.
-    """
-    current = lake.scan_table("silver", EVENTS).select(*ENVELOPE_COLUMNS)
-    gainers = latest.exceptAll(stale).checkpoint()
-    losers = stale.exceptAll(latest).checkpoint()
-    if gainers.isEmpty() and losers.isEmpty():
-        return MergeResult(False, [], None)
-    changed_days = gainers.select("ingestion_date").union(losers.select("ingestion_date")).distinct()
-    loser_keys = losers.select("record_hash")
-    kept = (current.join(changed_days, "ingestion_date", "left_semi")
-            .join(loser_keys, _null_safe_keys(current, loser_keys, ["record_hash"]), "left_anti"))
-    rewritten = kept.unionByName(gainers).checkpoint()
-    days = sorted(r["ingestion_date"] for r in changed_days.collect())
-    present = {r["ingestion_date"] for r in rewritten.select("ingestion_date").distinct().collect()}
-    _overwrite_partitions(lake, "silver", EVENTS, rewritten)
-    _drop_days(lake, "silver", EVENTS, "ingestion_date", [d for d in days if d not in present])
-    groups = (gainers.unionByName(losers).where(F.col("observed_at").isNotNull())
-              .select("source", "dataset", "location_name", "metric_name",
-                      F.col("observed_at").cast("date").alias("metric_date")).distinct().checkpoint())
-    _refresh_partials(lake, days)
-    return MergeResult(True, days, groups)

@@ -43,6 +43,10 @@ class Lakehouse:
         """Full refresh: replace the table with the rows of `df`, then log the write."""
         self.ensure_database(layer)
         name = self.qualified(layer, table)
+        if partition_by:
+            # Cluster by the partition columns so each partition gets few files; adaptive
+            # execution splits an oversized partition across writers.
+            df = df.hint("rebalance", *partition_by)
         writer = df.write.mode("overwrite").format(self.fmt)
         if partition_by:
             writer = writer.partitionBy(*partition_by)
@@ -77,6 +81,16 @@ class Lakehouse:
         df.write.mode("append").format(self.fmt).saveAsTable(name)
         return name
 
+    def materialize(self, df: DataFrame) -> DataFrame:
+        """Write `df` once to this run's staging area and return it read back.
+
+        Cuts the lineage of a multi-step job (later steps and retries start from the files,
+        not from a recomputation), in one job rather than the two a reliable checkpoint runs.
+        """
+        path = f"{self.root}/_staging/{self.run_id}/{new_run_id()}"
+        df.write.mode("errorifexists").parquet(path)
+        return self.spark.read.parquet(path)
+
     def publish_history(self, table: str | None = None) -> DataFrame:
         log = self.spark.table(self.qualified("meta", PUBLISH_LOG))
         return log if table is None else log.where(F.col("table_name") == F.lit(table))
