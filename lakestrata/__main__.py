@@ -18,7 +18,7 @@ from pyspark.sql import SparkSession, functions as F
 from lakestrata.plans.models import all_models
 from lakestrata.plans.quality import QualityFailure, assert_passed, evaluate_rules
 from lakestrata.plans.refresh import refresh
-from lakestrata.session import apply_session_settings
+from lakestrata.session import apply_scale_settings, apply_session_settings
 from lakestrata.sources.raw import land_raw, scan_raw
 from lakestrata.sources.tables import Lakehouse
 
@@ -44,6 +44,8 @@ def main(argv: list[str] | None = None) -> int:
 
     spark = SparkSession.builder.appName(f"lakestrata-{args.command}").getOrCreate()
     apply_session_settings(spark)
+    if not spark.sparkContext.master.startswith("local"):
+        apply_scale_settings(spark, args.batch if args.command == "land" else args.raw)
     if args.command == "land":
         land_raw(spark.read.parquet(args.batch), args.raw, mode="replace" if args.replace else "append")
         return 0
