@@ -75,7 +75,7 @@ def test_second_dedup_changes_nothing(spark):
 
 
 def brute_force_latest(rows):
-    """Reference implementation: sort each key's rows by the version order, NULL lowest."""
+    """Brute-force version: sort each key's rows by the version order, NULL lowest."""
     index = {c: i for i, c in enumerate(ENVELOPE_COLUMNS)}
 
     def rank(value):

@@ -9,7 +9,7 @@ from tests.helpers import frame, record
 
 
 def fixture_rows():
-    """The three-row landing of the reference fixture: one reading per dataset on 2026-05-10."""
+    """A three-row landing, one reading per dataset on 2026-05-10, with keys derived by hand."""
     base = dict(source="fixture", ingestion_date="2026-05-10")
     return [
         record(dataset="weather_sample", loaded_at="2026-05-10 00:00:00", observed_at="2026-05-10 00:00:00",

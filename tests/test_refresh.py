@@ -52,3 +52,16 @@ def test_rerun_on_unchanged_raw_is_repeatable(spark, scratch):
     assert len({r.run_id for r in log}) == 2 and len(log) == 14
     history = lake.scan_table("meta", "quality_results_history").collect()
     assert len(history) == 10
+
+
+def test_command_line_suite_exit_status(spark, scratch):
+    from lakestrata.__main__ import main
+    from lakestrata.sources.raw import land_raw
+
+    land_raw(frame(spark, fixture_rows()), f"{scratch}/raw")
+    rules_frame(spark).write.parquet(f"{scratch}/rules")
+    assert main(["test", "--raw", f"{scratch}/raw", "--rules", f"{scratch}/rules"]) == 0
+    land_raw(frame(spark, [record(record_hash="bad", metric_value=None)]), f"{scratch}/raw")
+    assert main(["test", "--raw", f"{scratch}/raw", "--rules", f"{scratch}/rules", "--layer", "silver"]) == 1
+    assert main(["refresh", "--raw", f"{scratch}/raw", "--rules", f"{scratch}/rules",
+                 "--warehouse", f"{scratch}/wh", "--name", "cli"]) == 1
