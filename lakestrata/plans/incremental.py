@@ -41,6 +41,7 @@ class MergeResult:
     changed: bool
     affected_days: list[dt.date]
     affected_groups: DataFrame | None
+    initial_load: bool = False
 
 
 def _null_safe_keys(left: DataFrame, right: DataFrame, keys) -> F.Column:
@@ -153,12 +154,24 @@ def merge_batch(lake: Lakehouse, batch: DataFrame) -> MergeResult:
     empty is dropped. Merging the same batch again finds no change and writes nothing.
     """
     incoming = dedup_latest(conform(batch))
+    if lake.scan_table("silver", EVENTS).isEmpty():
+        return _initial_load(lake, incoming)
     keys = incoming.select("record_hash").distinct()
     touched = stored_versions(lake, keys)
     winners = dedup_latest(touched.unionByName(incoming))
     return _restate(lake, touched, winners)
 
 
+def _initial_load(lake: Lakehouse, latest: DataFrame) -> MergeResult:
+    """An empty Silver table takes the batch's latest versions as they are: one write of the
+    events, then the partials and freshness, as a full build would do."""
+    if latest.isEmpty():
+        return MergeResult(False, [], None)
+    build_incremental_silver(lake, latest)
+    days = _days_of(lake.scan_table("silver", PARTIALS), "ingestion_date")
+    return MergeResult(True, days, None, initial_load=True)
+
+
 def _restate(lake: Lakehouse, stale: DataFrame, latest: DataFrame) -> MergeResult:
     """Replace the Silver rows `stale` of some records by `latest`, their new latest versions.
 
@@ -242,7 +255,9 @@ def refresh_gold_groups(lake: Lakehouse, groups: DataFrame) -> None:
 def apply_batch(lake: Lakehouse, batch: DataFrame) -> MergeResult:
     """Merge a batch into Silver and refresh the Gold groups it touches."""
     result = merge_batch(lake, batch)
-    if result.changed:
+    if result.initial_load:
+        build_incremental_gold(lake)
+    elif result.changed:
         refresh_gold_groups(lake, result.affected_groups)
     return result
 
