@@ -4,8 +4,9 @@ full rebuild, without rereading older Raw.
 Layout: the Silver events table is partitioned by ingestion_date; freshness is kept as small
 per-(source, dataset, ingestion_date) partial aggregates, partitioned the same way; the daily
 marts are partitioned by their day. A merge rewrites only the Silver days whose rows change
-(dynamic partition overwrite of a checkpointed result), then recomputes the partials of those
-days and the mart groups the change touches. A batch that changes nothing writes nothing.
+(dynamic partition overwrite of a result written once to staging), then recomputes the
+partials of those days and the mart groups the change touches. A batch that changes nothing
+writes nothing.
 """
 
 from __future__ import annotations
