@@ -2,7 +2,8 @@
 
     python -m lakestrata land    --batch PATH --raw ROOT
     python -m lakestrata refresh --raw ROOT --rules PATH --warehouse ROOT [--layers silver,gold]
-    python -m lakestrata test    --raw ROOT --rules PATH [--layer silver]
+    python -m lakestrata test    --warehouse ROOT --rules PATH [--layer silver]   (the published tables)
+    python -m lakestrata test    --raw ROOT --rules PATH [--layer silver]   (models computed from Raw)
 
 `refresh` and `test` exit with status 1 when any rule fails, so a scheduler stops the flow.
 Set `spark.checkpoint.dir` (for example with spark-submit --conf) to a shared folder.
@@ -15,10 +16,9 @@ import sys
 
 from pyspark.sql import SparkSession, functions as F
 
-from lakestrata.plans.models import all_models
-from lakestrata.plans.quality import QualityFailure, assert_passed, evaluate_rules
-from lakestrata.plans.refresh import refresh
-from lakestrata.session import apply_scale_settings, apply_session_settings
+from lakestrata.plans.quality import QualityFailure, assert_passed, test_from_raw
+from lakestrata.plans.refresh import refresh, test_published
+from lakestrata.session import apply_session_settings
 from lakestrata.sources.raw import land_raw, scan_raw
 from lakestrata.sources.tables import Lakehouse
 
@@ -34,29 +34,29 @@ def main(argv: list[str] | None = None) -> int:
     ref.add_argument("--raw", required=True)
     ref.add_argument("--rules", required=True)
     ref.add_argument("--warehouse", required=True)
-    ref.add_argument("--name", default="lakehouse")
     ref.add_argument("--layers", default="silver,gold")
-    test = sub.add_parser("test", help="evaluate declared rules on the models computed from Raw")
-    test.add_argument("--raw", required=True)
+    test = sub.add_parser("test", help="evaluate declared rules on published tables or on Raw")
+    tested = test.add_mutually_exclusive_group(required=True)
+    tested.add_argument("--raw")
+    tested.add_argument("--warehouse")
     test.add_argument("--rules", required=True)
     test.add_argument("--layer", default=None)
     args = parser.parse_args(argv)
 
     spark = SparkSession.builder.appName(f"lakestrata-{args.command}").getOrCreate()
     apply_session_settings(spark)
-    if not spark.sparkContext.master.startswith("local"):
-        apply_scale_settings(spark, args.batch if args.command == "land" else args.raw)
     if args.command == "land":
         land_raw(spark.read.parquet(args.batch), args.raw, mode="replace" if args.replace else "append")
         return 0
     rules = spark.read.parquet(args.rules)
     if args.command == "refresh":
-        lake = Lakehouse(spark, args.warehouse, name=args.name)
+        lake = Lakehouse(spark, args.warehouse)
         results = refresh(lake, scan_raw(spark, args.raw), rules, layers=tuple(args.layers.split(",")))
     else:
         if args.layer:
             rules = rules.where(F.col("layer") == args.layer)
-        results = evaluate_rules(rules, all_models(scan_raw(spark, args.raw)))
+        results = (test_published(Lakehouse(spark, args.warehouse), rules) if args.warehouse
+                   else test_from_raw(scan_raw(spark, args.raw), rules))
     rows = results.orderBy("rule_id").collect()
     for r in rows:
         print(f"{r['layer']:8} {r['table_name']:32} {r['column_name']:28} {r['rule']:8} "

@@ -1,33 +1,9 @@
-"""Aggregate and arithmetic expressions with exact, partition-independent results."""
+"""Time differences as numbers."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, functions as F
 
-# Scale of the exact sum behind `exact_mean`; measurements carry far fewer decimals.
-MEAN_SCALE = 9
-
-
-def exact_mean(col: str | Column) -> Column:
-    """Mean of a double column from an exact decimal sum, rounded to double once.
-
-    A plain double `avg` depends on the order in which partial sums meet after a shuffle, so
-    two runs can differ in the last bits. Summing decimals is exact, so the result is the same
-    for every partitioning and retry. NaN, infinite or out-of-range values cannot be decimals;
-    a group holding any of them falls back to `avg`, which returns NaN or infinity as IEEE
-    arithmetic does. NULLs are ignored; an all-NULL group gives NULL.
-    """
-    value = F.col(col) if isinstance(col, str) else col
-    as_decimal = value.try_cast(f"decimal(38,{MEAN_SCALE})")
-    exact_sum = F.try_sum(as_decimal)
-    value_count = F.count(value)
-    exact = F.when(
-        (F.count(as_decimal) == value_count) & exact_sum.isNotNull(),
-        exact_sum.cast("double") / value_count.cast("double"),
-    )
-    return F.coalesce(exact, F.avg(value))
-
-
 def micros_between(start: str | Column, end: str | Column) -> Column:
     start = F.col(start) if isinstance(start, str) else start
     end = F.col(end) if isinstance(end, str) else end

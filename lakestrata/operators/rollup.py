@@ -6,14 +6,12 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, functions as F
 
-from lakestrata.functions.stats import exact_mean
-
 
 def measure(kind: str, column: str) -> Column:
     if kind == "count":
         return F.count(F.lit(1))
     if kind == "mean":
-        return exact_mean(column)
+        return F.avg(column)
     if kind == "min":
         return F.min(column)
     if kind == "max":

@@ -1,77 +1,71 @@
-"""Incremental maintenance of Silver and Gold: merge a Raw batch in place, ending equal to a
-full rebuild, without rereading older Raw.
-
-Layout: the Silver events table is partitioned by ingestion_date; freshness is kept as small
-per-(source, dataset, ingestion_date) partial aggregates, partitioned the same way; the daily
-marts are partitioned by their day. A merge rewrites only the Silver days whose rows change
-(dynamic partition overwrite of a result written once to staging), then recomputes the
-partials of those days and the mart groups the change touches. A batch that changes nothing
-writes nothing.
+"""Incremental maintenance of Silver and Gold: merge a Raw batch, ending equal to a full rebuild,
+without rereading older Raw.
+
+Silver events and their freshness partials are kept by landing day. A merge writes anew only the
+days whose rows change. The marts are kept as restatements: each merge adds the groups it
+recomputed, a group without observations as a row that counts 0, and readers take the latest
+statement of each group. All tables of a merge change together, so a merge that stops part-way
+has changed nothing and its batch can be merged again.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-from dataclasses import dataclass
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, functions as F
 
-from lakestrata.contract import ENVELOPE_COLUMNS, conform
+from lakestrata.contract import ENVELOPE, conform
 from lakestrata.operators.dedup import dedup_latest
 from lakestrata.plans import models as M
-from lakestrata.sources.tables import Lakehouse
+from lakestrata.sources.raw import reject_bad_partitions, replace_raw_day, scan_raw
+from lakestrata.sources.tables import WRITE, Lakehouse
 
 EVENTS = "silver_source_events"
 PARTIALS = "silver_freshness_partials"
 FRESHNESS = "silver_dataset_freshness"
-GROUP_COLUMNS = ("source", "dataset", "location_name", "metric_name", "metric_date")
-
-# Each incremental mart: table, builder, day column, dataset and metric filter, group keys.
-MARTS = (
-    ("gold_environment_city_daily", "metric_date", M.WEATHER, "temperature_celsius",
-     ("source", "dataset", "location_name", "metric_date")),
-    ("gold_earthquake_summary_daily", "event_date", M.EARTHQUAKE, "magnitude",
-     ("source", "dataset", "location_name", "event_date")),
-    ("gold_macro_indicators_daily", "metric_date", M.MACRO, None,
-     ("source", "dataset", "location_name", "metric_date", "metric_name")),
-)
-
-
-@dataclass
-class MergeResult:
-    changed: bool
-    affected_days: list[dt.date]
-    affected_groups: DataFrame | None
-    initial_load: bool = False
-
-
-def _null_safe_keys(left: DataFrame, right: DataFrame, keys) -> F.Column:
-    cond = None
-    for k in keys:
-        term = left[k].eqNullSafe(right[k])
-        cond = term if cond is None else cond & term
-    return cond
-
-
-def _drop_days(lake: Lakehouse, layer: str, table: str, column: str, days) -> None:
-    for day in days:
-        lake.spark.sql(f"ALTER TABLE {lake.qualified(layer, table)} DROP IF EXISTS PARTITION ({column} = DATE'{day}')")
-
-
-def _overwrite_partitions(lake: Lakehouse, layer: str, table: str, rows: DataFrame) -> None:
-    """Replace the partitions present in `rows`; other partitions are not written."""
-    spark = lake.spark
-    name = lake.qualified(layer, table)
-    order = spark.table(name).columns
-    parts = [c.name for c in spark.catalog.listColumns(name) if c.isPartition]
-    key = "spark.sql.sources.partitionOverwriteMode"
-    previous = spark.conf.get(key)
-    spark.conf.set(key, "dynamic")
-    try:
-        rows.select(*order).hint("rebalance", *parts).write.insertInto(name, overwrite=True)
-    finally:
-        spark.conf.set(key, previous)
+HEALTH = "gold_pipeline_health_daily"
+LANDED = "ingestion_date"
 
+# Each daily mart: its model, day column, dataset and metric, and the column that counts rows.
+MARTS = {
+    "gold_environment_city_daily": (lambda o: M.gold_environment_city_daily(M.environment_city_daily(o)),
+                                    "metric_date", M.WEATHER, "temperature_celsius", "observations_count"),
+    "gold_earthquake_summary_daily": (lambda o: M.gold_earthquake_summary_daily(M.earthquake_summary_daily(o)),
+                                      "event_date", M.EARTHQUAKE, "magnitude", "events_count"),
+    "gold_macro_indicators_daily": (lambda o: M.gold_macro_indicators_daily(M.macro_indicators_daily(o)),
+                                    "metric_date", M.MACRO, None, "observations_count"),
+}
+
+
+def _group_keys(table: str) -> list[str]:
+    if table == HEALTH:
+        return ["source", "dataset"]
+    _, day, _, metric, _ = MARTS[table]
+    return ["source", "dataset", "location_name", day, *(["metric_name"] if metric is None else [])]
+
+
+def _same(left: DataFrame, right: DataFrame, keys: Iterable[str]) -> list:
+    return [left[k].eqNullSafe(right[k]) for k in keys]
+
+
+def rows_of_records(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows whose record_hash is among `keys` (that column only, each once), NULL included.
+
+    Rows without a hash are picked by a filter, so that they never meet in one join task.
+    """
+    found = rows.where("record_hash IS NOT NULL").join(keys.where("record_hash IS NOT NULL"), "record_hash", "left_semi")
+    if not keys.where("record_hash IS NULL").isEmpty():
+        found = found.unionByName(rows.where("record_hash IS NULL"))
+    return found.select(*rows.columns)
+
+
+def _days(df: DataFrame) -> list[str]:
+    """The landing days of some rows; bounded by the calendar, so collected."""
+    return [str(r[0]) for r in df.select(LANDED).distinct().collect()]
+
+
+# Full builds -----------------------------------------------------------------------------------
 
 def freshness_partials(events: DataFrame) -> DataFrame:
     """Per source, dataset and landing day: newest times, row and hashed-row counts.
@@ -79,7 +73,7 @@ def freshness_partials(events: DataFrame) -> DataFrame:
     Because Silver holds one row per record_hash, distinct non-NULL hashes of a dataset are the
     sum of its days' non-NULL hash rows, so freshness is an aggregate of these partials.
     """
-    return events.groupBy("source", "dataset", "ingestion_date").agg(
+    return events.groupBy("source", "dataset", LANDED).agg(
         F.max("observed_at").alias("latest_observed_at"),
         F.max("loaded_at").alias("latest_loaded_at"),
         F.count(F.lit(1)).alias("records_count"),
@@ -91,197 +85,138 @@ def freshness_from_partials(partials: DataFrame) -> DataFrame:
     return partials.groupBy("source", "dataset").agg(
         F.max("latest_observed_at").alias("latest_observed_at"),
         F.max("latest_loaded_at").alias("latest_loaded_at"),
-        F.min("ingestion_date").alias("first_ingestion_date"),
-        F.max("ingestion_date").alias("latest_ingestion_date"),
+        F.min(LANDED).alias("first_ingestion_date"),
+        F.max(LANDED).alias("latest_ingestion_date"),
         F.sum("records_count").cast("bigint").alias("records_count"),
         F.sum("hashed_count").cast("bigint").alias("unique_records_count"),
     )
 
 
-def _build_mart(observations: DataFrame, table: str) -> DataFrame:
-    if table == "gold_environment_city_daily":
-        return M.gold_environment_city_daily(M.environment_city_daily(observations))
-    if table == "gold_earthquake_summary_daily":
-        return M.gold_earthquake_summary_daily(M.earthquake_summary_daily(observations))
-    return M.gold_macro_indicators_daily(M.macro_indicators_daily(observations))
-
-
 def build_incremental_silver(lake: Lakehouse, raw: DataFrame) -> None:
     """Full build of the incrementally maintained Silver tables from Raw."""
-    events = M.silver_source_events(M.staged_events(M.raw_contract(raw)))
-    lake.publish_table(events, "silver", EVENTS, partition_by=("ingestion_date",))
-    published = lake.scan_table("silver", EVENTS)
-    lake.publish_table(freshness_partials(published), "silver", PARTIALS, partition_by=("ingestion_date",))
-    lake.publish_table(freshness_from_partials(lake.scan_table("silver", PARTIALS)), "silver", FRESHNESS)
+    with lake.together():
+        lake.publish_table(M.raw_contract(raw), "silver", EVENTS, LANDED)
+        lake.publish_table(freshness_partials(lake.scan_table("silver", EVENTS)), "silver", PARTIALS, LANDED)
+        lake.publish_table(freshness_from_partials(lake.scan_table("silver", PARTIALS)), "silver", FRESHNESS)
 
 
 def build_incremental_gold(lake: Lakehouse) -> None:
-    """Full build of the day-partitioned marts and the health snapshot from published Silver."""
-    observations = M.silver_metric_observations(lake.scan_table("silver", EVENTS).select(*ENVELOPE_COLUMNS))
-    for table, day, *_ in MARTS:
-        lake.publish_table(_build_mart(observations, table), "gold", table, partition_by=(day,))
-    lake.publish_table(M.gold_pipeline_health_daily(lake.scan_table("silver", FRESHNESS)), "gold",
-                       "gold_pipeline_health_daily")
-
+    """Full build of the marts from published Silver; earlier restatements are folded in."""
+    observations = M.silver_metric_observations(lake.scan_table("silver", EVENTS))
+    with lake.together():
+        for table, (build, *_) in MARTS.items():
+            lake.publish_table(build(observations), "gold", table)
+        lake.publish_table(M.gold_pipeline_health_daily(lake.scan_table("silver", FRESHNESS)), "gold", HEALTH)
 
-def _days_of(df: DataFrame, column: str) -> list[dt.date]:
-    """The distinct values of a day column; bounded by the calendar, so collected."""
-    return sorted(r[column] for r in df.select(column).distinct().collect() if r[column] is not None)
 
+def current_mart(lake: Lakehouse, table: str) -> DataFrame:
+    """A mart as last stated: the newest row of each group, without groups that have gone."""
+    count = "records_count" if table == HEALTH else MARTS[table][-1]
+    stated = lake.scan_table("gold", table, with_write=True)
+    return dedup_latest(stated, _group_keys(table), (WRITE,)).where(F.col(count) > 0).drop(WRITE)
 
-def _in_days(column: str, days: list[dt.date]) -> F.Column:
-    return F.col(column).isin(*[F.lit(d).cast("date") for d in days]) if days else F.lit(False)
 
+# Merging ---------------------------------------------------------------------------------------
 
 def stored_versions(lake: Lakehouse, keys: DataFrame) -> DataFrame:
-    """The stored Silver rows of the records in `keys` (one column, record_hash).
+    """The stored Silver rows of the records in `keys`.
 
-    A narrow scan (hash and landing day only) finds the days holding them; only those day
-    partitions are then read in full, so the payloads of unrelated days are never read.
+    A scan of only the hashes and landing days finds the days that hold them, and only those
+    days are then read with their payloads.
     """
-    current = lake.scan_table("silver", EVENTS).select(*ENVELOPE_COLUMNS)
-    located = current.select("record_hash", "ingestion_date")
-    located = located.join(keys, _null_safe_keys(located, keys, ["record_hash"]), "left_semi")
-    days = _days_of(located, "ingestion_date")
-    scoped = current.where(_in_days("ingestion_date", days))
-    return scoped.join(keys, _null_safe_keys(scoped, keys, ["record_hash"]), "left_semi")
+    located = rows_of_records(lake.scan_table("silver", EVENTS).select("record_hash", LANDED), keys)
+    return rows_of_records(lake.scan_table("silver", EVENTS, _days(located)), keys)
 
 
-def merge_batch(lake: Lakehouse, batch: DataFrame) -> MergeResult:
-    """Upsert a Raw batch into the Silver events table, keeping the latest version per record.
+def merge_batch(lake: Lakehouse, batch: DataFrame) -> DataFrame | None:
+    """Upsert a Raw batch into the Silver events, keeping the latest version per record.
 
-    Only the batch and the stored rows of the batch's records are compared (NULL hashes as one
-    key), so older Raw is never reread. The days whose rows change are rewritten; a day left
-    empty is dropped. Merging the same batch again finds no change and writes nothing.
+    Returns the changes, with the old and the new row of each changed record, or None if
+    nothing changed, as when a batch is merged again. The changes can be read until the
+    surrounding `together` block ends.
     """
-    incoming = dedup_latest(conform(batch))
-    if lake.scan_table("silver", EVENTS).isEmpty():
-        return _initial_load(lake, incoming)
-    keys = incoming.select("record_hash").distinct()
-    touched = stored_versions(lake, keys)
-    winners = dedup_latest(touched.unionByName(incoming))
-    return _restate(lake, touched, winners)
-
-
-def _initial_load(lake: Lakehouse, latest: DataFrame) -> MergeResult:
-    """An empty Silver table takes the batch's latest versions as they are: one write of the
-    events, then the partials and freshness, as a full build would do."""
-    if latest.isEmpty():
-        return MergeResult(False, [], None)
-    build_incremental_silver(lake, latest)
-    days = _days_of(lake.scan_table("silver", PARTIALS), "ingestion_date")
-    return MergeResult(True, days, None, initial_load=True)
-
-
-def _restate(lake: Lakehouse, stale: DataFrame, latest: DataFrame) -> MergeResult:
-    """Replace the Silver rows `stale` of some records by `latest`, their new latest versions.
-
-    Losers are stale rows not among the latest, gainers latest rows not yet stored; a record
-    without any remaining version is a loser only, so it disappears. The change set is
-    written once to the staging area and reused by every later step.
-    """
-    changes = lake.materialize(
-        latest.exceptAll(stale).withColumn("__gain", F.lit(True))
-        .unionByName(stale.exceptAll(latest).withColumn("__gain", F.lit(False))))
+    typed = conform(batch)
+    reject_bad_partitions(typed)
+    with lake.together():
+        incoming = lake.materialize(dedup_latest(typed))
+        stored = lake.materialize(stored_versions(lake, incoming.select("record_hash")))
+        return _restate(lake, stored, dedup_latest(stored.unionByName(incoming)))
+
+
+def _restate(lake: Lakehouse, stored: DataFrame, latest: DataFrame) -> DataFrame | None:
+    """Replace the stored Silver rows of some records by their new latest versions."""
+    names = ENVELOPE.names
+    old = stored.select(F.col("record_hash").alias("old_hash"), F.struct(*names).alias("old"))
+    new = latest.select(F.col("record_hash").alias("new_hash"), F.struct(*names).alias("new"))
+    pairs = old.join(new, old.old_hash.eqNullSafe(new.new_hash), "full_outer").select("old", "new")
+    changes = lake.materialize(pairs.where(~F.col("old").eqNullSafe(F.col("new"))))
     if changes.isEmpty():
-        return MergeResult(False, [], None)
-    days = _days_of(changes, "ingestion_date")
-    gainers = changes.where("__gain").drop("__gain")
-    loser_keys = changes.where(~F.col("__gain")).select("record_hash")
-    current = lake.scan_table("silver", EVENTS).select(*ENVELOPE_COLUMNS).where(_in_days("ingestion_date", days))
-    kept = current.join(loser_keys, _null_safe_keys(current, loser_keys, ["record_hash"]), "left_anti")
-    rewritten = lake.materialize(kept.unionByName(gainers))
-    present = set(_days_of(rewritten, "ingestion_date"))
-    _overwrite_partitions(lake, "silver", EVENTS, rewritten)
-    _drop_days(lake, "silver", EVENTS, "ingestion_date", [d for d in days if d not in present])
-    groups = (changes.where(F.col("observed_at").isNotNull())
-              .select("source", "dataset", "location_name", "metric_name",
-                      F.col("observed_at").cast("date").alias("metric_date")).distinct())
-    _refresh_partials(lake, days)
-    return MergeResult(True, days, lake.materialize(groups))
-
-
-def _refresh_partials(lake: Lakehouse, days: list[dt.date]) -> None:
-    """Recompute freshness partials of the changed days (pruned partition reads), then the
-    freshness table from all partials (one small row per dataset and day)."""
-    if not days:
-        return
-    events = lake.scan_table("silver", EVENTS).where(_in_days("ingestion_date", days))
-    fresh = lake.materialize(freshness_partials(events))
-    present = set(_days_of(fresh, "ingestion_date"))
-    _overwrite_partitions(lake, "silver", PARTIALS, fresh)
-    _drop_days(lake, "silver", PARTIALS, "ingestion_date", [d for d in days if d not in present])
-    lake.publish_table(lake.materialize(freshness_from_partials(lake.scan_table("silver", PARTIALS))), "silver",
-                       FRESHNESS)
-
-
-def refresh_gold_groups(lake: Lakehouse, groups: DataFrame) -> None:
-    """Recompute only the mart groups a merge touched and rewrite the days holding them.
-
-    The observations of all touched groups are found in one semi-join of Silver with the
-    touched keys (narrow columns; a range filter on event time lets Parquet skip row groups)
-    and written once; each mart is rebuilt from that small set. Untouched groups of a
-    rewritten day are copied from the mart; a group left without observations disappears,
-    and a day left empty is dropped.
+        return None
+    gone = changes.where("old IS NOT NULL").select("old.record_hash")
+    added = changes.where("new IS NOT NULL").select("new.*")
+    days = _days(changes.where("old IS NOT NULL").select("old.*").unionByName(added))
+    current = lake.scan_table("silver", EVENTS, days)
+    kept = current.join(gone, _same(current, gone, ["record_hash"]), "left_anti")
+    lake.replace_days(kept.unionByName(added), "silver", EVENTS, days)
+    lake.replace_days(freshness_partials(lake.scan_table("silver", EVENTS, days)), "silver", PARTIALS, days)
+    lake.publish_table(freshness_from_partials(lake.scan_table("silver", PARTIALS)), "silver", FRESHNESS)
+    return changes
+
+
+def refresh_gold_groups(lake: Lakehouse, changes: DataFrame) -> None:
+    """Restate only the mart groups that the changed records leave or enter.
+
+    The observations of these groups are found by one semi-join of the narrow Silver columns.
     """
-    if groups.isEmpty():
-        return
-    bounds = groups.agg(F.min("metric_date").alias("lo"), F.max("metric_date").alias("hi")).first()
-    events = lake.scan_table("silver", EVENTS).select(*ENVELOPE_COLUMNS)
-    observations = M.silver_metric_observations(events).where(
-        (F.col("observed_at") >= F.lit(bounds["lo"]).cast("timestamp_ntz"))
-        & (F.col("observed_at") < F.date_add(F.lit(bounds["hi"]), 1).cast("timestamp_ntz")))
-    dated = observations.withColumn("metric_date", F.col("observed_at").cast("date"))
-    hits = lake.materialize(
-        dated.join(groups, _null_safe_keys(dated, groups, GROUP_COLUMNS), "left_semi").drop("metric_date"))
-    for table, day, dataset, metric, keys in MARTS:
-        cond = F.col("dataset") == F.lit(dataset)
-        if metric is not None:
-            cond = cond & (F.col("metric_name") == F.lit(metric))
-        mart_groups = lake.materialize(groups.where(cond).withColumnRenamed("metric_date", day).select(*keys).distinct())
-        days = _days_of(mart_groups, day)
-        if not days:
+    touched = changes.where("old IS NOT NULL").select("old.*").unionByName(changes.where("new IS NOT NULL").select("new.*"))
+    observations = M.silver_metric_observations(lake.scan_table("silver", EVENTS))
+    for table, (build, day, dataset, metric, count) in MARTS.items():
+        keys = _group_keys(table)
+        series = (F.col("dataset") == dataset) & (F.lit(True) if metric is None else F.col("metric_name") == metric)
+        groups = lake.materialize(touched.where(series & F.col("observed_at").isNotNull())
+                                  .withColumn(day, F.col("observed_at").cast("date")).select(*keys).distinct())
+        if groups.isEmpty():
             continue
-        recomputed = _build_mart(hits, table)
-        mart = lake.scan_table("gold", table).where(_in_days(day, days))
-        untouched = mart.join(mart_groups, _null_safe_keys(mart, mart_groups, keys), "left_anti")
-        rewritten = lake.materialize(untouched.unionByName(recomputed))
-        present = set(_days_of(rewritten, day))
-        _overwrite_partitions(lake, "gold", table, rewritten)
-        _drop_days(lake, "gold", table, day, [d for d in days if d not in present])
-    lake.publish_table(lake.materialize(M.gold_pipeline_health_daily(lake.scan_table("silver", FRESHNESS))), "gold",
-                       "gold_pipeline_health_daily")
-
-
-def apply_batch(lake: Lakehouse, batch: DataFrame) -> MergeResult:
-    """Merge a batch into Silver and refresh the Gold groups it touches."""
-    result = merge_batch(lake, batch)
-    if result.initial_load:
-        build_incremental_gold(lake)
-    elif result.changed:
-        refresh_gold_groups(lake, result.affected_groups)
-    return result
-
-
-def replace_landing_day(lake: Lakehouse, raw_root: str, day: dt.date | str, corrected: DataFrame) -> MergeResult:
-    """Replace one landing day of Raw with a corrected batch and restate Silver and Gold.
-
-    The day's Raw partitions are overwritten. Records carried by the old or the new rows of
-    the day are re-derived from all their Raw versions (a semi-join on their hashes), which
-    also restores an older version when a wrong newer one is withdrawn; their Silver rows are
-    then replaced and the touched mart groups recomputed.
+        dated = observations.where(series).withColumn(day, F.col("observed_at").cast("date"))
+        restated = lake.materialize(build(dated.join(groups, _same(dated, groups, keys), "left_semi").drop(day)))
+        _add_statements(lake, table, keys, count, groups, restated)
+    pairs = touched.select("source", "dataset").distinct()
+    health = M.gold_pipeline_health_daily(lake.scan_table("silver", FRESHNESS))
+    restated = lake.materialize(health.join(pairs, _same(health, pairs, ["source", "dataset"]), "left_semi"))
+    _add_statements(lake, HEALTH, ["source", "dataset"], "records_count", pairs, restated)
+
+
+def _add_statements(lake: Lakehouse, table: str, keys: list[str], count: str, groups: DataFrame, restated: DataFrame) -> None:
+    gone = groups.join(restated, _same(groups, restated, keys), "left_anti").withColumn(count, F.lit(0).cast("long"))
+    lake.add_rows(restated.unionByName(gone, allowMissingColumns=True), "gold", table)
+
+
+def apply_batch(lake: Lakehouse, batch: DataFrame) -> bool:
+    """Merge a batch into Silver and restate the Gold groups it touches; False if nothing changed."""
+    with lake.together():
+        changes = merge_batch(lake, batch)
+        if changes is not None:
+            refresh_gold_groups(lake, changes)
+        return changes is not None
+
+
+def replace_landing_day(lake: Lakehouse, raw_root: str, day: dt.date | str, corrected: DataFrame) -> bool:
+    """Replace one landing day of Raw by a corrected batch, and restate Silver and Gold.
+
+    Datasets that the correction lacks are withdrawn. The records to derive again are those of
+    the correction and those whose stored version landed on that day; an older version returns
+    if a newer one was withdrawn. As the stored rows tell what to do, a run that stopped after
+    changing Raw can be repeated. Only the landing days that hold these records are read.
     """
-    from lakestrata.sources.raw import land_raw, scan_raw
-
-    spark = lake.spark
-    day_value = F.lit(day).cast("date")
-    before = lake.materialize(scan_raw(spark, raw_root).where(F.col("ingestion_date") == day_value)
-                              .select("record_hash").distinct())
-    land_raw(corrected, raw_root, mode="replace")
-    raw = scan_raw(spark, raw_root)
-    keys = lake.materialize(before.unionByName(conform(corrected).select("record_hash")).distinct())
-    versions = raw.join(keys, _null_safe_keys(raw, keys, ["record_hash"]), "left_semi")
-    result = _restate(lake, stored_versions(lake, keys), dedup_latest(versions))
-    if result.changed:
-        refresh_gold_groups(lake, result.affected_groups)
-    return result
+    replace_raw_day(lake.spark, raw_root, day, corrected)
+    with lake.together():
+        stored = lake.scan_table("silver", EVENTS, [str(day)]).select("record_hash")
+        keys = lake.materialize(stored.union(conform(corrected).select("record_hash")).distinct())
+        raw = scan_raw(lake.spark, raw_root)
+        days = _days(rows_of_records(raw.select("record_hash", LANDED), keys))
+        scoped = raw.where(F.col(LANDED).cast("string").isin(days)) if days else raw.where("false")
+        latest = dedup_latest(rows_of_records(scoped, keys))
+        changes = _restate(lake, lake.materialize(stored_versions(lake, keys)), latest)
+        if changes is not None:
+            refresh_gold_groups(lake, changes)
+        return changes is not None

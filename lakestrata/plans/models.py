@@ -175,15 +175,16 @@ def gold_models(observations: DataFrame, freshness: DataFrame) -> dict[str, Data
 
 def all_models(raw: DataFrame) -> dict[str, DataFrame]:
     """Every model that carries quality rules, by its table name, computed from Raw."""
-    contract = raw_contract(raw)
-    staged = staged_events(contract)
-    silver = {"generic_raw_contract": contract, "stg_raw_source_events": staged}
-    events = silver_source_events(staged)
-    silver["silver_source_events"] = events
-    silver["silver_metric_observations"] = silver_metric_observations(events)
-    silver["silver_dataset_freshness"] = silver_dataset_freshness(events)
-    silver.update(gold_models(silver["silver_metric_observations"], silver["silver_dataset_freshness"]))
-    return silver
+    return models_of_latest(raw_contract(raw))
+
+
+def models_of_latest(contract: DataFrame) -> dict[str, DataFrame]:
+    """Every model by its table name, computed from the latest versions, one row per record."""
+    events = staged_events(contract)
+    observations, freshness = silver_metric_observations(events), silver_dataset_freshness(events)
+    return {"generic_raw_contract": contract, "stg_raw_source_events": events, "silver_source_events": events,
+            "silver_metric_observations": observations, "silver_dataset_freshness": freshness,
+            **gold_models(observations, freshness)}
 
 
 # Jobs over a folder of input tables -----------------------------------------------------------

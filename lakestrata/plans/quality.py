@@ -12,12 +12,12 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 
+from lakestrata.plans.models import models_of_latest, raw_contract, raw_records
+from lakestrata.session import fresh_workspace
 from lakestrata.sources.folder import read_table
 
 RESULT_COLUMNS = ("rule_id", "layer", "table_name", "column_name", "rule", "failures", "passed")
 RULE_KINDS = ("not_null", "unique")
-# Rule sets are configuration; planning refuses anything larger than this many rules.
-MAX_RULES = 10_000
 
 _RESULT_SCHEMA = T.StructType([
     T.StructField("table_name", T.StringType()),
@@ -33,9 +33,7 @@ class QualityFailure(RuntimeError):
 
 def rule_targets(rules: DataFrame) -> dict[str, dict[str, list[str]]]:
     """The distinct (table, rule, column) triples of a rule set, by table and rule kind."""
-    rows = rules.select("table_name", "column_name", "rule").distinct().limit(MAX_RULES + 1).collect()
-    if len(rows) > MAX_RULES:
-        raise ValueError(f"rule set exceeds {MAX_RULES} rules")
+    rows = rules.select("table_name", "column_name", "rule").distinct().collect()
     targets: dict[str, dict[str, list[str]]] = {}
     for r in rows:
         if r["rule"] not in RULE_KINDS:
@@ -74,12 +72,16 @@ def evaluate_rules(rules: DataFrame, models: Mapping[str, DataFrame]) -> DataFra
     """Evaluate each rule on the model its table_name names.
 
     Returns one row per rule with its columns copied and failures and passed added. A rule
-    naming a model that is not given raises ValueError.
+    that names a model or column that is not there raises ValueError.
     """
     targets = rule_targets(rules)
     unknown = sorted(set(targets) - set(models))
     if unknown:
         raise ValueError(f"rules name models that were not given: {', '.join(unknown)}")
+    missing = [f"{name}.{column}" for name, kinds in targets.items() for columns in kinds.values()
+               for column in columns if column not in models[name].columns]
+    if missing:
+        raise ValueError(f"rules name columns that their models lack: {', '.join(sorted(set(missing)))}")
     parts: list[DataFrame] = []
     for table_name, kinds in sorted(targets.items()):
         model = models[table_name]
@@ -91,12 +93,11 @@ def evaluate_rules(rules: DataFrame, models: Mapping[str, DataFrame]) -> DataFra
     results = spark.createDataFrame([], _RESULT_SCHEMA)
     for p in parts:
         results = results.unionByName(p)
+    # One result per distinct rule on columns of known models, so few.
     joined = rules.join(F.broadcast(results), ["table_name", "column_name", "rule"], "left")
-    return joined.select(
-        "rule_id", "layer", "table_name", "column_name", "rule",
-        F.coalesce(F.col("failures"), F.lit(0).cast("bigint")).alias("failures"),
-        (F.coalesce(F.col("failures"), F.lit(0).cast("bigint")) == 0).alias("passed"),
-    )
+    counted = F.coalesce("failures", F.raise_error(F.lit("a rule has no result")).cast("bigint"))
+    return joined.select("rule_id", "layer", "table_name", "column_name", "rule",
+                         counted.alias("failures"), (counted == 0).alias("passed"))
 
 
 def assert_passed(results_rows) -> None:
@@ -118,12 +119,20 @@ def quality_rules(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _rules_job(spark: SparkSession, folder: str, rule_filter) -> DataFrame:
-    from lakestrata.plans.models import all_models, raw_records
-
     rules = quality_rules(spark, folder)
-    if rule_filter is not None:
-        rules = rules.where(rule_filter)
-    return evaluate_rules(rules, all_models(raw_records(spark, folder)))
+    return test_from_raw(raw_records(spark, folder), rules if rule_filter is None else rules.where(rule_filter))
+
+
+def test_from_raw(raw: DataFrame, rules: DataFrame) -> DataFrame:
+    """Evaluate rules on the models computed from Raw.
+
+    The latest versions are written once to shared staging; every rule reads only its columns
+    of them, so no rule sorts or shuffles the payloads again.
+    """
+    spark = raw.sparkSession
+    path = fresh_workspace(spark, "latest")
+    raw_contract(raw).write.parquet(path)
+    return evaluate_rules(rules, models_of_latest(spark.read.parquet(path)))
 
 
 def check_not_null_job(spark: SparkSession, folder: str) -> DataFrame:

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 
 from lakestrata.plans.models import GOLD_TABLES, SILVER_TABLES, gold_models, raw_records, silver_models
-from lakestrata.plans.quality import evaluate_rules, quality_rules
+from lakestrata.plans.quality import evaluate_rules, quality_rules, test_from_raw
 from lakestrata.session import fresh_workspace
 from lakestrata.sources.tables import Lakehouse
 
@@ -37,12 +37,11 @@ def publish_silver(lake: Lakehouse, raw: DataFrame) -> None:
     Observations and freshness are built from the published events table, so the latest
     version rule (the one shuffle of every payload) runs once per refresh.
     """
-    events = silver_models(raw)["silver_source_events"]
-    lake.publish_table(events, "silver", "silver_source_events")
-    published = lake.scan_table("silver", "silver_source_events")
-    rebuilt = silver_models_from_events(published)
-    lake.publish_table(rebuilt["silver_metric_observations"], "silver", "silver_metric_observations")
-    lake.publish_table(rebuilt["silver_dataset_freshness"], "silver", "silver_dataset_freshness")
+    with lake.together():
+        lake.publish_table(silver_models(raw)["silver_source_events"], "silver", "silver_source_events")
+        rebuilt = silver_models_from_events(lake.scan_table("silver", "silver_source_events"))
+        lake.publish_table(rebuilt["silver_metric_observations"], "silver", "silver_metric_observations")
+        lake.publish_table(rebuilt["silver_dataset_freshness"], "silver", "silver_dataset_freshness")
 
 
 def silver_models_from_events(events: DataFrame) -> dict[str, DataFrame]:
@@ -59,8 +58,9 @@ def publish_gold(lake: Lakehouse) -> None:
     """Write the four Gold marts from the published Silver tables."""
     marts = gold_models(lake.scan_table("silver", "silver_metric_observations"),
                         lake.scan_table("silver", "silver_dataset_freshness"))
-    for name in GOLD_TABLES:
-        lake.publish_table(marts[name], "gold", name)
+    with lake.together():
+        for name in GOLD_TABLES:
+            lake.publish_table(marts[name], "gold", name)
 
 
 def test_layer(lake: Lakehouse, rules: DataFrame, layer: str) -> list:
@@ -70,6 +70,17 @@ def test_layer(lake: Lakehouse, rules: DataFrame, layer: str) -> list:
     return evaluate_rules(_layer_rules(rules, layer), models).orderBy("rule_id").collect()
 
 
+def test_published(lake: Lakehouse, rules: DataFrame) -> DataFrame:
+    """Evaluate the Silver and Gold rules on the published tables as they stand.
+
+    Nothing is rebuilt and no table changes; a table that a rule names but that has not been
+    published raises MissingTable.
+    """
+    own = rules.where(F.col("layer").isin("silver", "gold"))
+    names = {tuple(r) for r in own.select("layer", "table_name").distinct().collect()}
+    return evaluate_rules(own, {name: lake.scan_table(layer, name) for layer, name in names})
+
+
 def _results_frame(spark: SparkSession, rows: list) -> DataFrame:
     return spark.createDataFrame([tuple(r) for r in rows], _RESULT_SCHEMA)
 
@@ -110,44 +121,36 @@ def _record(lake: Lakehouse, rows: list) -> DataFrame:
 def append_quality_history(lake: Lakehouse, results: DataFrame) -> None:
     """Append one run's rule results with its run id; older runs are never rewritten."""
     lake.append(results.select(F.lit(lake.run_id).alias("run_id"), F.localtimestamp().alias("tested_at"),
-                               *[c for c in results.columns]), "meta", "quality_results_history")
+                               *results.columns), "quality_results_history")
 
 
 def append_freshness_history(lake: Lakehouse) -> None:
     """Append the published freshness rows with the run id."""
     fresh = lake.scan_table("silver", "silver_dataset_freshness")
     lake.append(fresh.select(F.lit(lake.run_id).alias("run_id"), F.localtimestamp().alias("captured_at"), "*"),
-                "meta", "freshness_history")
+                "freshness_history")
 
 
 def table_inventory(lake: Lakehouse, layers: tuple[str, ...] = ("silver", "gold")) -> DataFrame:
-    """Every published table of the layers with its columns, types and row count.
-
-    Column lists come from the catalog (metadata only); row counts are one count aggregate per
-    table, unioned, and joined on the table name.
-    """
+    """Every published table of the layers with its columns, types and row count."""
     spark = lake.spark
     entries = []
-    counts = None
+    counts = spark.createDataFrame([], "table_name string, row_count long")
     for layer in layers:
-        for t in spark.catalog.listTables(lake.database(layer)):
-            for i, field in enumerate(lake.scan_table(layer, t.name).schema.fields, start=1):
-                entries.append((layer, t.name, i, field.name, field.dataType.simpleString()))
-            c = lake.scan_table(layer, t.name).agg(F.count(F.lit(1)).alias("row_count")).select(
-                F.lit(t.name).alias("table_name"), "row_count")
-            counts = c if counts is None else counts.unionByName(c)
+        for name in lake.table_names(layer):
+            rows = lake.scan_table(layer, name)
+            entries += [(layer, name, i, field.name, field.dataType.simpleString())
+                        for i, field in enumerate(rows.schema.fields, start=1)]
+            counts = counts.unionByName(rows.agg(F.count(F.lit(1)).alias("row_count")).withColumn("table_name", F.lit(name)))
     columns = spark.createDataFrame(entries, "layer string, table_name string, ordinal int, column_name string, data_type string")
-    if counts is None:
-        return columns.withColumn("row_count", F.lit(None).cast("bigint"))
-    return columns.join(F.broadcast(counts), "table_name", "left").select(
+    return columns.join(F.broadcast(counts), "table_name", "left").select(  # one row per table
         "layer", "table_name", "ordinal", "column_name", "data_type", "row_count")
 
 
 # Jobs over a folder of input tables -----------------------------------------------------------
 
 def _lake(spark: SparkSession, label: str) -> Lakehouse:
-    root = fresh_workspace(spark, label)
-    return Lakehouse(spark, root, name=f"{label}_{root.rsplit('-', 1)[-1]}")
+    return Lakehouse(spark, fresh_workspace(spark, label))
 
 
 def full_refresh_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -196,15 +199,13 @@ def publish_history_job(spark: SparkSession, folder: str) -> DataFrame:
 
 def quality_results_history_job(spark: SparkSession, folder: str) -> DataFrame:
     """Run every declared rule twice over Raw, appending each run's results to the history."""
-    from lakestrata.plans.models import all_models
-
     lake = _lake(spark, "quality")
     rules = quality_rules(spark, folder)
     for _ in range(2):
         lake.new_run()
-        results = evaluate_rules(rules, all_models(raw_records(spark, folder)))
+        results = test_from_raw(raw_records(spark, folder), rules)
         append_quality_history(lake, results)
-    return lake.scan_table("meta", "quality_results_history")
+    return lake.scan_history("quality_results_history")
 
 
 def freshness_history_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -213,7 +214,7 @@ def freshness_history_job(spark: SparkSession, folder: str) -> DataFrame:
     rules = quality_rules(spark, folder)
     for _ in range(2):
         refresh(lake, raw_records(spark, folder), rules, layers=("silver",))
-    return lake.scan_table("meta", "freshness_history")
+    return lake.scan_history("freshness_history")
 
 
 def _published_table_job(spark: SparkSession, folder: str, layer: str, table: str) -> DataFrame:

@@ -2,14 +2,18 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, functions as F
 
-from lakestrata.functions.stats import exact_mean
 from lakestrata.plans import models as M
 
 WEATHER_METRICS = ("temperature_celsius", "wind_speed", "precipitation_mm", "relative_humidity")
 
 
+def hour_of(time: Column) -> Column:
+    """Start of the hour of a time without zone, whatever the session's zone."""
+    return F.make_timestamp_ntz(F.year(time), F.month(time), F.day(time), F.hour(time), F.lit(0), F.lit(0))
+
+
 def weather_hourly_wide(observations: DataFrame, metrics: tuple[str, ...] = WEATHER_METRICS) -> DataFrame:
     """One row per source, location and hour with the mean of each weather metric.
 
@@ -17,9 +21,9 @@ def weather_hourly_wide(observations: DataFrame, metrics: tuple[str, ...] = WEAT
     to discover values), and other metrics are filtered out before the shuffle.
     """
     weather = observations.where((F.col("dataset") == M.WEATHER) & F.col("metric_name").isin(*metrics))
-    hourly = weather.withColumn("observed_hour", F.date_trunc("hour", F.col("observed_at")).cast("timestamp_ntz"))
+    hourly = weather.withColumn("observed_hour", hour_of(F.col("observed_at")))
     return hourly.groupBy("source", "location_name", "observed_hour").agg(
-        *[exact_mean(F.when(F.col("metric_name") == m, F.col("metric_value"))).alias(m) for m in metrics],
+        *[F.avg(F.when(F.col("metric_name") == m, F.col("metric_value"))).alias(m) for m in metrics],
         F.count(F.lit(1)).alias("observations_count"),
     )
 

@@ -64,40 +64,3 @@ def fresh_workspace(spark: SparkSession, label: str) -> str:
 
 def new_run_id() -> str:
     return uuid.uuid4().hex
-
-
-# Target bytes per task for scans and shuffles; the advisory size adaptive execution works to.
-TARGET_PARTITION_BYTES = 256 * 1024 * 1024
-# Shuffles carry decompressed rows, a few times the Parquet bytes read.
-SHUFFLE_EXPANSION = 3
-
-
-def scale_settings(input_bytes: int, target_partition_bytes: int = TARGET_PARTITION_BYTES,
-                   min_partitions: int = 200) -> dict[str, str]:
-    """Settings sized to the input: scan splits and shuffle partitions of about the target size.
-
-    The shuffle partition count is an upper bound; adaptive execution coalesces partitions
-    that come out smaller, and splits skewed ones in joins.
-    """
-    partitions = max(min_partitions, -(-input_bytes * SHUFFLE_EXPANSION // target_partition_bytes))
-    return {
-        "spark.sql.files.maxPartitionBytes": str(target_partition_bytes),
-        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(target_partition_bytes),
-        "spark.sql.shuffle.partitions": str(partitions),
-    }
-
-
-def input_bytes(spark: SparkSession, path: str) -> int:
-    """Total size of the files under `path`, from the file system's metadata (no data read)."""
-    jvm = spark._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration())
-    return int(fs.getContentSummary(hadoop_path).getLength())
-
-
-def apply_scale_settings(spark: SparkSession, path: str) -> dict[str, str]:
-    """Size the session for the data under `path` (a Raw root, for example)."""
-    settings = scale_settings(input_bytes(spark, path))
-    for key, value in settings.items():
-        spark.conf.set(key, value)
-    return settings

@@ -3,22 +3,26 @@
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from lakestrata.contract import (ENVELOPE, ENVELOPE_COLUMNS, PARTITION_COLUMNS, REQUIRED_COLUMNS,
                                  ContractError, conform, missing_required)
+from lakestrata.sources.text import load_text_records
+
 
 def scan_raw(spark: SparkSession, root: str) -> DataFrame:
     """Read every Raw file under `root` into the envelope.
 
-    The schema is given, so partition folder text is never re-typed ('007' stays text) and no
-    pass infers types; the three folder levels become columns. File columns are matched by
-    name; a column no file holds reads as NULL. Reading the root itself (not a file glob)
-    honours the commit log a streaming file sink keeps there, so files of an unfinished
-    micro-batch are never read.
+    The schema is given, so partition folder text is never re-typed ('007' stays text); the
+    three folder levels become columns. File columns are matched by name. An optional column
+    that no file holds reads as NULL, a required one raises ContractError.
     """
+    lacking = missing_required(spark.read.parquet(root.rstrip("/")).columns)
+    if lacking:
+        raise ContractError(f"files under {root} lack required columns: {', '.join(lacking)}")
     return spark.read.schema(ENVELOPE).parquet(root.rstrip("/")).select(*ENVELOPE_COLUMNS)
 
 
@@ -101,6 +105,51 @@ def land_raw(df: DataFrame, root: str, mode: str = "append") -> None:
         writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").save(root)
 
 
+def replace_raw_day(spark: SparkSession, root: str, day: dt.date | str, corrected: DataFrame) -> None:
+    """Make `corrected` all that Raw holds of one landing day; its datasets that lack are emptied."""
+    typed = conform(corrected)
+    if not typed.where(~F.col("ingestion_date").eqNullSafe(F.lit(day).cast("date"))).isEmpty():
+        raise ContractError(f"the correction holds rows of other landing days than {day}")
+    land_raw(typed, root, mode="replace")
+    pairs = ["source", "dataset"]
+    landed = spark.read.schema(ENVELOPE).parquet(root).where(F.col("ingestion_date") == F.lit(day).cast("date"))
+    withdrawn = landed.select(*pairs, F.col("_metadata.file_path").alias("file")).join(
+        typed.select(*pairs).distinct(), pairs, "left_anti")
+    folders = withdrawn.select(F.regexp_extract("file", r"^(.*)/[^/]+$", 1)).distinct().collect()
+    nothing = spark.createDataFrame([], ENVELOPE).drop(*PARTITION_COLUMNS)
+    for (folder,) in folders:  # one per withdrawn dataset of the day
+        path = spark._jvm.org.apache.hadoop.fs.Path(spark._jvm.java.net.URI(folder)).toString()
+        nothing.write.mode("overwrite").parquet(path)
+
+
+def land_once(df: DataFrame, root: str, name: str) -> None:
+    """Land a named batch exactly once, however often it is landed again under that name.
+
+    The batch is first written apart, and its files are then moved into the Raw partitions
+    under names of their own. A repeated landing goes on with the files that a complete
+    earlier write has left to move.
+    """
+    spark = df.sparkSession
+    path = spark._jvm.org.apache.hadoop.fs.Path
+    base = path(f"{root.rstrip('/')}/_landing/{name}")
+    files = base.getFileSystem(spark._jsc.hadoopConfiguration())
+    attempts = files.listStatus(base) if files.exists(base) else []
+    written = [a.getPath() for a in attempts if files.exists(path(a.getPath(), "_SUCCESS"))]
+    if not written:
+        typed = conform(df)
+        reject_bad_partitions(typed)
+        written = [path(base, uuid.uuid4().hex)]
+        cluster_for_write(typed).write.partitionBy(*PARTITION_COLUMNS).parquet(written[0].toString())
+    source = files.makeQualified(written[0]).toString()
+    found = files.listFiles(written[0], True)
+    while found.hasNext():
+        file = found.next().getPath()
+        if file.getName().startswith("part-"):
+            folder = path(f"{root.rstrip('/')}/{file.getParent().toString().removeprefix(source).lstrip('/')}")
+            files.mkdirs(folder)
+            files.rename(file, path(folder, f"part-{name}-{file.getName()}"))
+
+
 def compact_raw(spark: SparkSession, root: str, target: str) -> None:
     """Rewrite a landed Raw folder into `target` with the small files of each partition merged.
 
@@ -111,14 +160,15 @@ def compact_raw(spark: SparkSession, root: str, target: str) -> None:
 
 
 def load_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Read the record envelope from headed CSV with quoted JSON payloads (doubled quotes)."""
-    text = spark.read.csv(path, header=True, escape='"', multiLine=True,
-                          schema=",".join(f"{c} string" for c in ENVELOPE_COLUMNS))
-    typed = text.select(
-        *[
-            (F.to_timestamp_ntz(F.regexp_replace(F.col(f.name), "Z$", "")) if f.dataType.typeName() == "timestamp_ntz"
-             else F.col(f.name).cast(f.dataType)).alias(f.name)
-            for f in ENVELOPE.fields
-        ]
-    )
-    return typed
+    """Typed records of a headed CSV export with quoted JSON payloads (doubled quotes).
+
+    Columns are matched by header name, and a header without a required column raises
+    ContractError. Fields are read and lines rejected as in the text feed.
+    """
+    lines = spark.read.csv(path, header=True, escape='"', multiLine=True)
+    lacking = missing_required(lines.columns)
+    if lacking:
+        raise ContractError(f"{path} lacks required columns: {', '.join(lacking)}")
+    present = set(lines.columns)
+    return load_text_records(lines.select(*[
+        F.col(c) if c in present else F.lit(None).cast("string").alias(c) for c in ENVELOPE_COLUMNS]))

@@ -1,96 +1,218 @@
-"""Published tables: one Spark database per layer, full-refresh writes and a publish log."""
+"""Published tables: versioned folders under one root, switched together by a snapshot.
+
+Layout under the root:
+
+    <layer>/<table>/write=<id>/...    the rows of one write, never changed afterwards
+    snapshots/<number>/               the writes that make up every table, one small file each
+    meta/<table>/                     logs and histories, only ever appended to
+
+A table changes when a snapshot that names its new writes is complete. A run that stops before
+leaves every table as it was, and any later process finds the tables from the root alone.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+import json
+import uuid
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
+from dataclasses import dataclass, field, replace
+
+from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 
 from lakestrata.session import checkpoint_root, new_run_id
 
 PUBLISH_LOG = "publish_log"
+NULL_DAY = "__HIVE_DEFAULT_PARTITION__"
+WRITE = "write"
 
 
-class Lakehouse:
-    """Published Silver and Gold tables kept under one shared root folder.
+@dataclass(frozen=True)
+class TableState:
+    """The writes of a table: by day if `day_column` is set, else in order under their ids."""
+
+    schema: str
+    day_column: str | None = None
+    parts: dict[str, str] = field(default_factory=dict)
+
 
-    Each layer is a database `<name>_<layer>` located at `<root>/<layer>`; tables are written
-    in `fmt` through the session catalog. Every write appends one row to the publish log
-    (`<name>_meta.publish_log`), so the history of a table is a query, and no old table data
-    is kept.
-    """
+class MissingTable(LookupError):
+    """Raised when a table has not been published under the root."""
 
-    def __init__(self, spark: SparkSession, root: str, name: str = "lakehouse", fmt: str = "parquet"):
+
+class Lakehouse:
+    """The tables of the layers kept under one shared root folder; one process writes at a time."""
+
+    def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
-        self.name = name
-        self.fmt = fmt
         self.run_id = new_run_id()
+        self._open = False
+        self._written: set[str] = set()
+        self._staged: list[str] = []
         checkpoint_root(spark)
+        self.reload()
+
+    # Snapshots -------------------------------------------------------------------------------
+
+    def _files(self, path: str):
+        jvm_path = self.spark._jvm.org.apache.hadoop.fs.Path(path)
+        return jvm_path.getFileSystem(self.spark._jsc.hadoopConfiguration()), jvm_path
+
+    def _names(self, path: str) -> list[str]:
+        files, folder = self._files(path)
+        return [status.getPath().getName() for status in files.listStatus(folder)] if files.exists(folder) else []
+
+    def reload(self) -> None:
+        """Take up the tables as the newest complete snapshot has them."""
+        self.number, self.tables = 0, {}
+        for name in sorted(self._names(f"{self.root}/snapshots"), reverse=True):
+            if "_SUCCESS" in self._names(f"{self.root}/snapshots/{name}"):
+                stored = json.loads(self.spark.read.text(f"{self.root}/snapshots/{name}").first()[0])
+                self.number = int(name)
+                self.tables = {tuple(key.split("/")): TableState(**state) for key, state in stored.items()}
+                return
+
+    def _commit(self, before: dict[tuple[str, str], TableState]) -> None:
+        taken = [int(name) for name in self._names(f"{self.root}/snapshots")]
+        self.number = max([self.number, *taken]) + 1
+        state = {"/".join(key): vars(table) for key, table in self.tables.items()}
+        self.spark.createDataFrame([(json.dumps(state),)], "value string").coalesce(1).write.text(
+            f"{self.root}/snapshots/{self.number:010}")
+        # Folders that this run wrote itself and no table uses any more.
+        used = {path for table in self.tables.values() for path in table.parts.values()}
+        for path in {path for table in before.values() for path in table.parts.values()} - used:
+            if path.split("/")[2].removeprefix(f"{WRITE}=") in self._written:
+                files, folder = self._files(f"{self.root}/{path}")
+                files.delete(folder, True)
+
+    @contextmanager
+    def together(self) -> Iterator[None]:
+        """Publish everything written inside at once, or nothing if an error ends the block.
+
+        Inside, `scan_table` already sees the new state.
+        """
+        if self._open:
+            yield
+            return
+        before, self._open = dict(self.tables), True
+        try:
+            yield
+            if self.tables != before:
+                self._commit(before)
+        except BaseException:
+            self.tables = before
+            raise
+        finally:
+            self._open = False
+            while self._staged:
+                files, folder = self._files(self._staged.pop())
+                files.delete(folder, True)
 
-    def database(self, layer: str) -> str:
-        return f"{self.name}_{layer}"
-
-    def qualified(self, layer: str, table: str) -> str:
-        return f"{self.database(layer)}.{table}"
+    def materialize(self, df: DataFrame) -> DataFrame:
+        """Write `df` once for the later steps of a `together` block, which removes it at its end."""
+        path = f"{self.root}/staging/{uuid.uuid4().hex}"
+        self._staged.append(path)
+        df.write.parquet(path)
+        return self.spark.read.schema(df.schema).parquet(path)
 
-    def ensure_database(self, layer: str) -> None:
-        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.database(layer)} LOCATION '{self.root}/{layer}'")
+    # Writing ---------------------------------------------------------------------------------
 
     def new_run(self) -> str:
         self.run_id = new_run_id()
         return self.run_id
 
-    def publish_table(self, df: DataFrame, layer: str, table: str, partition_by: tuple[str, ...] = ()) -> str:
-        """Full refresh: replace the table with the rows of `df`, then log the write."""
-        self.ensure_database(layer)
-        name = self.qualified(layer, table)
-        if partition_by:
-            # Cluster by the partition columns so each partition gets few files; adaptive
-            # execution splits an oversized partition across writers.
-            df = df.hint("rebalance", *partition_by)
-        writer = df.write.mode("overwrite").format(self.fmt)
-        if partition_by:
-            writer = writer.partitionBy(*partition_by)
-        writer.saveAsTable(name)
+    def _write(self, df: DataFrame, layer: str, table: str, day_column: str | None) -> dict[str, str]:
+        write_id = f"{self.number + 1:010}-{uuid.uuid4().hex[:12]}"
+        folder = f"{layer}/{table}/{WRITE}={write_id}"
+        self._written.add(write_id)
+        if day_column is None:
+            df.write.parquet(f"{self.root}/{folder}")
+            return {write_id: folder}
+        # Rows of a day go to few files; adaptive execution splits a day too large for one writer.
+        df.hint("rebalance", day_column).write.partitionBy(day_column).parquet(f"{self.root}/{folder}")
+        days = [name for name in self._names(f"{self.root}/{folder}") if name.startswith(f"{day_column}=")]
+        return {name.split("=", 1)[1]: f"{folder}/{name}" for name in days}
+
+    def publish_table(self, df: DataFrame, layer: str, table: str, day_column: str | None = None) -> None:
+        """Replace the table with the rows of `df`, and log the write."""
+        with self.together():
+            parts = self._write(df, layer, table, day_column)
+            self.tables[layer, table] = TableState(df.schema.json(), day_column, parts)
         self.log_publish(layer, table)
-        return name
 
-    def log_publish(self, layer: str, table: str) -> None:
-        self.ensure_database("meta")
-        entry = self.scan_table(layer, table).agg(F.count(F.lit(1)).alias("row_count")).select(
-            F.lit(table).alias("table_name"),
-            F.lit(self.run_id).alias("run_id"),
-            F.localtimestamp().alias("published_at"),
-            F.col("row_count").cast("bigint").alias("row_count"),
-        )
-        entry.write.mode("append").format(self.fmt).saveAsTable(self.qualified("meta", PUBLISH_LOG))
-
-    def publish_view(self, df: DataFrame, name: str) -> None:
-        """Name a query without storing rows."""
-        df.createOrReplaceTempView(name)
-
-    def scan_table(self, layer: str, table: str) -> DataFrame:
-        return self.spark.table(self.qualified(layer, table))
+    def replace_days(self, df: DataFrame, layer: str, table: str, days: Iterable[str]) -> None:
+        """Replace the given days of a table kept by day; a day without rows in `df` goes."""
+        state = self._state(layer, table)
+        with self.together():
+            parts = {day: path for day, path in state.parts.items() if day not in set(days)}
+            parts |= self._write(df.select(*self.columns(layer, table)), layer, table, state.day_column)
+            self.tables[layer, table] = replace(state, parts=parts)
+
+    def add_rows(self, df: DataFrame, layer: str, table: str) -> None:
+        """Add a write to a table that is not kept by day; earlier writes stay."""
+        state = self._state(layer, table)
+        with self.together():
+            parts = state.parts | self._write(df.select(*self.columns(layer, table)), layer, table, None)
+            self.tables[layer, table] = replace(state, parts=parts)
+
+    # Reading ---------------------------------------------------------------------------------
+
+    def _state(self, layer: str, table: str) -> TableState:
+        if (layer, table) not in self.tables:
+            raise MissingTable(f"{layer}.{table} has not been published under {self.root}")
+        return self.tables[layer, table]
 
     def has_table(self, layer: str, table: str) -> bool:
-        return self.spark.catalog.tableExists(self.qualified(layer, table))
+        return (layer, table) in self.tables
 
-    def append(self, df: DataFrame, layer: str, table: str) -> str:
-        """Append rows to a history table, never rewriting earlier rows."""
-        self.ensure_database(layer)
-        name = self.qualified(layer, table)
-        df.write.mode("append").format(self.fmt).saveAsTable(name)
-        return name
+    def table_names(self, layer: str) -> list[str]:
+        return sorted(name for own, name in self.tables if own == layer)
 
-    def materialize(self, df: DataFrame) -> DataFrame:
-        """Write `df` once to this run's staging area and return it read back.
+    def columns(self, layer: str, table: str) -> list[str]:
+        return T.StructType.fromJson(json.loads(self._state(layer, table).schema)).names
+
+    def scan_table(self, layer: str, table: str, days: Iterable[str] | None = None, with_write: bool = False) -> DataFrame:
+        """The table's rows; of some days only if given; with the id of their write if asked for.
 
-        Cuts the lineage of a multi-step job (later steps and retries start from the files,
-        not from a recomputation), in one job rather than the two a reliable checkpoint runs.
+        Write ids are text that sorts in the order of the snapshots.
         """
-        path = f"{self.root}/_staging/{self.run_id}/{new_run_id()}"
-        df.write.mode("errorifexists").parquet(path)
-        return self.spark.read.parquet(path)
+        state = self._state(layer, table)
+        schema = T.StructType.fromJson(json.loads(state.schema))
+        wanted = None if days is None else set(days)
+        paths = [f"{self.root}/{path}" for day, path in state.parts.items() if wanted is None or day in wanted]
+        full = T.StructType([*schema.fields, T.StructField(WRITE, T.StringType())])
+        if paths:
+            rows = self.spark.read.schema(full).option("basePath", f"{self.root}/{layer}/{table}").parquet(*paths)
+        else:
+            rows = self.spark.createDataFrame([], full)
+        return rows.select(*schema.names, *[WRITE] * with_write)
+
+    def publish_view(self, layer: str, table: str, name: str) -> None:
+        """Name a published table for SQL in this session."""
+        self.scan_table(layer, table).createOrReplaceTempView(name)
+
+    def export_table(self, layer: str, table: str, name: str) -> None:
+        """Copy a published table to a catalog, replacing the table `name` there.
+
+        `name` may start with any catalog that the session is set up for.
+        """
+        self.scan_table(layer, table).write.mode("overwrite").saveAsTable(name)
+
+    # Logs and histories ----------------------------------------------------------------------
+
+    def append(self, df: DataFrame, table: str) -> None:
+        """Append rows to a history; earlier rows are never rewritten."""
+        df.write.mode("append").parquet(f"{self.root}/meta/{table}")
+
+    def scan_history(self, table: str) -> DataFrame:
+        return self.spark.read.parquet(f"{self.root}/meta/{table}")
+
+    def log_publish(self, layer: str, table: str) -> None:
+        self.append(self.scan_table(layer, table).agg(F.count(F.lit(1)).alias("row_count")).select(
+            F.lit(table).alias("table_name"), F.lit(self.run_id).alias("run_id"),
+            F.localtimestamp().alias("published_at"), "row_count"), PUBLISH_LOG)
 
     def publish_history(self, table: str | None = None) -> DataFrame:
-        log = self.spark.table(self.qualified("meta", PUBLISH_LOG))
+        log = self.scan_history(PUBLISH_LOG)
         return log if table is None else log.where(F.col("table_name") == F.lit(table))

@@ -47,6 +47,19 @@ def multiset(rows):
     return sorted((tuple(canonical(v) for v in r) for r in rows), key=repr)
 
 
+def assert_same_rows(got, want):
+    """Equal as multisets; doubles may differ in their last digits, as sums depend on their order."""
+    def rounded(rows):
+        return sorted((tuple(canonical(v) for v in r) for r in rows),
+                      key=lambda r: repr([f"{v:.6g}" if isinstance(v, float) else v for v in r]))
+
+    got, want = rounded(got), rounded(want)
+    assert len(got) == len(want)
+    for mine, other in zip(got, want):
+        for a, b in zip(mine, other, strict=True):
+            assert a == b or isinstance(a, float) and isinstance(b, float) and math.isclose(a, b, rel_tol=1e-9), (mine, other)
+
+
 def duck(folder: str) -> duckdb.DuckDBPyConnection:
     con = duckdb.connect()
     for t in TABLES:
@@ -61,8 +74,7 @@ def assert_matches_sql(df, con, sql):
     assert df.columns == names
     got = multiset(df.collect())
     want = multiset(expected_rows)
-    assert len(got) == len(want)
-    assert got == want
+    assert_same_rows(got, want)
 
 
 def plan_text(df) -> str:

@@ -1,11 +1,13 @@
 """Incremental maintenance ends equal to a full rebuild and repeats as a no-op."""
 
+import pytest
+
 from lakestrata.contract import ENVELOPE_COLUMNS
 from lakestrata.plans import incremental as inc
 from lakestrata.plans import models as M
-from lakestrata.sources.raw import land_raw
+from lakestrata.sources.raw import land_raw, scan_raw
 from lakestrata.sources.tables import Lakehouse
-from tests.helpers import frame, multiset, record
+from tests.helpers import assert_same_rows, frame, multiset, record
 
 MART_COLUMNS = ("source", "dataset", "location_name", "metric_date", "observations_count", "avg_temperature_celsius",
                 "min_temperature_celsius", "max_temperature_celsius", "latest_loaded_at", "environment_city_daily_id")
@@ -19,6 +21,9 @@ def older_rows():
         record(record_hash="c", ingestion_date="2025-01-02", loaded_at="2025-01-02 01:00:00", metric_value=5.0,
                observed_at="2025-01-02 00:00:00", location_name="village"),
         record(record_hash=None, ingestion_date="2025-01-02", loaded_at="2025-01-02 03:00:00", metric_value=1.0),
+        record(record_hash="q", dataset="earthquake_sample", metric_name="magnitude", metric_value=4.5, location_name="coast"),
+        record(record_hash="m", dataset="macro_indicator_sample", metric_name="rate", metric_value=1e-10, location_name=None),
+        record(record_hash="n", dataset="macro_indicator_sample", metric_name="rate", metric_value=3e-10, location_name=None),
     ]
 
 
@@ -34,38 +39,49 @@ def batch_rows():
                observed_at="2025-01-02 00:00:00", location_name="village"),
         record(record_hash="d", ingestion_date="2025-01-03", loaded_at="2025-01-03 03:00:00", metric_value=7.0,
                observed_at="2025-01-03 00:00:00"),
+        # the earthquake moves to another place, and one macro value is corrected
+        record(record_hash="q", dataset="earthquake_sample", ingestion_date="2025-01-03", loaded_at="2025-01-03 03:00:00",
+               metric_name="magnitude", metric_value=4.7, location_name="island"),
+        record(record_hash="n", dataset="macro_indicator_sample", ingestion_date="2025-01-03",
+               loaded_at="2025-01-03 03:00:00", metric_name="rate", metric_value=5e-10, location_name=None),
+        # a record without an event time changes the health of its dataset only
+        record(record_hash="u", dataset="river_sample", ingestion_date="2025-01-03", observed_at=None),
     ]
 
 
+def assert_marts_equal(lake, full):
+    for table in (*inc.MARTS, inc.HEALTH):
+        got = inc.current_mart(lake, table).select(*full[table].columns)
+        assert_same_rows(got.collect(), full[table].collect())
+
+
 def test_merge_equals_rebuild_and_repeats_as_noop(spark, scratch):
-    lake = Lakehouse(spark, scratch, name="merge_test")
+    lake = Lakehouse(spark, scratch)
     inc.build_incremental_silver(lake, frame(spark, older_rows()))
     first = inc.merge_batch(lake, frame(spark, batch_rows()))
-    assert first.changed
+    assert first is not None
     rebuilt = M.raw_contract(frame(spark, older_rows() + batch_rows()))
     table = lake.scan_table("silver", inc.EVENTS).select(*ENVELOPE_COLUMNS)
     assert multiset(table.collect()) == multiset(rebuilt.collect())
     fresh = lake.scan_table("silver", inc.FRESHNESS).collect()
     assert multiset(fresh) == multiset(M.silver_dataset_freshness(rebuilt).collect())
     again = inc.merge_batch(lake, frame(spark, batch_rows()))
-    assert not again.changed
+    assert again is None
 
 
 def test_gold_refresh_equals_rebuild(spark, scratch):
-    lake = Lakehouse(spark, scratch, name="gold_test")
+    lake = Lakehouse(spark, scratch)
     inc.build_incremental_silver(lake, frame(spark, older_rows()))
     inc.build_incremental_gold(lake)
     inc.apply_batch(lake, frame(spark, batch_rows()))
     full = M.all_models(frame(spark, older_rows() + batch_rows()))
-    for table in ("gold_environment_city_daily", "gold_pipeline_health_daily"):
-        got = lake.scan_table("gold", table).select(*full[table].columns)
-        assert multiset(got.collect()) == multiset(full[table].collect()), table
+    assert_marts_equal(lake, full)
 
 
 def test_replacing_a_landing_day_restores_older_versions(spark, scratch):
     rows = older_rows() + batch_rows()
     land_raw(frame(spark, rows), f"{scratch}/raw")
-    lake = Lakehouse(spark, f"{scratch}/lake", name="reprocess_test")
+    lake = Lakehouse(spark, f"{scratch}/lake")
     inc.build_incremental_silver(lake, frame(spark, rows))
     inc.build_incremental_gold(lake)
     corrected = [r for r in batch_rows() if r[4] == "d"]
@@ -73,5 +89,37 @@ def test_replacing_a_landing_day_restores_older_versions(spark, scratch):
     expected = M.all_models(frame(spark, older_rows() + corrected))
     got = lake.scan_table("silver", inc.EVENTS).select(*ENVELOPE_COLUMNS)
     assert multiset(got.collect()) == multiset(expected["silver_source_events"].collect())
-    mart = lake.scan_table("gold", "gold_environment_city_daily").select(*MART_COLUMNS)
+    mart = inc.current_mart(lake, "gold_environment_city_daily").select(*MART_COLUMNS)
     assert multiset(mart.collect()) == multiset(expected["gold_environment_city_daily"].collect())
+
+
+def test_a_merge_that_stops_changes_nothing_and_can_be_repeated(spark, scratch, monkeypatch):
+    lake = Lakehouse(spark, scratch)
+    inc.build_incremental_silver(lake, frame(spark, older_rows()))
+    inc.build_incremental_gold(lake)
+    before = multiset(lake.scan_table("silver", inc.EVENTS).collect())
+    full = M.all_models(frame(spark, older_rows() + batch_rows()))
+    for write in ("replace_days", "publish_table", "add_rows"):
+        with monkeypatch.context() as patched:
+            patched.setattr(lake, write, lambda *_: (_ for _ in ()).throw(RuntimeError("stopped")))
+            with pytest.raises(RuntimeError, match="stopped"):
+                inc.apply_batch(lake, frame(spark, batch_rows()))
+        lake = Lakehouse(spark, scratch)
+        assert multiset(lake.scan_table("silver", inc.EVENTS).collect()) == before
+    assert inc.apply_batch(lake, frame(spark, batch_rows()))
+    assert_marts_equal(Lakehouse(spark, scratch), full)
+    assert not inc.apply_batch(lake, frame(spark, batch_rows()))
+
+
+def test_a_correction_withdraws_whole_datasets_and_can_be_repeated(spark, scratch):
+    rows = older_rows() + batch_rows()
+    land_raw(frame(spark, rows), f"{scratch}/raw")
+    lake = Lakehouse(spark, f"{scratch}/lake")
+    inc.build_incremental_silver(lake, frame(spark, rows))
+    inc.build_incremental_gold(lake)
+    corrected = [r for r in batch_rows() if r[1] == "weather_sample"]
+    left = [r for r in older_rows()] + corrected
+    for _ in range(2):
+        inc.replace_landing_day(lake, f"{scratch}/raw", "2025-01-03", frame(spark, corrected))
+        assert multiset(scan_raw(spark, f"{scratch}/raw").collect()) == multiset(left)
+        assert_marts_equal(lake, M.all_models(frame(spark, left)))

@@ -1,16 +1,8 @@
-"""Session sizing from input volume."""
+"""Shared folders of a session."""
 
-from lakestrata.session import input_bytes, scale_settings
+from lakestrata.session import checkpoint_root, fresh_workspace
 
 
-def test_scale_settings_grow_with_input():
-    small = scale_settings(10 * 1024 * 1024)
-    huge = scale_settings(100 * 1024 ** 4)
-    assert int(small["spark.sql.shuffle.partitions"]) == 200
-    assert int(huge["spark.sql.shuffle.partitions"]) == 100 * 1024 ** 4 * 3 // (256 * 1024 * 1024)
-    assert huge["spark.sql.files.maxPartitionBytes"] == str(256 * 1024 * 1024)
-
-
-def test_input_bytes_reads_file_sizes(spark, scratch):
-    spark.range(1000).write.parquet(f"{scratch}/t")
-    assert input_bytes(spark, f"{scratch}/t") > 0
+def test_workspaces_are_new_folders_under_the_checkpoint_folder(spark):
+    first, second = fresh_workspace(spark, "job"), fresh_workspace(spark, "job")
+    assert first != second and first.startswith(checkpoint_root(spark) + "/job-")

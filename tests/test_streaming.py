@@ -3,7 +3,7 @@
 from lakestrata.contract import ENVELOPE_COLUMNS
 from lakestrata.plans import incremental as inc
 from lakestrata.plans import models as M
-from lakestrata.sources.raw import scan_raw
+from lakestrata.sources.raw import land_once, land_raw, scan_raw
 from lakestrata.sources.tables import Lakehouse
 from lakestrata.streaming.records import (city_temperature_stream, freshness_stream, land_stream, record_stream,
                                           silver_latest_stream)
@@ -31,23 +31,38 @@ def test_landing_stream_lands_each_row_once_across_restart(spark, scratch):
 def test_latest_and_mart_streams_equal_batch_results(spark, scratch):
     incoming = f"{scratch}/in"
     drop_files(spark, incoming, [batch_rows(), older_rows()])
-    lake = Lakehouse(spark, f"{scratch}/lake", name="stream_test")
+    lake = Lakehouse(spark, f"{scratch}/lake")
     query = city_temperature_stream(record_stream(spark, f"{incoming}/*", files_per_batch=1), lake, f"{scratch}/ck")
     query.awaitTermination()
     full = M.all_models(frame(spark, older_rows() + batch_rows()))
     events = lake.scan_table("silver", inc.EVENTS).select(*ENVELOPE_COLUMNS)
     assert multiset(events.collect()) == multiset(full["silver_source_events"].collect())
-    mart = lake.scan_table("gold", "gold_environment_city_daily").select(*full["gold_environment_city_daily"].columns)
+    mart = inc.current_mart(lake, "gold_environment_city_daily").select(*full["gold_environment_city_daily"].columns)
     assert multiset(mart.collect()) == multiset(full["gold_environment_city_daily"].collect())
 
 
 def test_freshness_stream_equals_batch(spark, scratch):
     incoming = f"{scratch}/in"
     drop_files(spark, incoming, [older_rows(), batch_rows()])
-    lake = Lakehouse(spark, f"{scratch}/lake", name="fresh_stream_test")
+    lake = Lakehouse(spark, f"{scratch}/lake")
     freshness_stream(record_stream(spark, f"{incoming}/*", files_per_batch=1), lake, f"{scratch}/ck").awaitTermination()
     # Replaying after completion finds nothing new and changes nothing.
     silver_latest_stream(record_stream(spark, f"{incoming}/*", files_per_batch=1), lake, f"{scratch}/ck").awaitTermination()
     expected = M.silver_dataset_freshness(M.raw_contract(frame(spark, older_rows() + batch_rows())))
     got = lake.scan_table("silver", inc.FRESHNESS).select(*expected.columns)
     assert multiset(got.collect()) == multiset(expected.collect())
+
+
+def test_streamed_and_batch_landings_share_the_raw_zone(spark, scratch):
+    land_raw(frame(spark, older_rows()), f"{scratch}/raw")
+    drop_files(spark, f"{scratch}/in", [batch_rows()])
+    land_stream(record_stream(spark, f"{scratch}/in/*"), f"{scratch}/raw", f"{scratch}/ck").awaitTermination()
+    land_raw(frame(spark, older_rows()[:1]), f"{scratch}/raw")
+    expected = older_rows() + batch_rows() + older_rows()[:1]
+    assert multiset(scan_raw(spark, f"{scratch}/raw").collect()) == multiset(expected)
+
+
+def test_a_named_batch_lands_once(spark, scratch):
+    for _ in range(3):
+        land_once(frame(spark, batch_rows()), f"{scratch}/raw", "stream-7")
+    assert multiset(scan_raw(spark, f"{scratch}/raw").collect()) == multiset(batch_rows())
