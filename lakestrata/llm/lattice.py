@@ -14,10 +14,10 @@ from lakestrata.llm.search import is_vector
 from lakestrata.sources.folder import read_table
 
 LEAST_COSINE = 0.93
-TABLES = 6
-PROBES = 3
+TABLES = 4
+PROBES = 5
 # Lattice cells per unit of distance between unit vectors, and lattice points that make a key.
-SCALE = 2.2
+SCALE = 1.4
 POINTS = 2
 # Vectors of a cell that are compared in one group; the pairs of larger cells are split.
 GROUP_ROWS = 512

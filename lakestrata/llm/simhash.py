@@ -85,13 +85,13 @@ def close_fingerprints(nodes: DataFrame, max_bits: int, group_rows: int = GROUP_
         links = found if links is None else links.union(found)
         if done:
             return links
-        finer = {m: finer_masks(m, max_bits + 1) for m in masks}
-        children = nodes.sparkSession.createDataFrame(
-            [(signed(m), [signed(f) for f in fs]) for m, fs in finer.items()], "mask long, finer array<long>")
+        # The masks in use are few: each round splits one into max_bits + 1.
+        finer = [(r.mask, [signed(f) for f in finer_masks(r.mask % (1 << 64), max_bits + 1)])
+                 for r in crowded.select("mask").distinct().collect()]
+        children = nodes.sparkSession.createDataFrame(finer, "mask long, finer array<long>")
         rows = materialize(rows.join(crowded, ["mask", "part"], "left_semi"), "crowded-rows")
         rows = rows.join(F.broadcast(children), "mask").select(
             "node", "fingerprint", F.explode("finer").alias("mask"))
-        masks = sorted({f for fs in finer.values() for f in fs})
 
 
 def _compare(rows: DataFrame, max_bits: int) -> DataFrame:

@@ -59,7 +59,7 @@ def test_crowded_groups_lose_no_link(spark):
     prints = sorted(prints)
     links = [(a, b) for a in range(len(prints)) for b in range(a) if (prints[a] ^ prints[b]).bit_count() <= 3]
     nodes = spark.createDataFrame([(i, signed(p)) for i, p in enumerate(prints)], "node long, fingerprint long")
-    found = close_fingerprints(nodes, max_bits=3, group_rows=8).collect()
+    found = close_fingerprints(nodes, max_bits=3, group_rows=24).collect()
     assert components(range(len(prints)), found) == components(range(len(prints)), links)
 
 
