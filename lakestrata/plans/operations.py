@@ -7,7 +7,7 @@ which avoids distinct aggregates and keeps every stage partial-then-final.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from lakestrata.functions.stats import micros_between, seconds_between
 from lakestrata.sources.folder import read_table
@@ -105,3 +105,31 @@ def task_failure_summary_job(spark, folder):
 
 def gated_gold_skips_job(spark, folder):
     return gated_gold_skips(task_runs_table(spark, folder))
+
+
+def gold_outages(task_runs: DataFrame) -> DataFrame:
+    """Longest stretches of daily runs that did not renew Gold, with their cause and recovery.
+
+    A run renewed Gold if an attempt of build_gold succeeded. Runs still going are left out. The
+    stretches are numbered by the renewals before them, over one row per run.
+    """
+    task, state = F.col("task_id"), F.col("state")
+    built = (task == "build_gold") & (state == "success")
+    blocking = [F.when(F.bool_or((task == t) & (state == "failed")), t) for t in FLOW_TASKS[:4]]
+    runs = attempts(task_runs).groupBy("dag_id", "logical_date", "run_id").agg(
+        F.coalesce(F.bool_or(built), F.lit(False)).alias("renewed"), F.bool_or(state == "running").alias("running"),
+        F.coalesce(*blocking).alias("blocking_task"), F.min(F.when(built, F.col("ended_at"))).alias("recovered_at"))
+    flow = Window.partitionBy("dag_id").orderBy("logical_date", "run_id")
+    ended = runs.where("renewed OR NOT running").withColumn("stretch", F.sum(F.col("renewed").cast("int")).over(
+        flow.rowsBetween(Window.unboundedPreceding, 0))).withColumn("next_recovery", F.lead("recovered_at").over(flow))
+    first = F.min(F.struct("logical_date", "run_id", "blocking_task"))
+    last = F.max(F.struct("logical_date", "run_id", "next_recovery"))
+    return ended.where("NOT renewed").groupBy("dag_id", "stretch").agg(
+        first.alias("first"), last.alias("last"), F.count(F.lit(1)).alias("runs_count")).select(
+        "dag_id", F.col("first.logical_date").alias("first_logical_date"), F.col("first.run_id").alias("first_run_id"),
+        F.col("last.logical_date").alias("last_logical_date"), "runs_count", F.col("first.blocking_task").alias("blocking_task"),
+        F.col("last.next_recovery").alias("recovered_at"))
+
+
+def gold_outages_job(spark: SparkSession, folder: str) -> DataFrame:
+    return gold_outages(read_table(spark, folder, "outage_task_runs"))

@@ -1,4 +1,4 @@
--- Every declared rule.
+-- The result of every declared rule, on the models computed from raw_records.
 WITH latest AS (
     SELECT * EXCLUDE (version_rank) FROM (
         SELECT *, row_number() OVER (
