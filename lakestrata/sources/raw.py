@@ -123,11 +123,18 @@ def replace_raw_day(spark: SparkSession, root: str, day: dt.date | str, correcte
 
 
 def land_once(df: DataFrame, root: str, name: str) -> None:
-    """Land a named batch exactly once, however often it is landed again under that name.
+    """Land a named batch in the Raw zone exactly once, however often it comes under that name."""
+    typed = conform(df)
+    reject_bad_partitions(typed)
+    write_once(cluster_for_write(typed), root, name, PARTITION_COLUMNS)
+
+
+def write_once(df: DataFrame, root: str, name: str, partition_by: Sequence[str] = ()) -> None:
+    """Add the rows of a named batch to a Parquet folder exactly once.
 
-    The batch is first written apart, and its files are then moved into the Raw partitions
-    under names of their own. A repeated landing goes on with the files that a complete
-    earlier write has left to move.
+    The batch is first written apart, and its files are then moved into the folder under names
+    of their own. A repeated call goes on with the files that a complete earlier write has left
+    to move.
     """
     spark = df.sparkSession
     path = spark._jvm.org.apache.hadoop.fs.Path
@@ -136,16 +143,15 @@ def land_once(df: DataFrame, root: str, name: str) -> None:
     attempts = files.listStatus(base) if files.exists(base) else []
     written = [a.getPath() for a in attempts if files.exists(path(a.getPath(), "_SUCCESS"))]
     if not written:
-        typed = conform(df)
-        reject_bad_partitions(typed)
         written = [path(base, uuid.uuid4().hex)]
-        cluster_for_write(typed).write.partitionBy(*PARTITION_COLUMNS).parquet(written[0].toString())
+        df.write.partitionBy(*partition_by).parquet(written[0].toString())
     source = files.makeQualified(written[0]).toString()
     found = files.listFiles(written[0], True)
     while found.hasNext():
         file = found.next().getPath()
         if file.getName().startswith("part-"):
-            folder = path(f"{root.rstrip('/')}/{file.getParent().toString().removeprefix(source).lstrip('/')}")
+            inner = file.getParent().toString().removeprefix(source).lstrip("/")
+            folder = path(f"{root.rstrip('/')}/{inner}".rstrip("/"))
             files.mkdirs(folder)
             files.rename(file, path(folder, f"part-{name}-{file.getName()}"))
 

@@ -6,7 +6,7 @@ from lakestrata.plans import models as M
 from lakestrata.sources.raw import land_once, land_raw, scan_raw
 from lakestrata.sources.tables import Lakehouse
 from lakestrata.streaming.records import (city_temperature_stream, freshness_stream, land_stream, record_stream,
-                                          silver_latest_stream)
+                                          silver_latest_stream, validate_stream)
 from tests.helpers import frame, multiset
 from tests.test_incremental import batch_rows, older_rows
 
@@ -66,3 +66,16 @@ def test_a_named_batch_lands_once(spark, scratch):
     for _ in range(3):
         land_once(frame(spark, batch_rows()), f"{scratch}/raw", "stream-7")
     assert multiset(scan_raw(spark, f"{scratch}/raw").collect()) == multiset(batch_rows())
+
+
+def test_text_lines_are_landed_or_quarantined_once(spark, scratch):
+    good = ("feed", "weather_sample", "2025-01-01", "2025-01-01T01:00:00Z", "h", "{}", None, "t", "1.5", " x ")
+    bad = ("feed", "weather_sample", "2025-01-01", "01/02/2025 10:00", "h", "{}", None, "t", "n/a", None)
+    schema = ", ".join(f"{c} string" for c in ENVELOPE_COLUMNS)
+    for number, lines in enumerate(([good, bad, bad], [good])):
+        spark.createDataFrame(lines, schema).coalesce(1).write.parquet(f"{scratch}/in/{number}")
+        stream = spark.readStream.schema(schema).parquet(f"{scratch}/in/*")
+        validate_stream(stream, f"{scratch}/raw", f"{scratch}/bad", f"{scratch}/ck").awaitTermination()
+    assert [r.location_name for r in scan_raw(spark, f"{scratch}/raw").collect()] == [" x ", " x "]
+    rejected = spark.read.parquet(f"{scratch}/bad").collect()
+    assert [(r.failed_columns, r.quarantined_line) for r in rejected] == [(["loaded_at", "metric_value"], list(bad))] * 2
