@@ -125,9 +125,14 @@ def merged_spans(text: str, known: list[tuple[int, int, int]], learned: list[tup
 
 
 def plausible(value: str, kind: int) -> bool:
-    """Whether a tagged span has what its kind can't do without."""
-    digits = sum(map(str.isdigit, value))
-    return "@" in value[1:-1] if kind == 0 else value.count(".") == 3 and digits >= 4 if kind == 1 else digits >= 9
+    """Whether a tagged span has what its kind can't do without, such as a card's check digit."""
+    numbers = re.findall(r"[0-9]+", value)
+    digits = "".join(numbers)
+    if KINDS[kind] == "email":
+        return "@" in value[1:-1] and "." in value
+    if KINDS[kind] == "ip":
+        return len(numbers) == 4 and all(len(n) <= 3 and int(n) <= 255 for n in numbers)
+    return 12 <= len(digits) <= 19 and passes_luhn(digits) if KINDS[kind] == "card" else 9 <= len(digits) <= 15
 
 
 def mask_spans(text: Column, spans: Column) -> Column:

@@ -6,8 +6,8 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from lakestrata.llm.private_data import (labelled_windows, mask_spans, masked, passes_luhn, pattern_spans, private_spans,
-                                         train_tagger)
+from lakestrata.llm.private_data import (labelled_windows, mask_spans, masked, passes_luhn, pattern_spans, plausible,
+                                         private_spans, train_tagger)
 from lakestrata.llm.tagger import WINDOW, Tagger, char_classes
 
 PATTERNS = (r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)",
@@ -109,3 +109,10 @@ def test_spans_and_masks_in_odd_documents(spark):
 def test_overlapping_spans_become_one_mask():
     spans = [{"kind": "ip", "start": 2, "end": 9}, {"kind": "card", "start": 5, "end": 12}, {"kind": "ip", "start": 14, "end": 15}]
     assert masked("a 1234567890 b c", spans) == "a [IP] b[IP]c"
+
+
+def test_tagged_values_need_what_their_kind_has():
+    """Numbers and addresses made up for the test."""
+    good = [("a.b@example", 0), ("10 0 0 1", 1), ("4111.1111.1111.1111", 2), ("0049 30 123456", 3)]
+    assert all(plausible(*span) for span in good)
+    assert not any(plausible(*span) for span in [("@example.org", 0), ("999.1.1.1", 1), ("4111111111111112", 2), ("12 34", 3)])
