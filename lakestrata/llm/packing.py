@@ -24,7 +24,7 @@ END_OF_DOCUMENT = 1
 # Pieces packed together in one task. Each group leaves at most its last sequences part-filled.
 GROUP_PIECES = 4096
 # Words whose ids each Python worker remembers, and the longest word worth remembering.
-CACHED_WORDS = 300_000
+CACHED_WORDS = 200_000
 CACHED_WORD_LENGTH = 64
 # A word of Latin letters with trailing punctuation, in lower case.
 PLAIN_WORD = re.compile(r"([a-zß-öø-ÿ]+)([.,!?;:]*)")

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import re
 import zlib
-from functools import lru_cache
+from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
@@ -40,19 +40,14 @@ def _letter(match: re.Match) -> str:
     return "A" if match[0].isupper() else "a"
 
 
-@lru_cache(maxsize=1)
-def word_hashes() -> WordHashes:
-    return WordHashes()
-
-
-def ngram_buckets(text: str | None) -> np.ndarray:
+def ngram_buckets(text: str | None, hashes: WordHashes) -> np.ndarray:
     """Buckets of all word 1-grams and 2-grams of a text, and of the same n-grams of word shapes.
 
     A word that repeats the one before it counts as a repetition, whatever the word, so that
     repetition is learned for words never seen in training.
     """
     words = (text or "").split()
-    packed = np.fromiter(map(word_hashes().__getitem__, words), np.uint64, len(words))
+    packed = np.fromiter(map(hashes.__getitem__, words), np.uint64, len(words))
     word, shape = packed >> np.uint64(32), packed & np.uint64(0xFFFFFFFF)
     follows = np.where(word[1:] == word[:-1], REPEATED, word[1:])
     before = np.where(word[1:] == word[:-1], REPEATED, word[:-1])
@@ -69,8 +64,10 @@ def train_quality(sample: DataFrame, epochs: int = EPOCHS) -> np.ndarray:
     """
 
     @F.pandas_udf("binary")
-    def grams(texts: pd.Series) -> pd.Series:
-        return texts.map(lambda text: ngram_buckets(text).astype(np.int32).tobytes())
+    def grams(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        hashes = WordHashes()
+        for texts in batches:
+            yield texts.map(lambda text: ngram_buckets(text, hashes).astype(np.int32).tobytes())
 
     rows = sample.select("doc_id", F.col("label").cast("double").alias("label"), grams("text").alias("grams"))
     rows = rows.toPandas().sort_values(["doc_id", "label"])
@@ -93,14 +90,16 @@ def quality_score(text: Column, weights: np.ndarray, spark: SparkSession) -> Col
     shared = spark.sparkContext.broadcast(weights)
 
     @F.pandas_udf("double")
-    def score(texts: pd.Series) -> pd.Series:
-        learned = shared.value
+    def score(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        # The remembered words go with the task; the worker may serve other stages after it.
+        learned, hashes = shared.value, WordHashes()
 
         def one(text: str | None) -> float:
-            grams = ngram_buckets(text)
+            grams = ngram_buckets(text, hashes)
             return float(sigmoid(learned[BUCKETS] + (20 * learned[grams].mean() if len(grams) else 0)))
 
-        return texts.map(one).astype("float64")
+        for texts in batches:
+            yield texts.map(one).astype("float64")
 
     return score(text)
 

@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 
 from lakestrata.llm.linear import OnlineWeights, held_out, sigmoid
-from lakestrata.llm.quality import ngram_buckets, quality_scores
+from lakestrata.llm.quality import WordHashes, ngram_buckets, quality_scores
 from lakestrata.llm.severity import toxicity, train_severity
 
 
@@ -71,5 +71,5 @@ def test_odd_documents(spark, score):
 
 
 def test_repetition_counts_alike_for_all_words():
-    first, second = (set(ngram_buckets(f"{w} {w}").tolist()) for w in ("abc", "xyz"))
-    assert first & second and len(ngram_buckets(None)) == 0
+    first, second = (set(ngram_buckets(f"{w} {w}", WordHashes()).tolist()) for w in ("abc", "xyz"))
+    assert first & second and len(ngram_buckets(None, WordHashes())) == 0
