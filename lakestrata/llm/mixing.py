@@ -14,6 +14,8 @@ from lakestrata.sources.folder import read_table
 Targets = Mapping[str, Mapping[str, float]]
 REST = "(rest)"
 MOST_CELLS = 1_000_000
+# How far a value's share may rise above the nearest reachable one, as part of it, for a larger sample.
+SLACK = 0.01
 # Key terms of the topics, in order of precedence.
 TOPICS = {"licensing": ("license", "licence", "copyright"), "accounts": ("password", "token =", "api key"),
           "contact": ("@", "phone")}
@@ -23,46 +25,111 @@ TARGETS: Targets = {
     "lang": {"en": 0.61, "de": 0.15, "fr": 0.15, "es": 0.09},
     "topic": {"licensing": 0.02, "accounts": 0.01, "contact": 0.01, REST: 0.96},
 }
+# Part of the words that the corpus keeps, even if scarce values then stay below their targets.
+LEAST_KEPT = 0.5
 
 
-def rake(cells: np.ndarray, targets: list[np.ndarray], rounds: int = 200, tolerance: float = 1e-9) -> np.ndarray:
+def rake(cells: np.ndarray, targets: list[np.ndarray], most: float = np.inf, rounds: int = 200,
+         tolerance: float = 1e-9) -> np.ndarray:
     """Iterative proportional fitting: scale a table of totals until its marginals match.
 
     `cells` has one axis per dimension, `targets` the wanted total of each value of an axis.
     Each round scales every axis in turn. A value without rows gets nothing, and the targets of
-    the others are scaled up to the same sum. Returns the factor of each cell.
+    the others are scaled up to the same sum. No factor exceeds `most`: a value that would need
+    more gets that much, and the others of its axis share what it lacks. Returns the factor of
+    each cell.
     """
-    wanted = []
-    for axis, target in enumerate(targets):
-        there = cells.sum(axis=tuple(i for i in range(cells.ndim) if i != axis)) > 0
-        share = np.where(there, target, 0.0)
-        wanted.append(share / share.sum() if share.sum() > 0 else there / max(1, there.sum()))
-    fitted = cells / max(cells.sum(), 1e-300)
+    start = _usable(cells, targets) / max(cells.sum(), 1e-300)
+    ceiling = start * most if np.isfinite(most) else np.where(start > 0, np.inf, 0.0)
+    total = min(1.0, ceiling.sum())
+    wanted = [_fill(total * _shares(start, axis, target), _marginal(ceiling, axis))
+              for axis, target in enumerate(targets)]
+    fitted = start
     for _ in range(rounds):
         worst = 0.0
         for axis, target in enumerate(wanted):
-            others = tuple(i for i in range(cells.ndim) if i != axis)
-            now = fitted.sum(axis=others)
+            now = _marginal(fitted, axis)
             worst = max(worst, np.abs(now - target).max())
             factor = np.divide(target, now, out=np.zeros_like(now), where=now > 0)
-            fitted = fitted * np.expand_dims(factor, others)
+            fitted = np.minimum(fitted * np.expand_dims(factor, _others(cells, axis)), ceiling)
         if worst < tolerance:
             break
     return np.divide(fitted * cells.sum(), cells, out=np.zeros_like(fitted), where=cells > 0)
 
 
+def _others(cells: np.ndarray, axis: int) -> tuple[int, ...]:
+    return tuple(i for i in range(cells.ndim) if i != axis)
+
+
+def _marginal(cells: np.ndarray, axis: int) -> np.ndarray:
+    return cells.sum(axis=_others(cells, axis))
+
+
+def _shares(cells: np.ndarray, axis: int, target: np.ndarray) -> np.ndarray:
+    """The target shares of an axis among the values that have rows."""
+    there = _marginal(cells, axis) > 0
+    share = np.where(there, target, 0.0)
+    return share / share.sum() if share.sum() > 0 else there / max(1, there.sum())
+
+
+def _usable(cells: np.ndarray, targets: list[np.ndarray]) -> np.ndarray:
+    """`cells` without those that a target of 0 excludes."""
+    for axis, share in enumerate([_shares(cells, axis, target) for axis, target in enumerate(targets)]):
+        cells = np.where(np.expand_dims(share, _others(cells, axis)) > 0, cells, 0.0)
+    return cells
+
+
+def _fill(wanted: np.ndarray, there: np.ndarray) -> np.ndarray:
+    """`wanted` with no value above what is `there`; the others share the rest in proportion."""
+    whole = np.zeros(len(wanted), bool)
+    while True:
+        open_share = wanted[~whole].sum()
+        scale = (wanted.sum() - there[whole].sum()) / open_share if open_share > 0 else 0.0
+        filled = np.where(whole, there, wanted * scale)
+        if not (over := ~whole & (filled > there)).any():
+            return filled
+        whole |= over
+
+
+def capped_rates(cells: np.ndarray, targets: list[np.ndarray], least: float) -> np.ndarray:
+    """Sampling rate of each cell, at most 1, for a sample near the target shares.
+
+    The sample that holds just the part `least` of the whole comes nearest to the targets. The
+    largest one is taken in which no value's share is higher than there by more than SLACK. So
+    a value with too little text is kept whole, and the others are cut down for it only as far
+    as that changes the mix.
+    """
+
+    def sample(part: float) -> tuple[np.ndarray, np.ndarray]:
+        rates = np.minimum(rake(cells, targets, 1 / part) * part, 1.0)
+        kept = cells * rates
+        return rates, np.concatenate([_marginal(kept, axis) for axis in range(cells.ndim)]) / max(kept.sum(), 1e-300)
+
+    rates, nearest = sample(least)
+    low, high, part = least, 1.0, 1.0
+    while high - low > 1e-3:
+        found, shares = sample(part)
+        if (shares <= nearest * (1 + SLACK) + 1e-9).all():
+            rates, low = found, part
+        else:
+            high = part
+        part = (low + high) / 2
+    return rates
+
+
 def _bucket(dimension: str, values: Mapping[str, float]) -> Column:
     """The target value a row belongs to; NULL and values without a target are the rest."""
     column = F.col(dimension).cast("string")
     return F.when(column.isin(*[v for v in values if v != REST]), column).otherwise(F.lit(REST))
 
 
-def sampling_rates(docs: DataFrame, targets: Targets, size: Column) -> DataFrame:
+def sampling_rates(docs: DataFrame, targets: Targets, size: Column, least: float) -> DataFrame:
     """Sampling rate of each combination of target values that occurs in `docs`.
 
-    The rates bring the summed `size` of the sample to the target shares of every dimension,
-    and the highest rate is 1, so no document is needed twice. Only the named target values
-    and one rest per dimension make up the combinations, so the table is as small as `targets`.
+    The rates bring the summed `size` of the sample to the target shares of every dimension, as
+    far as a sample of at least the part `least` allows. No rate exceeds 1, so no document is
+    needed twice. Only the named target values and one rest per dimension make up the
+    combinations, so the table is as small as `targets`.
     """
     names = list(targets)
     axes = [[*dict.fromkeys([*values, REST])] for values in targets.values()]
@@ -72,21 +139,24 @@ def sampling_rates(docs: DataFrame, targets: Targets, size: Column) -> DataFrame
     cells = np.zeros([len(axis) for axis in axes])
     at = tuple(totals[n].map(axis.index).to_numpy(int) for n, axis in zip(names, axes))
     cells[at] = totals["size"].fillna(0).to_numpy(float)
-    factors = rake(cells, [np.array([float(targets[n].get(v, 0)) for v in axis]) for n, axis in zip(names, axes)])
-    rates = factors / max(factors.max(), 1e-300)
+    wanted = [np.array([float(targets[n].get(v, 0)) for v in axis]) for n, axis in zip(names, axes)]
+    rates = capped_rates(cells, wanted, least)
     rows = [(*[str(totals[n][i]) for n in names], float(rate)) for i, rate in enumerate(rates[at])]
     return docs.sparkSession.createDataFrame(rows, ", ".join(f"`{n}` string" for n in names) + ", rate double")
 
 
-def mix(docs: DataFrame, targets: Targets, size: Column, id_column: str = "doc_id", seed: int = 11) -> DataFrame:
+def mix(docs: DataFrame, targets: Targets, size: Column, id_column: str = "doc_id", seed: int = 11,
+        least: float = 0.25) -> DataFrame:
     """`docs` with sampling_rate and sampled: whether a document belongs to the mixed corpus.
 
+    The sample holds at least the part `least` of the documents' size that the targets admit.
+
     A document is sampled if a hash of its id falls below its rate, so repeated runs and
     restarted tasks choose alike, and repeated rows stay or go together. Rows without an id
     share one hash. A document whose target is 0 is never sampled.
     """
     names = list(targets)
-    rates = sampling_rates(docs, targets, size)
+    rates = sampling_rates(docs, targets, size, least)
     keys = {n: f"__{n}_target" for n in names}
     rates = rates.withColumnsRenamed(keys | {"rate": "sampling_rate"})
     hashed = F.shiftrightunsigned(F.xxhash64(F.lit(seed), id_column), 11) / float(1 << 53)
@@ -112,7 +182,8 @@ def words(text: Column) -> Column:
 
 def mix_documents(docs: DataFrame, targets: Targets = TARGETS) -> DataFrame:
     """`docs` with topic, sampling_rate and sampled, mixed by words to source, lang and topic shares."""
-    return mix(docs.withColumn("topic", topic(F.col("text"))), targets, words(F.col("text")))
+    return mix(docs.withColumn("topic", topic(F.col("text"))), targets, words(F.col("text")),
+               least=LEAST_KEPT)
 
 
 def mix_documents_job(spark: SparkSession, folder: str) -> DataFrame:

@@ -34,6 +34,20 @@ def test_sample_has_the_target_shares(spark):
     assert mixed.where("sampled").exceptAll(mix(docs.repartition(7), targets, F.col("size")).where("sampled")).isEmpty()
 
 
+def test_a_scarce_value_stays_whole_and_costs_the_others_little(spark):
+    docs = spark.range(20_000).selectExpr("id AS doc_id", "CASE WHEN id < 10 THEN 'few' WHEN id % 3 = 0 THEN 'b' ELSE 'a' END AS lang")
+    mixed = mix(docs, {"lang": {"a": 0.5, "b": 0.4, "few": 0.1}}, F.lit(1))
+    kept = {r.lang: r["count"] for r in mixed.where("sampled").groupBy("lang").count().collect()}
+    assert kept["few"] == 10 and kept["a"] / kept["b"] == pytest.approx(1.25, abs=0.05)
+    assert sum(kept.values()) > 0.7 * 20_000
+
+
+def test_a_factor_above_the_limit_goes_to_the_other_values():
+    cells = np.array([[10.0, 0.0], [500.0, 490.0]])
+    fitted = cells * rake(cells, [np.array([0.5, 0.5]), np.array([0.4, 0.6])], most=2)
+    assert np.allclose(fitted.sum(axis=1), [20, 980]) and np.allclose(fitted.sum(axis=0), [400, 600])
+
+
 def test_odd_documents(spark):
     docs = spark.createDataFrame([(1, "a b c", None, "src0", 0.5), (1, "a b c", None, "src0", 0.5), (None, None, "en", None, None),
                                   (2, "", "xx", "s", 0.1), (3, "a license", "en", "s", 0.2)],
