@@ -19,7 +19,8 @@ SLACK = 0.01
 # Key terms of the topics, in order of precedence.
 TOPICS = {"licensing": ("license", "licence", "copyright"), "accounts": ("password", "token =", "api key"),
           "contact": ("@", "phone")}
-# What the corpus should consist of, as shares of its words. Values not named form the rest.
+# What the corpus should consist of, as shares of its words. Values not named form the rest, which
+# keeps its present share where it has no target.
 TARGETS: Targets = {
     "source": {"src0": 0.05, REST: 0.95},
     "lang": {"en": 0.61, "de": 0.15, "fr": 0.15, "es": 0.09},
@@ -123,6 +124,16 @@ def _bucket(dimension: str, values: Mapping[str, float]) -> Column:
     return F.when(column.isin(*[v for v in values if v != REST]), column).otherwise(F.lit(REST))
 
 
+def _with_rest(values: Mapping[str, float], axis: list[str], there: np.ndarray) -> np.ndarray:
+    """The targets in the order of `axis`. A rest without a target keeps its present share."""
+    wanted = np.array([float(values.get(value, 0)) for value in axis])
+    if REST not in values:
+        rest = there[axis.index(REST)] / max(there.sum(), 1e-300)
+        wanted *= (1 - rest) / max(wanted.sum(), 1e-300)
+        wanted[axis.index(REST)] = rest
+    return wanted
+
+
 def sampling_rates(docs: DataFrame, targets: Targets, size: Column, least: float) -> DataFrame:
     """Sampling rate of each combination of target values that occurs in `docs`.
 
@@ -139,7 +150,7 @@ def sampling_rates(docs: DataFrame, targets: Targets, size: Column, least: float
     cells = np.zeros([len(axis) for axis in axes])
     at = tuple(totals[n].map(axis.index).to_numpy(int) for n, axis in zip(names, axes))
     cells[at] = totals["size"].fillna(0).to_numpy(float)
-    wanted = [np.array([float(targets[n].get(v, 0)) for v in axis]) for n, axis in zip(names, axes)]
+    wanted = [_with_rest(targets[n], axis, _marginal(cells, i)) for i, (n, axis) in enumerate(zip(names, axes))]
     rates = capped_rates(cells, wanted, least)
     rows = [(*[str(totals[n][i]) for n in names], float(rate)) for i, rate in enumerate(rates[at])]
     return docs.sparkSession.createDataFrame(rows, ", ".join(f"`{n}` string" for n in names) + ", rate double")

@@ -48,6 +48,17 @@ def test_a_factor_above_the_limit_goes_to_the_other_values():
     assert np.allclose(fitted.sum(axis=1), [20, 980]) and np.allclose(fitted.sum(axis=0), [400, 600])
 
 
+def test_languages_without_a_target_keep_their_share(spark):
+    docs = spark.range(9_000).selectExpr(
+        "id AS doc_id", "'a b c' AS text", "'s' AS source",
+        "CASE id % 9 WHEN 0 THEN NULL WHEN 1 THEN NULL WHEN 2 THEN 'pl' WHEN 3 THEN 'de' WHEN 4 THEN 'fr' WHEN 5 THEN 'es' ELSE 'en' END AS lang")
+    sample = mix_documents(docs).where("sampled")
+    kept = {r.lang: r["count"] / sample.count() for r in sample.groupBy("lang").count().collect()}
+    assert kept[None] == pytest.approx(2 / 9, abs=0.03) and kept["pl"] == pytest.approx(1 / 9, abs=0.03)
+    excluded = mix(docs, {"lang": {"en": 1.0, REST: 0.0}}, F.lit(1)).where("sampled")
+    assert {r.lang for r in excluded.select("lang").distinct().collect()} == {"en"}
+
+
 def test_odd_documents(spark):
     docs = spark.createDataFrame([(1, "a b c", None, "src0", 0.5), (1, "a b c", None, "src0", 0.5), (None, None, "en", None, None),
                                   (2, "", "xx", "s", 0.1), (3, "a license", "en", "s", 0.2)],
