@@ -8,12 +8,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
-from lakestrata.llm.graph import materialize
+from lakestrata.llm.graph import connected_components, materialize
 from lakestrata.llm.mixing import mix_documents
 from lakestrata.llm.packing import default_tokenizer, pack_pieces, tokenized_pieces
 from lakestrata.llm.private_data import mask_spans, private_spans, train_tagger
 from lakestrata.llm.quality import ACCEPTED, quality_scores
-from lakestrata.llm.simhash import near_duplicates
+from lakestrata.llm.simhash import close_fingerprints, fingerprint_column
 from lakestrata.sources.folder import read_table
 
 
@@ -25,16 +25,25 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, folder: str) -> Data
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """The document with the smallest id of each near-duplicate group.
+    """One row of each group of near-duplicate texts: the one with the smallest id.
 
-    A repeated row stays once. Rows without an id stay, equal texts among them once.
+    The text alone decides which rows form a group, so rows that share an id or have none are
+    compared like all others. A row without an id stays if no row of its group has one.
     """
-    groups = near_duplicates(docs, shingle_words=3, max_bits=3)
-    copies = groups.where("doc_id <> component_id").select(F.col("doc_id").alias("__key"))
-    keyed = docs.withColumn("__key", F.coalesce(F.col("doc_id"), F.xxhash64("text")))
-    repeats = Window.partitionBy("__key").orderBy(*docs.columns)
-    kept = keyed.join(copies, "__key", "left_anti").withColumn("__repeat", F.row_number().over(repeats))
-    return kept.where("__repeat = 1").select(*docs.columns)
+    prints = materialize(docs.withColumn("__print", fingerprint_column(F.col("text"), shingle_words=3)), "prints")
+    nodes = materialize(prints.select(F.col("__print").alias("node"), F.col("__print").alias("fingerprint")).distinct(),
+                        "nodes")
+    groups = connected_components(close_fingerprints(nodes, max_bits=3)).select(
+        F.col("node").alias("__print"), F.col("component").alias("__group"))
+    # Equal fingerprints first, so that a text repeated very often never gathers in one task.
+    grouped = _first_row(prints, "__print", docs.columns).join(groups, "__print", "left").withColumn(
+        "__group", F.coalesce("__group", "__print"))
+    return _first_row(grouped, "__group", docs.columns).select(*docs.columns)
+
+
+def _first_row(rows: DataFrame, key: str, columns: list[str]) -> DataFrame:
+    order = Window.partitionBy(key).orderBy(F.col("doc_id").asc_nulls_last(), *columns)
+    return rows.withColumn("__row", F.row_number().over(order)).where("__row = 1").drop("__row")
 
 
 def mask_private_data(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -37,3 +37,13 @@ def test_one_document_of_each_group_stays(spark, empty):
     docs = spark.createDataFrame([] if empty else rows, SCHEMA)
     kept = sorted((r.doc_id or 0, r.text[:8]) for r in drop_near_duplicates(spark, docs, "").collect())
     assert kept == ([] if empty else [(0, "no id he"), (0, "nor here"), (1, "word0 wo"), (3, "quite an")])
+
+
+def test_rows_are_compared_by_text_not_by_id(spark):
+    text = " ".join(f"word{i}" for i in range(300))
+    rows = [(1, text, "en", "a", 1), (2, text, "en", "a", 1), (2, "a text of its own", "en", "a", 1),
+            (2, "yet another one here", "en", "a", 1), (42, "the answer to everything", "en", "a", 1),
+            (None, None, "en", "a", 1), (None, text, "en", "a", 1)]
+    kept = drop_near_duplicates(spark, spark.createDataFrame(rows, SCHEMA), "").collect()
+    assert sorted((r.doc_id or 0, (r.text or "")[:8]) for r in kept) == [
+        (0, ""), (1, "word0 wo"), (2, "a text o"), (2, "yet anot"), (42, "the answ")]
