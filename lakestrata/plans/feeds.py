@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from lakestrata.plans import models as M
 from lakestrata.plans.quality import quality_rules
-from lakestrata.plans.refresh import publish_gold, publish_silver, test_published
+from lakestrata.plans.refresh import publish_gold, publish_silver, refresh
 from lakestrata.session import fresh_workspace
 from lakestrata.sources.folder import read_table
 from lakestrata.sources.raw import land_raw, scan_raw, scan_raw_drifted
@@ -41,19 +41,19 @@ def rule_breaking_events(events: DataFrame, rules: DataFrame) -> DataFrame:
 
 
 def refresh_with_quarantine(lake: Lakehouse, raw: DataFrame, rules: DataFrame) -> DataFrame:
-    """Publish Silver and Gold from the events that break no Silver rule; returns the others.
+    """Publish and test Silver and Gold from the events that break no Silver rule; returns the others.
 
     The quarantined events are a table of their own. An older version never takes the place of
-    a quarantined record. Raises if a Silver rule fails all the same.
+    a quarantined record. All rule results go to the results history. Raises if a Silver rule
+    fails all the same; a failing Gold rule is only recorded.
     """
-    with lake.together():
-        latest = lake.materialize(M.raw_contract(raw))
-        lake.publish_table(rule_breaking_events(latest, rules.where("layer = 'silver'")), "silver", "quarantined_events")
-        quarantined = lake.scan_table("silver", "quarantined_events").select("record_hash")
-        kept = latest.join(quarantined, latest.record_hash.eqNullSafe(quarantined.record_hash), "left_anti")
-        publish_silver(lake, kept)
-        publish_gold(lake)
-    failed = test_published(lake, rules).where("layer = 'silver' AND NOT passed").count()
+    latest = lake.store("latest", M.raw_contract(raw))
+    lake.publish_table(rule_breaking_events(latest, rules.where("layer = 'silver'")), "silver", "quarantined_events")
+    quarantined = lake.scan_table("silver", "quarantined_events").select("record_hash")
+    kept = latest.join(quarantined, latest.record_hash.eqNullSafe(quarantined.record_hash), "left_anti")
+    results = refresh(lake, kept, rules)
+    lake.forget("latest")
+    failed = results.where("layer = 'silver' AND NOT passed").count()
     if failed:
         raise RuntimeError(f"{failed} Silver rules fail after the quarantine")
     return lake.scan_table("silver", "quarantined_events")

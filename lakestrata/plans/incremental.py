@@ -1,48 +1,54 @@
 """Incremental maintenance of Silver and Gold: merge a Raw batch, ending equal to a full rebuild,
-without rereading older Raw.
+without rereading older Raw or all of Silver.
 
-Silver events and their freshness partials are kept by landing day. A merge writes anew only the
-days whose rows change. The marts are kept as restatements: each merge adds the groups it
-recomputed, a group without observations as a row that counts 0, and readers take the latest
-statement of each group. All tables of a merge change together, so a merge that stops part-way
-has changed nothing and its batch can be merged again.
+The figures of the marts are kept as partials: counts, sums and extremes of each mart group by
+landing day. A merge writes anew only the landing days whose records change, and their partials
+with them. So an old version leaves the sums and extremes without any of the other days being
+read. The mart groups it left or entered are then put together from their partials.
+
+A merge first stores its changes. If it stops part-way, the next one begins by finishing it.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Iterable
+from collections.abc import Collection, Iterable
+from functools import reduce
 
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, functions as F
 
 from lakestrata.contract import ENVELOPE, conform
 from lakestrata.operators.dedup import dedup_latest
+from lakestrata.operators.filters import select_series, with_day
 from lakestrata.plans import models as M
+from lakestrata.session import new_run_id
 from lakestrata.sources.raw import reject_bad_partitions, replace_raw_day, scan_raw
-from lakestrata.sources.tables import WRITE, Lakehouse
+from lakestrata.sources.tables import Lakehouse
 
 EVENTS = "silver_source_events"
-PARTIALS = "silver_freshness_partials"
+OBSERVATIONS = "silver_metric_observations"
 FRESHNESS = "silver_dataset_freshness"
 HEALTH = "gold_pipeline_health_daily"
 LANDED = "ingestion_date"
+# Partials are no layer of their own for readers: they hold what the next merge needs.
+PARTIALS, OF_DATASETS, OF_MARTS = "partials", "dataset_days", "mart_groups"
 
-# Each daily mart: its model, day column, dataset and metric, and the column that counts rows.
+# Each daily mart: its key columns from the daily figures, its day column, and its series.
 MARTS = {
-    "gold_environment_city_daily": (lambda o: M.gold_environment_city_daily(M.environment_city_daily(o)),
-                                    "metric_date", M.WEATHER, "temperature_celsius", "observations_count"),
-    "gold_earthquake_summary_daily": (lambda o: M.gold_earthquake_summary_daily(M.earthquake_summary_daily(o)),
-                                      "event_date", M.EARTHQUAKE, "magnitude", "events_count"),
-    "gold_macro_indicators_daily": (lambda o: M.gold_macro_indicators_daily(M.macro_indicators_daily(o)),
-                                    "metric_date", M.MACRO, None, "observations_count"),
+    "gold_environment_city_daily": (M.gold_environment_city_daily, "metric_date", M.WEATHER, "temperature_celsius"),
+    "gold_earthquake_summary_daily": (M.gold_earthquake_summary_daily, "event_date", M.EARTHQUAKE, "magnitude"),
+    "gold_macro_indicators_daily": (M.gold_macro_indicators_daily, "metric_date", M.MACRO, None),
 }
+GROUP = ("source", "dataset", "location_name", "metric_name", "metric_date")
+
+
+# Silver is stored by landing day, the far smaller marts by month.
+def landing_day() -> Column:
+    return F.col(LANDED).cast("string")
 
 
-def _group_keys(table: str) -> list[str]:
-    if table == HEALTH:
-        return ["source", "dataset"]
-    _, day, _, metric, _ = MARTS[table]
-    return ["source", "dataset", "location_name", day, *(["metric_name"] if metric is None else [])]
+def month_of(day: str) -> Column:
+    return F.date_format(day, "yyyyMM")
 
 
 def _same(left: DataFrame, right: DataFrame, keys: Iterable[str]) -> list:
@@ -65,7 +71,7 @@ def _days(df: DataFrame) -> list[str]:
     return [str(r[0]) for r in df.select(LANDED).distinct().collect()]
 
 
-# Full builds -----------------------------------------------------------------------------------
+# Partials --------------------------------------------------------------------------------------
 
 def freshness_partials(events: DataFrame) -> DataFrame:
     """Per source, dataset and landing day: newest times, row and hashed-row counts.
@@ -92,28 +98,49 @@ def freshness_from_partials(partials: DataFrame) -> DataFrame:
     )
 
 
-def build_incremental_silver(lake: Lakehouse, raw: DataFrame) -> None:
-    """Full build of the incrementally maintained Silver tables from Raw."""
-    with lake.together():
-        lake.publish_table(M.raw_contract(raw), "silver", EVENTS, LANDED)
-        lake.publish_table(freshness_partials(lake.scan_table("silver", EVENTS)), "silver", PARTIALS, LANDED)
-        lake.publish_table(freshness_from_partials(lake.scan_table("silver", PARTIALS)), "silver", FRESHNESS)
+def mart_partials(observations: DataFrame) -> DataFrame:
+    """Count, sum and extremes of every mart group, by landing day."""
+    series = [select_series(observations, dataset, metric) for _, _, dataset, metric in MARTS.values()]
+    return with_day(reduce(DataFrame.union, series)).groupBy(*GROUP, LANDED).agg(
+        F.count(F.lit(1)).alias("values_count"), F.sum("metric_value").alias("values_sum"),
+        F.min("metric_value").alias("least_value"), F.max("metric_value").alias("greatest_value"),
+        F.max("loaded_at").alias("latest_loaded_at"))
+
+
+def mart_from_partials(partials: DataFrame, table: str) -> DataFrame:
+    """The rows of a daily mart, put together from the partials of their groups."""
+    with_key, day, dataset, metric = MARTS[table]
+    count = F.sum("values_count")
+    groups = select_series(partials, dataset, metric).groupBy(*GROUP).agg(
+        count.alias("count"), (F.sum("values_sum") / count).alias("mean"), F.min("least_value").alias("least"),
+        F.max("greatest_value").alias("greatest"), F.max("latest_loaded_at").alias("latest_loaded_at"))
+    figures = {
+        "gold_environment_city_daily": {"observations_count": "count", "avg_temperature_celsius": "mean",
+                                        "min_temperature_celsius": "least", "max_temperature_celsius": "greatest"},
+        "gold_earthquake_summary_daily": {"events_count": "count", "avg_magnitude": "mean", "max_magnitude": "greatest"},
+        "gold_macro_indicators_daily": {"metric_name": "metric_name", "observations_count": "count", "avg_metric_value": "mean"},
+    }[table]
+    return with_key(groups.select("source", "dataset", "location_name", F.col("metric_date").alias(day),
+                                  *[F.col(given).alias(name) for name, given in figures.items()], "latest_loaded_at"))
 
 
-def build_incremental_gold(lake: Lakehouse) -> None:
-    """Full build of the marts from published Silver; earlier restatements are folded in."""
-    observations = M.silver_metric_observations(lake.scan_table("silver", EVENTS))
-    with lake.together():
-        for table, (build, *_) in MARTS.items():
-            lake.publish_table(build(observations), "gold", table)
-        lake.publish_table(M.gold_pipeline_health_daily(lake.scan_table("silver", FRESHNESS)), "gold", HEALTH)
+# Full builds -----------------------------------------------------------------------------------
+
+def build_incremental_silver(lake: Lakehouse, raw: DataFrame) -> None:
+    """Full build of the Silver tables and partials from Raw, stored by landing day."""
+    lake.publish_table(M.raw_contract(raw), "silver", EVENTS, landing_day())
+    events = lake.scan_table("silver", EVENTS)
+    lake.publish_table(M.silver_metric_observations(events), "silver", OBSERVATIONS, landing_day())
+    lake.publish_table(freshness_partials(events), PARTIALS, OF_DATASETS)
+    lake.publish_table(freshness_from_partials(lake.scan_table(PARTIALS, OF_DATASETS)), "silver", FRESHNESS)
 
 
-def current_mart(lake: Lakehouse, table: str) -> DataFrame:
-    """A mart as last stated: the newest row of each group, without groups that have gone."""
-    count = "records_count" if table == HEALTH else MARTS[table][-1]
-    stated = lake.scan_table("gold", table, with_write=True)
-    return dedup_latest(stated, _group_keys(table), (WRITE,)).where(F.col(count) > 0).drop(WRITE)
+def build_incremental_gold(lake: Lakehouse) -> None:
+    """Full build of the partials and marts from published Silver; the daily marts are stored by month."""
+    lake.publish_table(mart_partials(lake.scan_table("silver", OBSERVATIONS)), PARTIALS, OF_MARTS)
+    for table, (_, day, *_) in MARTS.items():
+        lake.publish_table(mart_from_partials(lake.scan_table(PARTIALS, OF_MARTS), table), "gold", table, month_of(day))
+    lake.publish_table(M.gold_pipeline_health_daily(lake.scan_table("silver", FRESHNESS)), "gold", HEALTH)
 
 
 # Merging ---------------------------------------------------------------------------------------
@@ -128,76 +155,100 @@ def stored_versions(lake: Lakehouse, keys: DataFrame) -> DataFrame:
     return rows_of_records(lake.scan_table("silver", EVENTS, _days(located)), keys)
 
 
-def merge_batch(lake: Lakehouse, batch: DataFrame) -> DataFrame | None:
-    """Upsert a Raw batch into the Silver events, keeping the latest version per record.
+def merge_batch(lake: Lakehouse, batch: DataFrame) -> bool:
+    """Upsert a Raw batch into Silver, and restate the Gold groups it touches if Gold is published.
 
-    Returns the changes, with the old and the new row of each changed record, or None if
-    nothing changed, as when a batch is merged again. The changes can be read until the
-    surrounding `together` block ends.
+    Returns False if nothing changed, as when a batch is merged again.
     """
     typed = conform(batch)
     reject_bad_partitions(typed)
-    with lake.together():
-        incoming = lake.materialize(dedup_latest(typed))
-        stored = lake.materialize(stored_versions(lake, incoming.select("record_hash")))
-        return _restate(lake, stored, dedup_latest(stored.unionByName(incoming)))
+    finish_merge(lake)
+    incoming = lake.store("incoming", dedup_latest(typed))
+    stored = lake.store("stored", stored_versions(lake, incoming.select("record_hash")))
+    return _restate(lake, stored, dedup_latest(stored.unionByName(incoming)))
 
 
-def _restate(lake: Lakehouse, stored: DataFrame, latest: DataFrame) -> DataFrame | None:
+def _restate(lake: Lakehouse, stored: DataFrame, latest: DataFrame) -> bool:
     """Replace the stored Silver rows of some records by their new latest versions."""
     names = ENVELOPE.names
     old = stored.select(F.col("record_hash").alias("old_hash"), F.struct(*names).alias("old"))
     new = latest.select(F.col("record_hash").alias("new_hash"), F.struct(*names).alias("new"))
     pairs = old.join(new, old.old_hash.eqNullSafe(new.new_hash), "full_outer").select("old", "new")
-    changes = lake.materialize(pairs.where(~F.col("old").eqNullSafe(F.col("new"))))
-    if changes.isEmpty():
-        return None
-    gone = changes.where("old IS NOT NULL").select("old.record_hash")
-    added = changes.where("new IS NOT NULL").select("new.*")
-    days = _days(changes.where("old IS NOT NULL").select("old.*").unionByName(added))
-    current = lake.scan_table("silver", EVENTS, days)
-    kept = current.join(gone, _same(current, gone, ["record_hash"]), "left_anti")
-    lake.replace_days(kept.unionByName(added), "silver", EVENTS, days)
-    lake.replace_days(freshness_partials(lake.scan_table("silver", EVENTS, days)), "silver", PARTIALS, days)
-    lake.publish_table(freshness_from_partials(lake.scan_table("silver", PARTIALS)), "silver", FRESHNESS)
-    return changes
+    changed = pairs.where(~F.col("old").eqNullSafe(F.col("new")))
+    lake.store("changes", changed.withColumn("merge_id", F.lit(new_run_id())))
+    return finish_merge(lake)
 
 
-def refresh_gold_groups(lake: Lakehouse, changes: DataFrame) -> None:
-    """Restate only the mart groups that the changed records leave or enter.
+def finish_merge(lake: Lakehouse) -> bool:
+    """Apply the stored changes to all tables; False if there are none.
 
-    The observations of these groups are found by one semi-join of the narrow Silver columns.
+    Every step gives the same result when it is repeated, so a merge that has stopped anywhere
+    can be finished by any later process.
     """
-    touched = changes.where("old IS NOT NULL").select("old.*").unionByName(changes.where("new IS NOT NULL").select("new.*"))
-    observations = M.silver_metric_observations(lake.scan_table("silver", EVENTS))
-    for table, (build, day, dataset, metric, count) in MARTS.items():
-        keys = _group_keys(table)
-        series = (F.col("dataset") == dataset) & (F.lit(True) if metric is None else F.col("metric_name") == metric)
-        groups = lake.materialize(touched.where(series & F.col("observed_at").isNotNull())
-                                  .withColumn(day, F.col("observed_at").cast("date")).select(*keys).distinct())
-        if groups.isEmpty():
-            continue
-        dated = observations.where(series).withColumn(day, F.col("observed_at").cast("date"))
-        restated = lake.materialize(build(dated.join(groups, _same(dated, groups, keys), "left_semi").drop(day)))
-        _add_statements(lake, table, keys, count, groups, restated)
-    pairs = touched.select("source", "dataset").distinct()
-    health = M.gold_pipeline_health_daily(lake.scan_table("silver", FRESHNESS))
-    restated = lake.materialize(health.join(pairs, _same(health, pairs, ["source", "dataset"]), "left_semi"))
-    _add_statements(lake, HEALTH, ["source", "dataset"], "records_count", pairs, restated)
-
-
-def _add_statements(lake: Lakehouse, table: str, keys: list[str], count: str, groups: DataFrame, restated: DataFrame) -> None:
-    gone = groups.join(restated, _same(groups, restated, keys), "left_anti").withColumn(count, F.lit(0).cast("long"))
-    lake.add_rows(restated.unionByName(gone, allowMissingColumns=True), "gold", table)
+    changes = lake.stored("changes")
+    first = changes and changes.select("merge_id").first()
+    if not first:
+        return False
+    gone = changes.where("old IS NOT NULL").select("old.*")
+    added = changes.where("new IS NOT NULL").select("new.*")
+    touched = gone.unionByName(added)
+    days = _days(touched)
 
+    def staged(step: str, build) -> DataFrame:
+        name = f"{first.merge_id}/{step}"
+        return lake.stored(name) or lake.store(name, build())
 
-def apply_batch(lake: Lakehouse, batch: DataFrame) -> bool:
-    """Merge a batch into Silver and restate the Gold groups it touches; False if nothing changed."""
-    with lake.together():
-        changes = merge_batch(lake, batch)
-        if changes is not None:
-            refresh_gold_groups(lake, changes)
-        return changes is not None
+    current = lake.scan_table("silver", EVENTS, days)
+    records = touched.select("record_hash").distinct()
+    events = staged("events", lambda: current.join(records, _same(current, records, ["record_hash"]), "left_anti").unionByName(added))
+    observations = M.silver_metric_observations(events)
+    lake.replace_periods(events, "silver", EVENTS, landing_day(), days)
+    lake.replace_periods(observations, "silver", OBSERVATIONS, landing_day(), days)
+    _replace_partials(lake, OF_DATASETS, freshness_partials(events), days)
+    pairs = touched.select("source", "dataset").distinct()
+    partials = lake.scan_table(PARTIALS, OF_DATASETS)
+    restated = freshness_from_partials(partials.join(F.broadcast(pairs), ["source", "dataset"], "left_semi"))  # few datasets
+    _replace_pairs(lake, "silver", FRESHNESS, restated, pairs)
+    if lake.has_table("gold", HEALTH):
+        _replace_partials(lake, OF_MARTS, mart_partials(observations), days)
+        for table in MARTS:
+            _replace_groups(lake, table, touched, staged)
+        _replace_pairs(lake, "gold", HEALTH, M.gold_pipeline_health_daily(restated), pairs)
+    lake.store("changes", changes.limit(0))
+    lake.forget(first.merge_id)
+    return True
+
+
+def _replace_partials(lake: Lakehouse, table: str, renewed: DataFrame, days: Collection[str]) -> None:
+    """Replace the partials of some landing days; all of them together are far smaller than Silver."""
+    stored = lake.scan_table(PARTIALS, table)
+    others = stored.where(~landing_day().isin(list(days)))
+    lake.publish_table(others.unionByName(renewed), PARTIALS, table)
+
+
+def _replace_pairs(lake: Lakehouse, layer: str, table: str, restated: DataFrame, pairs: DataFrame) -> None:
+    """Replace the rows of some datasets in a table with one row per dataset."""
+    others = lake.scan_table(layer, table).join(F.broadcast(pairs), ["source", "dataset"], "left_anti")
+    lake.publish_table(others.select(*restated.columns).unionByName(restated), layer, table)
+
+
+def _replace_groups(lake: Lakehouse, table: str, touched: DataFrame, staged) -> None:
+    """Put together anew the mart groups of the changed records; groups left empty go."""
+    _, day, dataset, metric = MARTS[table]
+    groups = with_day(select_series(touched, dataset, metric).where("observed_at IS NOT NULL")).select(*GROUP).distinct()
+    months = [r[0] for r in groups.select(month_of("metric_date")).distinct().collect()]  # bounded by the calendar
+    if not months:
+        return
+    partials, mart = lake.scan_table(PARTIALS, OF_MARTS), lake.scan_table("gold", table, months)
+    own = groups.withColumnRenamed("metric_date", day)
+    keys = [name for name in own.columns if name in mart.columns]
+    own = own.select(*keys).distinct()
+
+    def build() -> DataFrame:
+        restated = mart_from_partials(partials.join(groups, _same(partials, groups, GROUP), "left_semi"), table)
+        return mart.join(own, _same(mart, own, keys), "left_anti").unionByName(restated)
+
+    lake.replace_periods(staged(table, build), "gold", table, month_of(day), months)
 
 
 def replace_landing_day(lake: Lakehouse, raw_root: str, day: dt.date | str, corrected: DataFrame) -> bool:
@@ -209,14 +260,10 @@ def replace_landing_day(lake: Lakehouse, raw_root: str, day: dt.date | str, corr
     changing Raw can be repeated. Only the landing days that hold these records are read.
     """
     replace_raw_day(lake.spark, raw_root, day, corrected)
-    with lake.together():
-        stored = lake.scan_table("silver", EVENTS, [str(day)]).select("record_hash")
-        keys = lake.materialize(stored.union(conform(corrected).select("record_hash")).distinct())
-        raw = scan_raw(lake.spark, raw_root)
-        days = _days(rows_of_records(raw.select("record_hash", LANDED), keys))
-        scoped = raw.where(F.col(LANDED).cast("string").isin(days)) if days else raw.where("false")
-        latest = dedup_latest(rows_of_records(scoped, keys))
-        changes = _restate(lake, lake.materialize(stored_versions(lake, keys)), latest)
-        if changes is not None:
-            refresh_gold_groups(lake, changes)
-        return changes is not None
+    finish_merge(lake)
+    stored = lake.scan_table("silver", EVENTS, [str(day)]).select("record_hash")
+    keys = lake.store("incoming", stored.union(conform(corrected).select("record_hash")).distinct())
+    raw = scan_raw(lake.spark, raw_root)
+    days = _days(rows_of_records(raw.select("record_hash", LANDED), keys))
+    scoped = raw.where(landing_day().isin(days)) if days else raw.where("false")
+    return _restate(lake, lake.store("stored", stored_versions(lake, keys)), dedup_latest(rows_of_records(scoped, keys)))

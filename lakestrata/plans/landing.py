@@ -42,6 +42,5 @@ def compact_raw_partitions_job(spark: SparkSession, folder: str) -> DataFrame:
     """Land Raw as the landing job does, compact every partition, and read the result back."""
     landed = fresh_workspace(spark, "raw")
     land_raw(M.raw_records(spark, folder), landed, mode="append")
-    compacted = fresh_workspace(spark, "raw-compacted")
-    compact_raw(spark, landed, compacted)
-    return scan_raw(spark, compacted).select(*ENVELOPE_COLUMNS)
+    compact_raw(spark, landed)
+    return scan_raw(spark, landed).select(*ENVELOPE_COLUMNS)

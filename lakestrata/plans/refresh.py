@@ -7,6 +7,8 @@ failing Silver leaves the bad Silver visible and the previous Gold untouched.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 
 from lakestrata.plans.models import GOLD_TABLES, SILVER_TABLES, gold_models, raw_records, silver_models
@@ -37,11 +39,10 @@ def publish_silver(lake: Lakehouse, raw: DataFrame) -> None:
     Observations and freshness are built from the published events table, so the latest
     version rule (the one shuffle of every payload) runs once per refresh.
     """
-    with lake.together():
-        lake.publish_table(silver_models(raw)["silver_source_events"], "silver", "silver_source_events")
-        rebuilt = silver_models_from_events(lake.scan_table("silver", "silver_source_events"))
-        lake.publish_table(rebuilt["silver_metric_observations"], "silver", "silver_metric_observations")
-        lake.publish_table(rebuilt["silver_dataset_freshness"], "silver", "silver_dataset_freshness")
+    lake.publish_table(silver_models(raw)["silver_source_events"], "silver", "silver_source_events")
+    rebuilt = silver_models_from_events(lake.scan_table("silver", "silver_source_events"))
+    lake.publish_table(rebuilt["silver_metric_observations"], "silver", "silver_metric_observations")
+    lake.publish_table(rebuilt["silver_dataset_freshness"], "silver", "silver_dataset_freshness")
 
 
 def silver_models_from_events(events: DataFrame) -> dict[str, DataFrame]:
@@ -58,9 +59,8 @@ def publish_gold(lake: Lakehouse) -> None:
     """Write the four Gold marts from the published Silver tables."""
     marts = gold_models(lake.scan_table("silver", "silver_metric_observations"),
                         lake.scan_table("silver", "silver_dataset_freshness"))
-    with lake.together():
-        for name in GOLD_TABLES:
-            lake.publish_table(marts[name], "gold", name)
+    for name in GOLD_TABLES:
+        lake.publish_table(marts[name], "gold", name)
 
 
 def test_layer(lake: Lakehouse, rules: DataFrame, layer: str) -> list:
@@ -147,6 +147,18 @@ def table_inventory(lake: Lakehouse, layers: tuple[str, ...] = ("silver", "gold"
         "layer", "table_name", "ordinal", "column_name", "data_type", "row_count")
 
 
+def published_summary(lake: Lakehouse, rules: DataFrame) -> DataFrame:
+    """Of every published Silver and Gold table: its rows, the rows or records these cover, and its failed rules."""
+    tables = {(layer, name): lake.scan_table(layer, name) for layer in ("silver", "gold") for name in lake.table_names(layer)}
+    counts = []
+    for (_, name), rows in tables.items():
+        covered = [c for c in ("observations_count", "events_count", "records_count") if c in rows.columns]
+        total = F.coalesce(F.sum(covered[0]), F.lit(0)) if covered else F.count(F.lit(1))
+        counts.append(rows.agg(F.lit(name).alias("table_name"), F.count(F.lit(1)).alias("row_count"), total.alias("covered_count")))
+    failed = test_published(lake, rules).groupBy("table_name").agg(F.count_if(F.col("failures") > 0).alias("failed_rules"))
+    return reduce(DataFrame.union, counts).join(failed, "table_name", "left").fillna(0, "failed_rules")
+
+
 # Jobs over a folder of input tables -----------------------------------------------------------
 
 def _lake(spark: SparkSession, label: str) -> Lakehouse:

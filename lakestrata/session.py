@@ -57,9 +57,22 @@ def checkpoint_root(spark: SparkSession) -> str:
     return sc.getCheckpointDir().rstrip("/")
 
 
+_MADE: set[str] = set()
+
+
 def fresh_workspace(spark: SparkSession, label: str) -> str:
     """A new, unique folder under the checkpoint root for one run of a job."""
-    return f"{checkpoint_root(spark)}/{label}-{uuid.uuid4().hex[:12]}"
+    path = f"{checkpoint_root(spark)}/{label}-{uuid.uuid4().hex[:12]}"
+    _MADE.add(path)
+    return path
+
+
+def remove_workspace(spark: SparkSession, path: str) -> None:
+    """Remove a folder that `fresh_workspace` gave out in this process, once nothing reads it any more."""
+    if path not in _MADE:
+        raise ValueError(f"{path} is no workspace of this process")
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
 
 
 def new_run_id() -> str:

@@ -1,17 +1,27 @@
-"""The Raw zone: partitioned Parquet under source=/dataset=/ingestion_date= folders."""
+"""The Raw zone: partitioned Parquet under source=/dataset=/ingestion_date=/batch= folders.
+
+The last level keeps named batches apart, so that landing one again replaces only itself. Batches
+without a name share one folder of each partition.
+"""
 
 from __future__ import annotations
 
 import datetime as dt
-import uuid
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from lakestrata.contract import (ENVELOPE, ENVELOPE_COLUMNS, PARTITION_COLUMNS, REQUIRED_COLUMNS,
                                  ContractError, conform, missing_required)
+from lakestrata.session import fresh_workspace, remove_workspace
 from lakestrata.sources.text import load_text_records
 
+BATCH = "batch"
+UNNAMED = "0"
+# Size of the files that compaction aims at.
+FILE_BYTES = 256 << 20
+PARTITION_FOLDER = rf"^(.*)/{BATCH}=[^/]*/[^/]+$"
+
 
 def scan_raw(spark: SparkSession, root: str) -> DataFrame:
     """Read every Raw file under `root` into the envelope.
@@ -86,23 +96,46 @@ def cluster_for_write(df: DataFrame) -> DataFrame:
     return df.hint("rebalance", *PARTITION_COLUMNS)
 
 
-def land_raw(df: DataFrame, root: str, mode: str = "append") -> None:
+def land_raw(df: DataFrame, root: str, mode: str = "append", batch: str | None = None) -> None:
     """Write records to the Raw zone partitioned by source, dataset and ingestion date.
 
     Rows are conformed first, and a batch with a NULL or empty partition value is rejected.
-    `append` adds new files and never touches existing ones, so a rerun only adds exact
-    copies, which the latest-version rule collapses. `replace` rewrites only the partitions
-    present in the batch (dynamic partition overwrite), for corrections.
+    `append` never touches rows of other batches. A batch with a name replaces what was landed
+    under that name, so it lands exactly once however often it comes; without a name, a rerun
+    adds exact copies, which the latest-version rule collapses. `replace` rewrites only the
+    partitions present in the batch, for corrections.
     """
     if mode not in ("append", "replace"):
         raise ValueError("mode must be 'append' or 'replace'")
     typed = conform(df)
     reject_bad_partitions(typed)
-    writer = cluster_for_write(typed).write.partitionBy(*PARTITION_COLUMNS).format("parquet")
-    if mode == "append":
-        writer.mode("append").save(root)
-    else:
-        writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").save(root)
+    writer = cluster_for_write(typed.withColumn(BATCH, F.lit(batch or UNNAMED))).write.partitionBy(*PARTITION_COLUMNS, BATCH)
+    if mode == "append" and batch is None:
+        writer.mode("append").parquet(root)
+        return
+    writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(root)
+    if mode == "replace":
+        landed = _landed_files(df.sparkSession, root)
+        covered = landed.join(typed.select(*PARTITION_COLUMNS).distinct(), list(PARTITION_COLUMNS), "left_semi")
+        _empty(df.sparkSession, covered.where(F.col(BATCH) != (batch or UNNAMED)))
+
+
+def _landed_files(spark: SparkSession, root: str) -> DataFrame:
+    """Partition values and file of every row, of which only the folders are read."""
+    rows = spark.read.schema(f"{ENVELOPE.simpleString()[7:-1]}, {BATCH}: string").parquet(root)
+    return rows.select(*PARTITION_COLUMNS, BATCH, F.col("_metadata.file_path").alias("file"))
+
+
+def _empty(spark: SparkSession, files: DataFrame) -> None:
+    """Empty the folders that hold some files: the batches of a few partitions, so a short list."""
+    nothing = spark.createDataFrame([], ENVELOPE).drop(*PARTITION_COLUMNS)
+    for (folder,) in files.select(F.regexp_extract("file", r"^(.*)/[^/]+$", 1)).distinct().collect():
+        nothing.write.mode("overwrite").parquet(_plain_path(spark, folder))
+
+
+def _plain_path(spark: SparkSession, address: str) -> str:
+    """The path that a percent-encoded file address names."""
+    return spark._jvm.org.apache.hadoop.fs.Path(spark._jvm.java.net.URI(address)).toString()
 
 
 def replace_raw_day(spark: SparkSession, root: str, day: dt.date | str, corrected: DataFrame) -> None:
@@ -111,58 +144,40 @@ def replace_raw_day(spark: SparkSession, root: str, day: dt.date | str, correcte
     if not typed.where(~F.col("ingestion_date").eqNullSafe(F.lit(day).cast("date"))).isEmpty():
         raise ContractError(f"the correction holds rows of other landing days than {day}")
     land_raw(typed, root, mode="replace")
+    landed = _landed_files(spark, root).where(F.col("ingestion_date") == F.lit(day).cast("date"))
     pairs = ["source", "dataset"]
-    landed = spark.read.schema(ENVELOPE).parquet(root).where(F.col("ingestion_date") == F.lit(day).cast("date"))
-    withdrawn = landed.select(*pairs, F.col("_metadata.file_path").alias("file")).join(
-        typed.select(*pairs).distinct(), pairs, "left_anti")
-    folders = withdrawn.select(F.regexp_extract("file", r"^(.*)/[^/]+$", 1)).distinct().collect()
-    nothing = spark.createDataFrame([], ENVELOPE).drop(*PARTITION_COLUMNS)
-    for (folder,) in folders:  # one per withdrawn dataset of the day
-        path = spark._jvm.org.apache.hadoop.fs.Path(spark._jvm.java.net.URI(folder)).toString()
-        nothing.write.mode("overwrite").parquet(path)
+    _empty(spark, landed.join(typed.select(*pairs).distinct(), pairs, "left_anti"))
 
 
-def land_once(df: DataFrame, root: str, name: str) -> None:
-    """Land a named batch in the Raw zone exactly once, however often it comes under that name."""
-    typed = conform(df)
-    reject_bad_partitions(typed)
-    write_once(cluster_for_write(typed), root, name, PARTITION_COLUMNS)
+def compact_raw(spark: SparkSession, root: str, file_bytes: int = FILE_BYTES) -> None:
+    """Merge the small files of each Raw partition, in place, into files of about `file_bytes`.
 
-
-def write_once(df: DataFrame, root: str, name: str, partition_by: Sequence[str] = ()) -> None:
-    """Add the rows of a named batch to a Parquet folder exactly once.
-
-    The batch is first written apart, and its files are then moved into the folder under names
-    of their own. A repeated call goes on with the files that a complete earlier write has left
-    to move.
-    """
-    spark = df.sparkSession
-    path = spark._jvm.org.apache.hadoop.fs.Path
-    base = path(f"{root.rstrip('/')}/_landing/{name}")
-    files = base.getFileSystem(spark._jsc.hadoopConfiguration())
-    attempts = files.listStatus(base) if files.exists(base) else []
-    written = [a.getPath() for a in attempts if files.exists(path(a.getPath(), "_SUCCESS"))]
-    if not written:
-        written = [path(base, uuid.uuid4().hex)]
-        df.write.partitionBy(*partition_by).parquet(written[0].toString())
-    source = files.makeQualified(written[0]).toString()
-    found = files.listFiles(written[0], True)
-    while found.hasNext():
-        file = found.next().getPath()
-        if file.getName().startswith("part-"):
-            inner = file.getParent().toString().removeprefix(source).lstrip("/")
-            folder = path(f"{root.rstrip('/')}/{inner}".rstrip("/"))
-            files.mkdirs(folder)
-            files.rename(file, path(folder, f"part-{name}-{file.getName()}"))
-
-
-def compact_raw(spark: SparkSession, root: str, target: str) -> None:
-    """Rewrite a landed Raw folder into `target` with the small files of each partition merged.
-
-    The new folder is complete before anyone reads it, so readers see the old or the new files
-    of a partition, never both; switching readers to `target` is one path change.
+    Only partitions that can do with fewer files are read and written. Their rows are stored
+    apart first, then take the place of the old files. While a partition also holds named
+    batches, readers may for a moment see rows twice, which the latest-version rule collapses.
     """
-    cluster_for_write(scan_raw(spark, root)).write.partitionBy(*PARTITION_COLUMNS).mode("errorifexists").parquet(target)
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).option("pathGlobFilter", "*.parquet").load(root)
+    folders = files.groupBy(F.regexp_extract("path", PARTITION_FOLDER, 1).alias("folder")).agg(
+        F.count(F.lit(1)).alias("files"), F.greatest(F.lit(1), F.ceil(F.sum("length") / file_bytes)).alias("wanted"))
+    # One row per partition with too many files.
+    plan = [(_plain_path(spark, row.folder), row.wanted) for row in folders.where("wanted < files").collect()]
+    if not plan:
+        return
+    schema = f"{ENVELOPE.simpleString()[7:-1]}, {BATCH}: string"
+    crowded = spark.read.schema(schema).option("basePath", root).parquet(*[folder for folder, _ in plan])
+    sizes = spark.createDataFrame(plan, "folder string, wanted long")
+    path = F.url_decode(F.regexp_replace("_metadata.file_path", r"\+", "%2B"))
+    named = crowded.withColumn("folder", F.regexp_extract(path, PARTITION_FOLDER, 1)).withColumn(
+        "folder", F.regexp_replace("folder", "^file:/+", "file:/"))
+    work = fresh_workspace(spark, "compacting")
+    named.join(F.broadcast(sizes), "folder").withColumn("part", F.floor(F.rand(seed=3) * F.col("wanted"))).write.parquet(work)
+    stored = spark.read.parquet(work)
+    merged = stored.drop("folder", "wanted", BATCH).withColumn(BATCH, F.lit(UNNAMED))
+    merged.repartition(*PARTITION_COLUMNS, "part").drop("part").write.partitionBy(*PARTITION_COLUMNS, BATCH).mode(
+        "overwrite").option("partitionOverwriteMode", "dynamic").parquet(root)
+    moved = stored.select(*PARTITION_COLUMNS).distinct()
+    _empty(spark, _landed_files(spark, root).where(F.col(BATCH) != UNNAMED).join(moved, list(PARTITION_COLUMNS), "left_semi"))
+    remove_workspace(spark, work)
 
 
 def load_csv(spark: SparkSession, path: str) -> DataFrame:

@@ -1,39 +1,26 @@
-"""Published tables: versioned folders under one root, switched together by a snapshot.
+"""Published tables: plain Parquet folders under one root, and the histories kept beside them.
 
-Layout under the root:
+    <layer>/<table>/copy=a, copy=b    the newest complete copy is the table
+    meta/<history>/                   logs and histories, only ever appended to
+    work/<name>/                      rows that a job keeps for its later steps, or for its repetition
 
-    <layer>/<table>/write=<id>/...    the rows of one write, never changed afterwards
-    snapshots/<number>/               the writes that make up every table, one small file each
-    meta/<table>/                     logs and histories, only ever appended to
-
-A table changes when a snapshot that names its new writes is complete. A run that stops before
-leaves every table as it was, and any later process finds the tables from the root alone.
+A full refresh writes the older copy anew, so readers keep the other one until Spark has marked
+the new one complete. At most two copies of a table are stored. A query that still reads when
+its table is refreshed for the second time fails and has to be repeated.
 """
 
 from __future__ import annotations
 
-import json
-import uuid
-from collections.abc import Iterable, Iterator
-from contextlib import contextmanager
-from dataclasses import dataclass, field, replace
+from collections.abc import Collection
 
-from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from lakestrata.session import checkpoint_root, new_run_id
 
 PUBLISH_LOG = "publish_log"
-NULL_DAY = "__HIVE_DEFAULT_PARTITION__"
-WRITE = "write"
-
-
-@dataclass(frozen=True)
-class TableState:
-    """The writes of a table: by day if `day_column` is set, else in order under their ids."""
-
-    schema: str
-    day_column: str | None = None
-    parts: dict[str, str] = field(default_factory=dict)
+COPIES = ("copy=a", "copy=b")
+# Folder level of tables kept by period, such as the landing day or the month of an event.
+PERIOD = "stored_period"
 
 
 class MissingTable(LookupError):
@@ -47,146 +34,102 @@ class Lakehouse:
         self.spark = spark
         self.root = root.rstrip("/")
         self.run_id = new_run_id()
-        self._open = False
-        self._written: set[str] = set()
-        self._staged: list[str] = []
+        self._made: set[str] = set()
         checkpoint_root(spark)
-        self.reload()
-
-    # Snapshots -------------------------------------------------------------------------------
-
-    def _files(self, path: str):
-        jvm_path = self.spark._jvm.org.apache.hadoop.fs.Path(path)
-        return jvm_path.getFileSystem(self.spark._jsc.hadoopConfiguration()), jvm_path
-
-    def _names(self, path: str) -> list[str]:
-        files, folder = self._files(path)
-        return [status.getPath().getName() for status in files.listStatus(folder)] if files.exists(folder) else []
-
-    def reload(self) -> None:
-        """Take up the tables as the newest complete snapshot has them."""
-        self.number, self.tables = 0, {}
-        for name in sorted(self._names(f"{self.root}/snapshots"), reverse=True):
-            if "_SUCCESS" in self._names(f"{self.root}/snapshots/{name}"):
-                stored = json.loads(self.spark.read.text(f"{self.root}/snapshots/{name}").first()[0])
-                self.number = int(name)
-                self.tables = {tuple(key.split("/")): TableState(**state) for key, state in stored.items()}
-                return
-
-    def _commit(self, before: dict[tuple[str, str], TableState]) -> None:
-        taken = [int(name) for name in self._names(f"{self.root}/snapshots")]
-        self.number = max([self.number, *taken]) + 1
-        state = {"/".join(key): vars(table) for key, table in self.tables.items()}
-        self.spark.createDataFrame([(json.dumps(state),)], "value string").coalesce(1).write.text(
-            f"{self.root}/snapshots/{self.number:010}")
-        # Folders that this run wrote itself and no table uses any more.
-        used = {path for table in self.tables.values() for path in table.parts.values()}
-        for path in {path for table in before.values() for path in table.parts.values()} - used:
-            if path.split("/")[2].removeprefix(f"{WRITE}=") in self._written:
-                files, folder = self._files(f"{self.root}/{path}")
-                files.delete(folder, True)
-
-    @contextmanager
-    def together(self) -> Iterator[None]:
-        """Publish everything written inside at once, or nothing if an error ends the block.
-
-        Inside, `scan_table` already sees the new state.
-        """
-        if self._open:
-            yield
-            return
-        before, self._open = dict(self.tables), True
-        try:
-            yield
-            if self.tables != before:
-                self._commit(before)
-        except BaseException:
-            self.tables = before
-            raise
-        finally:
-            self._open = False
-            while self._staged:
-                files, folder = self._files(self._staged.pop())
-                files.delete(folder, True)
-
-    def materialize(self, df: DataFrame) -> DataFrame:
-        """Write `df` once for the later steps of a `together` block, which removes it at its end."""
-        path = f"{self.root}/staging/{uuid.uuid4().hex}"
-        self._staged.append(path)
-        df.write.parquet(path)
-        return self.spark.read.schema(df.schema).parquet(path)
-
-    # Writing ---------------------------------------------------------------------------------
 
     def new_run(self) -> str:
         self.run_id = new_run_id()
         return self.run_id
 
-    def _write(self, df: DataFrame, layer: str, table: str, day_column: str | None) -> dict[str, str]:
-        write_id = f"{self.number + 1:010}-{uuid.uuid4().hex[:12]}"
-        folder = f"{layer}/{table}/{WRITE}={write_id}"
-        self._written.add(write_id)
-        if day_column is None:
-            df.write.parquet(f"{self.root}/{folder}")
-            return {write_id: folder}
-        # Rows of a day go to few files; adaptive execution splits a day too large for one writer.
-        df.hint("rebalance", day_column).write.partitionBy(day_column).parquet(f"{self.root}/{folder}")
-        days = [name for name in self._names(f"{self.root}/{folder}") if name.startswith(f"{day_column}=")]
-        return {name.split("=", 1)[1]: f"{folder}/{name}" for name in days}
-
-    def publish_table(self, df: DataFrame, layer: str, table: str, day_column: str | None = None) -> None:
-        """Replace the table with the rows of `df`, and log the write."""
-        with self.together():
-            parts = self._write(df, layer, table, day_column)
-            self.tables[layer, table] = TableState(df.schema.json(), day_column, parts)
+    def _list(self, path: str) -> dict[str, int]:
+        """Names in a folder with their times of change; empty if it isn't there."""
+        folder = self.spark._jvm.org.apache.hadoop.fs.Path(path)
+        files = folder.getFileSystem(self.spark._jsc.hadoopConfiguration())
+        found = files.listStatus(folder) if files.exists(folder) else []
+        return {status.getPath().getName(): status.getModificationTime() for status in found}
+
+    def _copies(self, layer: str, table: str) -> list[str]:
+        """The folders of complete copies, the newest last."""
+        folders = [f"{self.root}/{layer}/{table}/{copy}" for copy in COPIES]
+        written = [(self._list(folder).get("_SUCCESS"), folder) for folder in folders]
+        return [folder for time, folder in sorted((time, folder) for time, folder in written if time is not None)]
+
+    def _folder(self, layer: str, table: str) -> str:
+        copies = self._copies(layer, table)
+        if not copies:
+            raise MissingTable(f"{layer}.{table} has not been published under {self.root}")
+        return copies[-1]
+
+    # Writing ---------------------------------------------------------------------------------
+
+    def publish_table(self, df: DataFrame, layer: str, table: str, period: Column | None = None) -> None:
+        """Replace the table with the rows of `df`, and log the write.
+
+        With `period`, a column expression, rows are stored by its values, so that
+        `replace_periods` can renew some of them.
+        """
+        current = self._copies(layer, table)[-1:]
+        folder = next(path for copy in COPIES if [path := f"{self.root}/{layer}/{table}/{copy}"] != current)
+        if period is None:
+            df.write.mode("overwrite").parquet(folder)
+        else:
+            self._by_period(df, period).write.partitionBy(PERIOD).mode("overwrite").parquet(folder)
+            if not any(name.startswith(PERIOD) for name in self._list(folder)):
+                df.limit(0).write.parquet(f"{folder}/{PERIOD}=none")
         self.log_publish(layer, table)
 
-    def replace_days(self, df: DataFrame, layer: str, table: str, days: Iterable[str]) -> None:
-        """Replace the given days of a table kept by day; a day without rows in `df` goes."""
-        state = self._state(layer, table)
-        with self.together():
-            parts = {day: path for day, path in state.parts.items() if day not in set(days)}
-            parts |= self._write(df.select(*self.columns(layer, table)), layer, table, state.day_column)
-            self.tables[layer, table] = replace(state, parts=parts)
-
-    def add_rows(self, df: DataFrame, layer: str, table: str) -> None:
-        """Add a write to a table that is not kept by day; earlier writes stay."""
-        state = self._state(layer, table)
-        with self.together():
-            parts = state.parts | self._write(df.select(*self.columns(layer, table)), layer, table, None)
-            self.tables[layer, table] = replace(state, parts=parts)
+    def replace_periods(self, df: DataFrame, layer: str, table: str, period: Column, periods: Collection[str]) -> None:
+        """Replace the given periods of a table kept by period, in place; one without rows in `df` is emptied.
 
-    # Reading ---------------------------------------------------------------------------------
+        `df` holds rows of these periods only and must not read the table itself. A replacement
+        that stops part-way can be repeated.
+        """
+        folder = self._folder(layer, table)
+        rows = df.select(*self.scan_table(layer, table).columns)
+        self._by_period(rows, period).write.partitionBy(PERIOD).mode("overwrite").option(
+            "partitionOverwriteMode", "dynamic").parquet(folder)
+        kept = {r[0] for r in df.select(period).distinct().collect()}
+        for name in {name.removeprefix(f"{PERIOD}=") for name in self._list(folder)} & set(periods) - kept:
+            df.limit(0).select(*rows.columns).write.mode("overwrite").parquet(f"{folder}/{PERIOD}={name}")
+
+    @staticmethod
+    def _by_period(df: DataFrame, period: Column) -> DataFrame:
+        # Rows of a period go to few files; adaptive execution splits one too large for one writer.
+        return df.withColumn(PERIOD, period).hint("rebalance", PERIOD)
+
+    # Rows kept between the steps of a job -----------------------------------------------------
+
+    def store(self, name: str, df: DataFrame) -> DataFrame:
+        """Write rows for later steps, replacing earlier ones of that name, and return them read back."""
+        self._made.add(name.split("/")[0])
+        df.write.mode("overwrite").parquet(f"{self.root}/work/{name}")
+        return self.spark.read.schema(df.schema).parquet(f"{self.root}/work/{name}")
+
+    def stored(self, name: str) -> DataFrame | None:
+        """Rows that a job has stored, in this process or before; None if they aren't complete."""
+        path = f"{self.root}/work/{name}"
+        return self.spark.read.parquet(path) if "_SUCCESS" in self._list(path) else None
+
+    def forget(self, name: str) -> None:
+        """Remove stored rows if this object wrote them; those of an earlier process stay."""
+        if name in self._made:
+            folder = self.spark._jvm.org.apache.hadoop.fs.Path(f"{self.root}/work/{name}")
+            folder.getFileSystem(self.spark._jsc.hadoopConfiguration()).delete(folder, True)
 
-    def _state(self, layer: str, table: str) -> TableState:
-        if (layer, table) not in self.tables:
-            raise MissingTable(f"{layer}.{table} has not been published under {self.root}")
-        return self.tables[layer, table]
+    # Reading ---------------------------------------------------------------------------------
 
     def has_table(self, layer: str, table: str) -> bool:
-        return (layer, table) in self.tables
+        return bool(self._copies(layer, table))
 
     def table_names(self, layer: str) -> list[str]:
-        return sorted(name for own, name in self.tables if own == layer)
-
-    def columns(self, layer: str, table: str) -> list[str]:
-        return T.StructType.fromJson(json.loads(self._state(layer, table).schema)).names
-
-    def scan_table(self, layer: str, table: str, days: Iterable[str] | None = None, with_write: bool = False) -> DataFrame:
-        """The table's rows; of some days only if given; with the id of their write if asked for.
+        return sorted(name for name in self._list(f"{self.root}/{layer}") if self.has_table(layer, name))
 
-        Write ids are text that sorts in the order of the snapshots.
-        """
-        state = self._state(layer, table)
-        schema = T.StructType.fromJson(json.loads(state.schema))
-        wanted = None if days is None else set(days)
-        paths = [f"{self.root}/{path}" for day, path in state.parts.items() if wanted is None or day in wanted]
-        full = T.StructType([*schema.fields, T.StructField(WRITE, T.StringType())])
-        if paths:
-            rows = self.spark.read.schema(full).option("basePath", f"{self.root}/{layer}/{table}").parquet(*paths)
-        else:
-            rows = self.spark.createDataFrame([], full)
-        return rows.select(*schema.names, *[WRITE] * with_write)
+    def scan_table(self, layer: str, table: str, periods: Collection[str] | None = None) -> DataFrame:
+        """The table's rows; if `periods` is given, only those that are stored under these."""
+        rows = self.spark.read.parquet(self._folder(layer, table))
+        if periods is not None:
+            rows = rows.where(F.col(PERIOD).cast("string").isin(list(periods)))
+        return rows.drop(PERIOD)
 
     def publish_view(self, layer: str, table: str, name: str) -> None:
         """Name a published table for SQL in this session."""
@@ -209,6 +152,7 @@ class Lakehouse:
         return self.spark.read.parquet(f"{self.root}/meta/{table}")
 
     def log_publish(self, layer: str, table: str) -> None:
+        """Add a table that has just been written to the publish log."""
         self.append(self.scan_table(layer, table).agg(F.count(F.lit(1)).alias("row_count")).select(
             F.lit(table).alias("table_name"), F.lit(self.run_id).alias("run_id"),
             F.localtimestamp().alias("published_at"), "row_count"), PUBLISH_LOG)

@@ -1,17 +1,16 @@
 """Incremental maintenance ends equal to a full rebuild and repeats as a no-op."""
 
+import random
+
 import pytest
 
-from lakestrata.contract import ENVELOPE_COLUMNS
 from lakestrata.plans import incremental as inc
 from lakestrata.plans import models as M
+from lakestrata.plans.refresh import table_inventory, test_published as check_published
 from lakestrata.sources.raw import land_raw, scan_raw
 from lakestrata.sources.tables import Lakehouse
 from tests.helpers import assert_same_rows, frame, multiset, record
 
-MART_COLUMNS = ("source", "dataset", "location_name", "metric_date", "observations_count", "avg_temperature_celsius",
-                "min_temperature_celsius", "max_temperature_celsius", "latest_loaded_at", "environment_city_daily_id")
-
 
 def older_rows():
     return [
@@ -49,77 +48,99 @@ def batch_rows():
     ]
 
 
-def assert_marts_equal(lake, full):
-    for table in (*inc.MARTS, inc.HEALTH):
-        got = inc.current_mart(lake, table).select(*full[table].columns)
-        assert_same_rows(got.collect(), full[table].collect())
+def layers(lake):
+    return [("silver", inc.EVENTS), ("silver", inc.OBSERVATIONS), ("silver", inc.FRESHNESS), ("gold", inc.HEALTH),
+            *[("gold", mart) for mart in inc.MARTS]]
 
 
-def test_merge_equals_rebuild_and_repeats_as_noop(spark, scratch):
-    lake = Lakehouse(spark, scratch)
-    inc.build_incremental_silver(lake, frame(spark, older_rows()))
-    first = inc.merge_batch(lake, frame(spark, batch_rows()))
-    assert first is not None
-    rebuilt = M.raw_contract(frame(spark, older_rows() + batch_rows()))
-    table = lake.scan_table("silver", inc.EVENTS).select(*ENVELOPE_COLUMNS)
-    assert multiset(table.collect()) == multiset(rebuilt.collect())
-    fresh = lake.scan_table("silver", inc.FRESHNESS).collect()
-    assert multiset(fresh) == multiset(M.silver_dataset_freshness(rebuilt).collect())
-    again = inc.merge_batch(lake, frame(spark, batch_rows()))
-    assert again is None
-
-
-def test_gold_refresh_equals_rebuild(spark, scratch):
+def assert_equals_rebuild(lake, rows, tables=None):
+    """Every published table, as any reader sees it, equals a full build from these Raw rows."""
+    full = M.all_models(frame(lake.spark, rows))
+    for layer, table in tables or layers(lake):
+        got = lake.scan_table(layer, table)
+        assert sorted(got.columns) == sorted(full[table].columns)
+        assert_same_rows(got.select(*full[table].columns).collect(), full[table].collect())
+
+
+def published(spark, root, rows):
+    lake = Lakehouse(spark, root)
+    inc.build_incremental_silver(lake, frame(spark, rows))
+    inc.build_incremental_gold(lake)
+    return lake
+
+
+def test_merge_without_gold_equals_rebuild_and_repeats_as_noop(spark, scratch):
     lake = Lakehouse(spark, scratch)
     inc.build_incremental_silver(lake, frame(spark, older_rows()))
-    inc.build_incremental_gold(lake)
-    inc.apply_batch(lake, frame(spark, batch_rows()))
-    full = M.all_models(frame(spark, older_rows() + batch_rows()))
-    assert_marts_equal(lake, full)
+    assert inc.merge_batch(lake, frame(spark, batch_rows()))
+    assert_equals_rebuild(lake, older_rows() + batch_rows(), layers(lake)[:3])
+    assert not inc.merge_batch(lake, frame(spark, batch_rows()))
+
+
+def test_every_reader_sees_the_merged_tables(spark, scratch):
+    lake = published(spark, scratch, older_rows())
+    assert_equals_rebuild(lake, older_rows())
+    assert inc.merge_batch(lake, frame(spark, batch_rows()))
+    rows = older_rows() + batch_rows()
+    assert_equals_rebuild(Lakehouse(spark, scratch), rows)
+    full = M.all_models(frame(spark, rows))
+    counts = {r.table_name: r.row_count for r in table_inventory(lake).collect()}
+    assert counts == {table: full[table].count() for _, table in layers(lake)}
+    lake.publish_view("gold", "gold_environment_city_daily", "merged_mart")
+    assert spark.table("merged_mart").count() == counts["gold_environment_city_daily"]
+    rules = spark.createDataFrame(
+        [(1, "gold", "gold_environment_city_daily", "environment_city_daily_id", "unique"),
+         (2, "gold", "gold_environment_city_daily", "latest_loaded_at", "not_null")],
+        "rule_id long, layer string, table_name string, column_name string, rule string")
+    assert all(r.passed for r in check_published(lake, rules).collect())
+
+
+def test_random_merges_equal_rebuilds(spark, scratch):
+    """Versions that leave the least, greatest or latest value of a group, or empty it, in any order."""
+    chooser = random.Random(4)
+    rows = [record(record_hash=f"h{chooser.randrange(25)}", ingestion_date=f"2025-01-{chooser.randint(1, 9):02}",
+                   loaded_at=f"2025-01-{chooser.randint(1, 9):02} 0{chooser.randrange(9)}:00:00",
+                   observed_at=f"2025-01-{chooser.randint(1, 4):02} 00:00:00", metric_value=chooser.choice([None, 1.0, 2.5, -7.0, float("nan")]),
+                   location_name=chooser.choice(["a", "b", None])) for _ in range(120)]
+    lake = published(spark, scratch, rows[:50])
+    for end in (80, 81, 120):
+        inc.merge_batch(lake, frame(spark, rows[:end][-40:]))
+        assert_equals_rebuild(lake, rows[:end])
 
 
 def test_replacing_a_landing_day_restores_older_versions(spark, scratch):
     rows = older_rows() + batch_rows()
     land_raw(frame(spark, rows), f"{scratch}/raw")
-    lake = Lakehouse(spark, f"{scratch}/lake")
-    inc.build_incremental_silver(lake, frame(spark, rows))
-    inc.build_incremental_gold(lake)
+    lake = published(spark, f"{scratch}/lake", rows)
     corrected = [r for r in batch_rows() if r[4] == "d"]
     inc.replace_landing_day(lake, f"{scratch}/raw", "2025-01-03", frame(spark, corrected))
-    expected = M.all_models(frame(spark, older_rows() + corrected))
-    got = lake.scan_table("silver", inc.EVENTS).select(*ENVELOPE_COLUMNS)
-    assert multiset(got.collect()) == multiset(expected["silver_source_events"].collect())
-    mart = inc.current_mart(lake, "gold_environment_city_daily").select(*MART_COLUMNS)
-    assert multiset(mart.collect()) == multiset(expected["gold_environment_city_daily"].collect())
-
-
-def test_a_merge_that_stops_changes_nothing_and_can_be_repeated(spark, scratch, monkeypatch):
-    lake = Lakehouse(spark, scratch)
-    inc.build_incremental_silver(lake, frame(spark, older_rows()))
-    inc.build_incremental_gold(lake)
-    before = multiset(lake.scan_table("silver", inc.EVENTS).collect())
-    full = M.all_models(frame(spark, older_rows() + batch_rows()))
-    for write in ("replace_days", "publish_table", "add_rows"):
-        with monkeypatch.context() as patched:
-            patched.setattr(lake, write, lambda *_: (_ for _ in ()).throw(RuntimeError("stopped")))
-            with pytest.raises(RuntimeError, match="stopped"):
-                inc.apply_batch(lake, frame(spark, batch_rows()))
-        lake = Lakehouse(spark, scratch)
-        assert multiset(lake.scan_table("silver", inc.EVENTS).collect()) == before
-    assert inc.apply_batch(lake, frame(spark, batch_rows()))
-    assert_marts_equal(Lakehouse(spark, scratch), full)
-    assert not inc.apply_batch(lake, frame(spark, batch_rows()))
+    assert_equals_rebuild(lake, older_rows() + corrected)
+
+
+@pytest.mark.parametrize("step", [0, 4, 8])
+def test_a_merge_that_stops_is_finished_by_the_next(spark, scratch, monkeypatch, step):
+    lake = published(spark, scratch, older_rows())
+    writes = iter(range(100))
+    for name in ("replace_periods", "publish_table"):
+        def stopping(*arguments, write=getattr(lake, name), **named):
+            if next(writes) == step:
+                raise RuntimeError("stopped")
+            write(*arguments, **named)
+        monkeypatch.setattr(lake, name, stopping)
+    with pytest.raises(RuntimeError, match="stopped"):
+        inc.merge_batch(lake, frame(spark, batch_rows()))
+    later = Lakehouse(spark, scratch)
+    assert not inc.merge_batch(later, frame(spark, batch_rows()))
+    assert_equals_rebuild(later, older_rows() + batch_rows())
 
 
 def test_a_correction_withdraws_whole_datasets_and_can_be_repeated(spark, scratch):
     rows = older_rows() + batch_rows()
     land_raw(frame(spark, rows), f"{scratch}/raw")
-    lake = Lakehouse(spark, f"{scratch}/lake")
-    inc.build_incremental_silver(lake, frame(spark, rows))
-    inc.build_incremental_gold(lake)
+    lake = published(spark, f"{scratch}/lake", rows)
     corrected = [r for r in batch_rows() if r[1] == "weather_sample"]
-    left = [r for r in older_rows()] + corrected
+    left = older_rows() + corrected
     for _ in range(2):
         inc.replace_landing_day(lake, f"{scratch}/raw", "2025-01-03", frame(spark, corrected))
         assert multiset(scan_raw(spark, f"{scratch}/raw").collect()) == multiset(left)
-        assert_marts_equal(lake, M.all_models(frame(spark, left)))
+        assert_equals_rebuild(lake, left)
