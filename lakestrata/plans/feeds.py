@@ -11,7 +11,7 @@ from lakestrata.session import fresh_workspace
 from lakestrata.sources.folder import read_table
 from lakestrata.sources.raw import land_raw, scan_raw, scan_raw_drifted
 from lakestrata.sources.tables import Lakehouse
-from lakestrata.sources.text import load_text_records, text_lines, write_quarantine
+from lakestrata.sources.text import load_text_records, repair_lines, text_lines, write_quarantine
 
 EVENTS, OBSERVATIONS = "silver_source_events", "silver_metric_observations"
 
@@ -64,6 +64,24 @@ def refresh_with_quarantine_job(spark: SparkSession, folder: str) -> DataFrame:
     return refresh_with_quarantine(lake, M.raw_records(spark, folder), quality_rules(spark, folder))
 
 
+def replay_quarantine(spark: SparkSession, quarantine: str, raw_root: str, left: str, name: str) -> None:
+    """Repair the lines of a quarantine folder, land the repaired ones in Raw, and write the others to `left`.
+
+    The rows land under `name`, so repeating the replay appends nothing.
+    """
+    repaired = repair_lines(spark.read.parquet(quarantine))
+    land_raw(repaired.where("repaired IS NOT NULL").select("repaired.*"), raw_root, batch=name)
+    repaired.where("repaired IS NULL").drop("repaired").write.mode("overwrite").parquet(left)
+
+
+def repair_quarantined_records_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Quarantine the text feed, then repair and replay it; returns the rows this brought to Raw."""
+    root = fresh_workspace(spark, "repair")
+    write_quarantine(text_lines(spark, folder), f"{root}/rejected")
+    replay_quarantine(spark, f"{root}/rejected", f"{root}/raw", f"{root}/left", "repaired")
+    return scan_raw(spark, f"{root}/raw")
+
+
 def refresh_from_all_feeds_job(spark: SparkSession, folder: str) -> DataFrame:
     """Land the typed, legacy and text feeds in one Raw zone; returns its daily temperature mart."""
     root = fresh_workspace(spark, "feeds")

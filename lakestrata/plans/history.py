@@ -6,8 +6,11 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
 
+from lakestrata.contract import ENVELOPE_COLUMNS
 from lakestrata.operators.dedup import LATEST_VERSION_ORDER
 from lakestrata.plans import models as M
+from lakestrata.session import fresh_workspace
+from lakestrata.sources.tables import Lakehouse
 
 # Series of each daily mart: dataset and metric; None is every metric of the dataset.
 MART_SERIES = {
@@ -43,6 +46,28 @@ def observation_changes(raw: DataFrame) -> DataFrame:
         count(before.isNotNull() & now.isNull()).alias("removed_count"))
 
 
+def event_history(raw: DataFrame) -> DataFrame:
+    """Every version of each record with the landing days on which it was the latest.
+
+    valid_from is the day it landed and valid_to the landing day that replaced it, NULL for the
+    current version. Versions that never were the latest at the end of a day have no row.
+    """
+    newest = raw.groupBy("record_hash", "ingestion_date").agg(F.max(F.struct(*LATEST_VERSION_ORDER)).alias("version"))
+    days = Window.partitionBy("record_hash").orderBy("ingestion_date")
+    latest = F.max("version").over(days.rowsBetween(Window.unboundedPreceding, 0))
+    held = newest.withColumn("latest", latest).where("version = latest")
+    return held.withColumn("valid_to", F.lead("ingestion_date").over(days)).select(
+        *[F.col(c if c == "record_hash" else f"version.{c}").alias(c) for c in ENVELOPE_COLUMNS],
+        F.col("ingestion_date").alias("valid_from"), "valid_to")
+
+
+def events_as_of(history: DataFrame, day: str) -> DataFrame:
+    """The latest version of every record as it stood after a landing day."""
+    then = F.lit(day).cast("date")
+    return history.where((F.col("valid_from") <= then) & (F.col("valid_to").isNull() | (F.col("valid_to") > then))).select(
+        *ENVELOPE_COLUMNS)
+
+
 def _mart_values(observations: DataFrame) -> DataFrame:
     """The observations of the three daily marts, with the group of each."""
     parts = []
@@ -91,3 +116,10 @@ def quality_failure_trend(history: DataFrame) -> DataFrame:
 def silver_observation_changes_job(spark: SparkSession, folder: str) -> DataFrame:
     """Observations added, replaced and removed by each landing day of Raw."""
     return observation_changes(M.raw_records(spark, folder))
+
+
+def silver_event_history_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Publish the history of all Silver events as a table, and return its rows."""
+    lake = Lakehouse(spark, fresh_workspace(spark, "event-history"))
+    lake.publish_table(event_history(M.raw_records(spark, folder)), "silver", "silver_event_history")
+    return lake.scan_table("silver", "silver_event_history")

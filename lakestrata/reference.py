@@ -1,11 +1,12 @@
 """Reference SQL kept beside the jobs: DuckDB statements of what a query returns.
 
 Each `<query>.sql` file sits next to the module holding the query and reads views named after
-the input tables. Tests run it as an independent check of the Spark plan.
+the input tables; another file's name in braces stands for its statement. Tests run it as an independent check of the Spark plan.
 """
 
 from __future__ import annotations
 
+import re
 from pathlib import Path
 
 _ROOT = Path(__file__).resolve().parent
@@ -36,7 +37,8 @@ def reference_sql(name: str) -> str:
     if name in RULE_SELECTIONS:
         shared = reference_sql_path("rule_results").read_text()
         return shared.removesuffix("SELECT * FROM results\n") + RULE_SELECTIONS[name]
-    return reference_sql_path(name).read_text()
+    text = reference_sql_path(name).read_text()
+    return re.sub(r"\{([a-z_]{3,})\}", lambda other: f"\n{reference_sql(other[1])}\n", text)
 
 
 def reference_sql_names() -> list[str]:

@@ -9,7 +9,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 
 from lakestrata.contract import (ENVELOPE, ENVELOPE_COLUMNS, PARTITION_COLUMNS, REQUIRED_COLUMNS,
                                  ContractError, conform, missing_required)
@@ -20,6 +20,7 @@ BATCH = "batch"
 UNNAMED = "0"
 # Size of the files that compaction aims at.
 FILE_BYTES = 256 << 20
+LANDED_FILES = T.StructType([*ENVELOPE.fields, T.StructField(BATCH, T.StringType())])
 PARTITION_FOLDER = rf"^(.*)/{BATCH}=[^/]*/[^/]+$"
 
 
@@ -122,7 +123,7 @@ def land_raw(df: DataFrame, root: str, mode: str = "append", batch: str | None =
 
 def _landed_files(spark: SparkSession, root: str) -> DataFrame:
     """Partition values and file of every row, of which only the folders are read."""
-    rows = spark.read.schema(f"{ENVELOPE.simpleString()[7:-1]}, {BATCH}: string").parquet(root)
+    rows = spark.read.schema(LANDED_FILES).parquet(root)
     return rows.select(*PARTITION_COLUMNS, BATCH, F.col("_metadata.file_path").alias("file"))
 
 
@@ -157,18 +158,15 @@ def compact_raw(spark: SparkSession, root: str, file_bytes: int = FILE_BYTES) ->
     batches, readers may for a moment see rows twice, which the latest-version rule collapses.
     """
     files = spark.read.format("binaryFile").option("recursiveFileLookup", True).option("pathGlobFilter", "*.parquet").load(root)
-    folders = files.groupBy(F.regexp_extract("path", PARTITION_FOLDER, 1).alias("folder")).agg(
+    folders = files.groupBy(F.regexp_extract("_metadata.file_path", PARTITION_FOLDER, 1).alias("folder")).agg(
         F.count(F.lit(1)).alias("files"), F.greatest(F.lit(1), F.ceil(F.sum("length") / file_bytes)).alias("wanted"))
     # One row per partition with too many files.
-    plan = [(_plain_path(spark, row.folder), row.wanted) for row in folders.where("wanted < files").collect()]
+    plan = folders.where("wanted < files").select("folder", "wanted").collect()
     if not plan:
         return
-    schema = f"{ENVELOPE.simpleString()[7:-1]}, {BATCH}: string"
-    crowded = spark.read.schema(schema).option("basePath", root).parquet(*[folder for folder, _ in plan])
+    crowded = spark.read.schema(LANDED_FILES).option("basePath", root).parquet(*[_plain_path(spark, row.folder) for row in plan])
     sizes = spark.createDataFrame(plan, "folder string, wanted long")
-    path = F.url_decode(F.regexp_replace("_metadata.file_path", r"\+", "%2B"))
-    named = crowded.withColumn("folder", F.regexp_extract(path, PARTITION_FOLDER, 1)).withColumn(
-        "folder", F.regexp_replace("folder", "^file:/+", "file:/"))
+    named = crowded.withColumn("folder", F.regexp_extract("_metadata.file_path", PARTITION_FOLDER, 1))
     work = fresh_workspace(spark, "compacting")
     named.join(F.broadcast(sizes), "folder").withColumn("part", F.floor(F.rand(seed=3) * F.col("wanted"))).write.parquet(work)
     stored = spark.read.parquet(work)

@@ -1,6 +1,7 @@
 """Landing, scanning, drift, conforming, compaction and CSV loading of the Raw zone."""
 
 import glob
+import random
 
 import pytest
 from pyspark.errors import AnalysisException
@@ -8,6 +9,7 @@ from pyspark.sql import functions as F
 
 from lakestrata.contract import ContractError, conform
 from lakestrata.plans import models as M
+from lakestrata.sources.catalogue import file_schemas, schema_history
 from lakestrata.sources.raw import compact_raw, land_raw, load_csv, scan_raw, scan_raw_drifted, scan_raw_scoped
 from tests.helpers import frame, multiset, plan_text, record
 
@@ -43,13 +45,39 @@ def test_replace_mode_rewrites_only_batch_partitions(spark, scratch):
     assert got == [(1, 1.0), (2, 5.0)]
 
 
-def test_compaction_keeps_rows_and_reduces_files(spark, scratch):
-    rows = [record(record_hash=f"h{i}") for i in range(6)]
+def test_compaction_merges_small_files_only(spark, scratch):
+    rows = [record(record_hash=f"h{i}", ingestion_date=f"2025-01-0{i % 2 + 1}", dataset="weather_sample ") for i in range(6)]
     for r in rows:
         land_raw(frame(spark, [r]), f"{scratch}/raw")
-    compact_raw(spark, f"{scratch}/raw", f"{scratch}/compacted")
-    assert multiset(scan_raw(spark, f"{scratch}/compacted").collect()) == multiset(rows)
-    assert len(glob.glob(f"{scratch}/compacted/*/*/*/*.parquet")) < len(glob.glob(f"{scratch}/raw/*/*/*/*.parquet"))
+    land_raw(frame(spark, [rows[0]]), f"{scratch}/raw", batch="named")
+    # A day whose files are large already, and one that holds a single file.
+    large = [record(record_hash=f"big{i}", ingestion_date="2025-01-03", raw_payload=str(random.Random(i).randbytes(30_000))) for i in range(2)]
+    for r in [*large, record(ingestion_date="2025-01-04")]:
+        land_raw(frame(spark, [r]), f"{scratch}/raw")
+    before = set(glob.glob(f"{scratch}/raw/*/*/*/*/*.parquet"))
+    everything = [*rows, rows[0], *large, record(ingestion_date="2025-01-04")]
+    compact_raw(spark, f"{scratch}/raw", file_bytes=40_000)
+    assert multiset(scan_raw(spark, f"{scratch}/raw").collect()) == multiset(everything)
+    kept = {path for path in before if "-03" in path or "-04" in path}
+    assert kept <= set(glob.glob(f"{scratch}/raw/*/*/*/*/*.parquet"))
+    filled = [path for path in glob.glob(f"{scratch}/raw/*/*/*/batch=0/*.parquet") if "-01/" in path or "-02/" in path]
+    assert len(filled) == 2
+
+
+def test_replacing_partitions_takes_named_batches_with_them(spark, scratch):
+    land_raw(frame(spark, [record(), record(dataset="other")]), f"{scratch}/raw", batch="stream-1")
+    land_raw(frame(spark, [record(metric_value=7.0)]), f"{scratch}/raw", mode="replace")
+    assert {(r.dataset, r.metric_value) for r in scan_raw(spark, f"{scratch}/raw").collect()} == {("weather_sample", 7.0), ("other", 1.0)}
+
+
+def test_footers_tell_the_history_of_schemas(spark, scratch):
+    old = frame(spark, [record(ingestion_date="2025-01-01", dataset="a b%")]).withColumn("metric_value", F.lit(1)).withColumn("extra", F.lit("x"))
+    for rows in (old, frame(spark, [record(ingestion_date="2025-01-02", dataset="a b%")] * 3)):
+        rows.write.partitionBy("source", "dataset", "ingestion_date").mode("append").parquet(f"{scratch}/raw")
+    found = {(r.column_name, r.data_type): (r.first_ingestion_date.day, r.latest_ingestion_date.day, r.rows_count)
+             for r in schema_history(file_schemas(spark, f"{scratch}/raw")).where("source = 'feed' AND dataset = 'a b%'").collect()}
+    assert found[("metric_value", "int")] == found[("extra", "string")] == (1, 1, 1)
+    assert found[("metric_value", "double")] == (2, 2, 3) and found[("loaded_at", "timestamp_ntz")] == (1, 2, 4) and len(found) == 9
 
 
 def test_scoped_scan_prunes_partitions_before_dedup(spark, scratch):
@@ -97,11 +125,11 @@ def test_csv_with_quoted_json(spark, scratch):
     with open(path, "w") as f:
         f.write("source,dataset,ingestion_date,loaded_at,record_hash,raw_payload,observed_at,metric_name,"
                 "metric_value,location_name\n")
-        f.write('fixture,weather_sample,2026-05-10,2026-05-10T00:00:00Z,h1,'
-                '"{""city"": ""Tubarao"", ""note"": ""a, b""}",2026-05-10T00:00:00Z,temperature_celsius,22.5,Tubarao\n')
+        f.write('export,weather_sample,2025-03-04,2025-03-04T05:06:07Z,k1,'
+                '"{""city"": ""Old Quay"", ""note"": ""a, b""}",2025-03-04T05:00:00Z,wind_speed,3.75,Old Quay\n')
     row = load_csv(spark, path).first()
-    assert row.raw_payload == '{"city": "Tubarao", "note": "a, b"}'
-    assert row.metric_value == 22.5 and str(row.loaded_at) == "2026-05-10 00:00:00"
+    assert row.raw_payload == '{"city": "Old Quay", "note": "a, b"}'
+    assert row.metric_value == 3.75 and str(row.loaded_at) == "2025-03-04 05:06:07"
 
 
 def test_glob_without_files_raises(spark, scratch):

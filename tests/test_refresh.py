@@ -88,7 +88,7 @@ def test_refreshes_in_separate_processes(spark, scratch):
 
     land_raw(frame(spark, fixture_rows()), f"{scratch}/raw")
     rules_frame(spark).write.parquet(f"{scratch}/rules")
-    os.makedirs(f"{scratch}/wh/silver/silver_source_events/write=0000000001-stopped/_temporary")
+    os.makedirs(f"{scratch}/wh/silver/silver_source_events/copy=a/_temporary")
     rules, lake = ["--rules", f"{scratch}/rules"], ["--warehouse", f"{scratch}/wh"]
     refresh_all = ["refresh", "--raw", f"{scratch}/raw", *rules, *lake]
     environment = os.environ | {"PYTHONPATH": str(Path(__file__).resolve().parents[1]),

@@ -3,10 +3,10 @@
 from lakestrata.contract import ENVELOPE_COLUMNS
 from lakestrata.plans import incremental as inc
 from lakestrata.plans import models as M
-from lakestrata.sources.raw import land_once, land_raw, scan_raw
+from lakestrata.sources.raw import land_raw, scan_raw
 from lakestrata.sources.tables import Lakehouse
-from lakestrata.streaming.records import (city_temperature_stream, freshness_stream, land_stream, record_stream,
-                                          silver_latest_stream, validate_stream)
+from lakestrata.streaming.records import (freshness_stream, land_stream, mart_stream, record_stream, silver_latest_stream,
+                                          validate_stream)
 from tests.helpers import frame, multiset
 from tests.test_incremental import batch_rows, older_rows
 
@@ -32,12 +32,12 @@ def test_latest_and_mart_streams_equal_batch_results(spark, scratch):
     incoming = f"{scratch}/in"
     drop_files(spark, incoming, [batch_rows(), older_rows()])
     lake = Lakehouse(spark, f"{scratch}/lake")
-    query = city_temperature_stream(record_stream(spark, f"{incoming}/*", files_per_batch=1), lake, f"{scratch}/ck")
+    query = mart_stream(record_stream(spark, f"{incoming}/*", files_per_batch=1), lake, f"{scratch}/ck")
     query.awaitTermination()
     full = M.all_models(frame(spark, older_rows() + batch_rows()))
     events = lake.scan_table("silver", inc.EVENTS).select(*ENVELOPE_COLUMNS)
     assert multiset(events.collect()) == multiset(full["silver_source_events"].collect())
-    mart = inc.current_mart(lake, "gold_environment_city_daily").select(*full["gold_environment_city_daily"].columns)
+    mart = lake.scan_table("gold", "gold_environment_city_daily").select(*full["gold_environment_city_daily"].columns)
     assert multiset(mart.collect()) == multiset(full["gold_environment_city_daily"].collect())
 
 
@@ -64,7 +64,7 @@ def test_streamed_and_batch_landings_share_the_raw_zone(spark, scratch):
 
 def test_a_named_batch_lands_once(spark, scratch):
     for _ in range(3):
-        land_once(frame(spark, batch_rows()), f"{scratch}/raw", "stream-7")
+        land_raw(frame(spark, batch_rows()), f"{scratch}/raw", batch="stream-7")
     assert multiset(scan_raw(spark, f"{scratch}/raw").collect()) == multiset(batch_rows())
 
 
