@@ -19,8 +19,9 @@ PROBES = 5
 # Lattice cells per unit of distance between unit vectors, and lattice points that make a key.
 SCALE = 1.4
 POINTS = 2
+ROWS_AT_ONCE = 512
 # Vectors of a cell that are compared in one group; the pairs of larger cells are split.
-GROUP_ROWS = 512
+GROUP_ROWS = 4096
 
 
 def shortest_vectors() -> np.ndarray:
@@ -121,8 +122,10 @@ def _links(keyed: DataFrame, least_cosine: float, group_rows: int) -> DataFrame:
                 if end - start < 2:
                     continue
                 matrix = np.frombuffer(b"".join(units[start:end])).reshape(end - start, -1)
-                a, b = np.nonzero(np.triu(matrix @ matrix.T >= least_cosine, 1))
-                a, b = a + start, b + start
+                near = [np.nonzero(matrix[at:at + ROWS_AT_ONCE] @ matrix.T >= least_cosine) for at in range(0, len(matrix), ROWS_AT_ONCE)]
+                a = np.concatenate([pair[0] + i * ROWS_AT_ONCE for i, pair in enumerate(near)])
+                b = np.concatenate([pair[1] for pair in near])
+                a, b = a[a < b] + start, b[a < b] + start
                 across = (labels[a] == labels[b]) & ((groups[start, 1] == groups[start, 2]) | (parts[a] != parts[b]))
                 a, b = a[across], b[across]
                 if not len(a):
@@ -171,14 +174,18 @@ def near_duplicate_embeddings(embeddings: DataFrame, least_cosine: float = LEAST
     searched = (F.col("vec_id").isNotNull() & F.col("label").isNotNull() & is_vector(F.col("embedding"))
                 & F.coalesce(F.exists("embedding", lambda x: x != 0), F.lit(False)))
     rows = embeddings.select("vec_id", "label", "embedding")
+    # Numbered once written, as an id may stand for several vectors.
     classes = materialize(rows.where(searched).groupBy("label", "embedding").agg(
-        F.min("vec_id").alias("node"), F.count(F.lit(1)).alias("weight")), "classes")
+        F.min("vec_id").alias("least_id"), F.count(F.lit(1)).alias("weight")).withColumn(
+        "node", F.monotonically_increasing_id()), "classes")
     found = materialize(_links(materialize(_keyed(classes), "keys"), least_cosine, group_rows), "found")
     counts = found.where("links > 0").groupBy(F.col("a").alias("node")).agg(F.sum("links").alias("links"))
     components = connected_components(found.where("links = 0").select("a", "b"))
     described = materialize(classes.join(counts, "node", "left").join(components, "node", "left").select(
-        "label", "embedding", (F.coalesce("links", F.lit(0)) + F.col("weight") - 1).alias("n_links"),
-        F.coalesce("component", "node").alias("component_id")), "described")
+        "label", "embedding", (F.coalesce("links", F.lit(0)) + F.col("weight") - 1).alias("n_links"), "least_id",
+        F.coalesce("component", "node").alias("component")), "described")
+    named = described.groupBy("component").agg(F.min("least_id").alias("component_id"))
+    described = described.join(named, "component")
     linked = rows.where(searched).join(described, ["label", "embedding"]).select("vec_id", "n_links", "component_id")
     alone = rows.where(~searched).select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"))
     return linked.union(alone).withColumn("kept", F.col("vec_id") == F.col("component_id"))

@@ -7,7 +7,7 @@ from functools import reduce
 from operator import or_
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, SparkSession, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
 
 from lakestrata.sources.folder import read_table
 
@@ -19,12 +19,13 @@ SLACK = 0.01
 # Key terms of the topics, in order of precedence.
 TOPICS = {"licensing": ("license", "licence", "copyright"), "accounts": ("password", "token =", "api key"),
           "contact": ("@", "phone")}
-# What the corpus should consist of, as shares of its words. Values not named form the rest, which
-# keeps its present share where it has no target.
+# What the corpus should consist of, as shares of its words: half English, no source above a
+# twentieth by default, little boilerplate. Values not named form the rest, which keeps its
+# present share where it has no target.
 TARGETS: Targets = {
     "source": {"src0": 0.05, REST: 0.95},
-    "lang": {"en": 0.61, "de": 0.15, "fr": 0.15, "es": 0.09},
-    "topic": {"licensing": 0.02, "accounts": 0.01, "contact": 0.01, REST: 0.96},
+    "lang": {"en": 0.50, "de": 0.20, "fr": 0.20, "es": 0.10},
+    "topic": {"licensing": 0.01, "accounts": 0.005, "contact": 0.005, REST: 0.98},
 }
 # Part of the words that the corpus keeps, even if scarce values then stay below their targets.
 LEAST_KEPT = 0.5
@@ -163,17 +164,37 @@ def mix(docs: DataFrame, targets: Targets, size: Column, id_column: str = "doc_i
     The sample holds at least the part `least` of the documents' size that the targets admit.
 
     A document is sampled if a hash of its id falls below its rate, so repeated runs and
-    restarted tasks choose alike, and repeated rows stay or go together. Rows without an id
-    share one hash. A document whose target is 0 is never sampled.
+    restarted tasks choose alike, and repeated rows stay or go together. Rows without an id go
+    by a hash of all their columns. A document whose target is 0 is never sampled. Columns of
+    `docs` named sampling_rate or sampled are replaced.
     """
     names = list(targets)
     rates = sampling_rates(docs, targets, size, least)
     keys = {n: f"__{n}_target" for n in names}
-    rates = rates.withColumnsRenamed(keys | {"rate": "sampling_rate"})
-    hashed = F.shiftrightunsigned(F.xxhash64(F.lit(seed), id_column), 11) / float(1 << 53)
+    rates = rates.withColumnsRenamed(keys | {"rate": "__rate"})
+    number = F.when(F.col(id_column).isNull(), F.xxhash64(F.lit(seed), *docs.columns)).otherwise(F.xxhash64(F.lit(seed), id_column))
+    hashed = F.shiftrightunsigned(number, 11) / float(1 << 53)
     keyed = docs.withColumns({keys[n]: _bucket(n, targets[n]) for n in names})
-    return keyed.join(F.broadcast(rates), list(keys.values())).drop(*keys.values()).withColumn(
-        "sampled", hashed < F.col("sampling_rate"))
+    return keyed.join(F.broadcast(rates), list(keys.values())).withColumns({
+        "sampling_rate": F.col("__rate"), "sampled": hashed < F.col("__rate")}).drop("__rate", *keys.values())
+
+
+def reached_shares(mixed: DataFrame, targets: Targets, size: Column) -> DataFrame:
+    """Target and reached share of every target value in the sample, for judging a mix.
+
+    Returns dimension, value, target (NULL for a rest without one), before (its share of all
+    documents) and reached.
+    """
+    parts = []
+    for dimension, values in targets.items():
+        rows = mixed.groupBy(_bucket(dimension, values).alias("value")).agg(
+            F.sum(size).alias("all"), F.sum(F.when(F.col("sampled"), size).otherwise(0)).alias("kept"))
+        target = F.create_map(*[F.lit(x) for pair in values.items() for x in pair])
+        whole = Window.partitionBy()  # one row per target value
+        parts.append(rows.select(
+            F.lit(dimension).alias("dimension"), "value", F.try_element_at(target, "value").alias("target"),
+            (F.col("all") / F.sum("all").over(whole)).alias("before"), (F.col("kept") / F.sum("kept").over(whole)).alias("reached")))
+    return reduce(DataFrame.union, parts)
 
 
 def topic(text: Column, topics: Mapping[str, Sequence[str]] = TOPICS) -> Column:

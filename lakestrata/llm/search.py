@@ -15,8 +15,8 @@ SAMPLE_ROWS = 2048
 PIVOTS = 16
 BLOCK_VECTORS = 1024
 PACK_QUERIES = 256
-# Parts into which the blocks of one pivot are dealt, so that a crowded pivot is not one task.
-SLICES = 4
+# Blocks of one pivot that a task searches, on average: a crowded pivot is dealt into slices.
+BLOCKS_PER_SLICE = 4
 
 
 def is_vector(column: Column) -> Column:
@@ -69,7 +69,7 @@ def _matrix(vectors: pd.Series | list, width: int) -> np.ndarray:
     return out
 
 
-def _index_blocks(vectors: DataFrame, space: PivotSpace, width: int) -> DataFrame:
+def _index_blocks(vectors: DataFrame, space: PivotSpace, width: int, slices: int) -> DataFrame:
     """Vectors keyed by nearest pivot and sorted by distance from it, packed into blocks."""
 
     def keyed(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -86,7 +86,7 @@ def _index_blocks(vectors: DataFrame, space: PivotSpace, width: int) -> DataFram
                 cuts = range(0, len(rows), BLOCK_VECTORS)
                 parts = [rows.iloc[at:at + BLOCK_VECTORS] for at in cuts]
                 yield pd.DataFrame({
-                    "pivot": pivot, "slice": [(number + i) % SLICES for i in range(len(parts))],
+                    "pivot": pivot, "slice": [(number + i) % slices for i in range(len(parts))],
                     "low": [p["distance"].iloc[0] for p in parts], "high": [p["distance"].iloc[-1] for p in parts],
                     "ids": [p["vec_id"].to_numpy(np.int64).tobytes() for p in parts],
                     "vectors": [b"".join(p["vector"]) for p in parts]})
@@ -98,7 +98,7 @@ def _index_blocks(vectors: DataFrame, space: PivotSpace, width: int) -> DataFram
         blocks, "pivot int, slice int, low double, high double, ids binary, vectors binary")
 
 
-def _search(queries: DataFrame, blocks: DataFrame, space: PivotSpace, width: int, k: int,
+def _search(queries: DataFrame, blocks: DataFrame, space: PivotSpace, width: int, slices: int, k: int,
             annuli: Callable[[np.ndarray, np.ndarray, np.ndarray], np.ndarray]) -> DataFrame:
     """Best k of the vectors in the blocks that the queries' annuli meet.
 
@@ -121,7 +121,7 @@ def _search(queries: DataFrame, blocks: DataFrame, space: PivotSpace, width: int
                         near, far = distances[to, pivot] - reach[to, pivot], distances[to, pivot] + reach[to, pivot]
                         rows += [(pivot, piece, near.min(), far.max(), near.tobytes(), far.tobytes(),
                                   part["vec_id"].to_numpy(np.int64)[to].tobytes(), matrix[to].tobytes())
-                                 for piece in range(SLICES)]
+                                 for piece in range(slices)]
                 yield pd.DataFrame(rows, columns=["pivot", "slice", "near", "far", "nears", "fars", "queries", "matrix"])
 
     def best(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -131,6 +131,10 @@ def _search(queries: DataFrame, blocks: DataFrame, space: PivotSpace, width: int
                 asked = np.frombuffer(row.queries, np.int64)[meets]
                 ids = np.frombuffer(row.ids, np.int64)
                 scores = np.frombuffer(row.matrix).reshape(-1, width)[meets] @ np.frombuffer(row.vectors).reshape(-1, width).T
+                order = np.argsort(ids, kind="stable")
+                firsts = np.flatnonzero(np.r_[True, np.diff(ids[order]) != 0])
+                if len(firsts) < len(ids):  # of an id's different vectors the best one counts
+                    ids, scores = ids[order][firsts], np.maximum.reduceat(scores[:, order], firsts, axis=1)
                 scores[asked[:, None] == ids] = -np.inf
                 # Keep all that tie with the k-th best; the smaller ids win below.
                 least = np.partition(scores, -k, axis=1)[:, -k] if len(ids) > k else np.full(len(asked), -np.inf)
@@ -140,13 +144,15 @@ def _search(queries: DataFrame, blocks: DataFrame, space: PivotSpace, width: int
     probes = queries.mapInPandas(packs, "pivot int, slice int, near double, far double, nears binary, fars binary, "
                                         "queries binary, matrix binary")
     met = probes.join(blocks, ["pivot", "slice"]).where("near <= high AND far >= low")
-    found = met.mapInPandas(best, "query_id long, vec_id long, score double")
+    found = met.mapInPandas(best, "query_id long, vec_id long, score double").groupBy("query_id", "vec_id").agg(
+        F.max("score").alias("score"))
     ranked = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return found.withColumn("rank", F.row_number().over(ranked)).where(F.col("rank") <= k)
 
 
 def top(found: pd.DataFrame, k: int) -> pd.DataFrame:
-    ordered = found.sort_values(["query_id", "score", "vec_id"], ascending=[True, False, True])
+    ordered = found.sort_values(["query_id", "score", "vec_id"], ascending=[True, False, True]).drop_duplicates(
+        ["query_id", "vec_id"])
     return ordered.groupby("query_id").head(k)
 
 
@@ -156,8 +162,9 @@ def top_k(vectors: DataFrame, is_query: Column, k: int, pivots: int = PIVOTS) ->
     `vectors` has vec_id and vector, an array of whole numbers; the queries are those of its
     rows for which `is_query` holds. Returns query_id, rank (from 1), vec_id and score (long).
     Equal scores go to the smaller vec_id, and a query never finds its own id. Rows without an
-    id or with a NULL vector take no part; a shorter vector is filled up with zeros. Scores
-    are exact up to 2^53.
+    id or with a NULL vector take no part; a shorter vector is filled up with zeros. Repeated
+    rows count once. An id with several vectors is one partner and one query, with its best
+    score. Scores are exact up to 2^53.
 
     The pivots come from a sample of SAMPLE_ROWS rows; all rows are indexed. Of equal vectors
     only the k + 1 smallest ids can be among the best, so only they are. The first search
@@ -165,15 +172,16 @@ def top_k(vectors: DataFrame, is_query: Column, k: int, pivots: int = PIVOTS) ->
     annuli of the second, which finds everything at least as good.
     """
     valid = materialize(vectors.where("vec_id IS NOT NULL AND vector IS NOT NULL").select(
-        "vec_id", "vector", F.coalesce(is_query, F.lit(False)).alias("is_query")), "vectors")
+        "vec_id", "vector", F.coalesce(is_query, F.lit(False)).alias("is_query")).distinct(), "vectors")
     square = F.aggregate("vector", F.lit(0.0), lambda total, x: total + x.cast("double") * x)
-    width, longest = valid.agg(F.max(F.size("vector")), F.sqrt(F.max(square))).first()
+    width, longest, count = valid.agg(F.max(F.size("vector")), F.sqrt(F.max(square)), F.count(F.lit(1))).first()
     width, longest = width or 1, longest or 0.0
+    slices = -(-count // (pivots * BLOCK_VECTORS * BLOCKS_PER_SLICE)) or 1
     copies = Window.partitionBy("vector").orderBy("vec_id")
     candidates = valid.withColumn("copy", F.row_number().over(copies)).where(F.col("copy") <= k + 1)
     sample = valid.orderBy(F.xxhash64("vec_id"), "vec_id").limit(SAMPLE_ROWS).select("vector").toPandas()["vector"]
     space = PivotSpace(_matrix(sample if len(sample) else [[0]], width), longest, pivots)
-    blocks = materialize(_index_blocks(candidates.select("vec_id", "vector"), space, width), "blocks")
+    blocks = materialize(_index_blocks(candidates.select("vec_id", "vector"), space, width, slices), "blocks")
     queries = valid.where("is_query").select("vec_id", "vector")
 
     def own_sphere(matrix: np.ndarray, known: np.ndarray, distances: np.ndarray) -> np.ndarray:
@@ -185,10 +193,10 @@ def top_k(vectors: DataFrame, is_query: Column, k: int, pivots: int = PIVOTS) ->
         radius = np.where(np.isnan(known), np.inf, space.radius(matrix, np.nan_to_num(known)))
         return np.broadcast_to(radius[:, None], distances.shape)
 
-    first = _search(queries.withColumn("known", F.lit(None).cast("double")), blocks, space, width, k, own_sphere)
+    first = _search(queries.withColumn("known", F.lit(None).cast("double")), blocks, space, width, slices, k, own_sphere)
     known = materialize(first.where(F.col("rank") == k).select(F.col("query_id").alias("vec_id"),
                                                                F.col("score").alias("known")), "known")
-    found = _search(queries.join(known, "vec_id", "left"), blocks, space, width, k, within_radius)
+    found = _search(queries.join(known, "vec_id", "left"), blocks, space, width, slices, k, within_radius)
     return found.select("query_id", "rank", "vec_id", F.col("score").cast("long").alias("score"))
 
 

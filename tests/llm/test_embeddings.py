@@ -61,6 +61,18 @@ def test_near_duplicates_equal_brute_force(spark, group_rows):
     assert near_duplicate_embeddings(frame.where("false")).count() == 0
 
 
+def test_repeated_ids_keep_their_own_links(spark):
+    rows = [(1, 0, [1.0, 0.0], 0), (1, 0, [0.0, 1.0], 0), (2, 0, [2.0, 0.0], 0), (3, 0, [3.0, 0.1], 0), (9, 1, [1.0, 0.0], 0)]
+    found = sorted((r.vec_id, r.n_links, r.component_id) for r in near_duplicate_embeddings(spark.createDataFrame(rows, SCHEMA)).collect())
+    assert found == [(1, 0, 1), (1, 2, 1), (2, 2, 1), (3, 2, 1), (9, 0, 9)]
+
+
+def test_repeated_rows_and_ids_are_one_partner(spark):
+    rows = [(0, [1]), (0, [1]), *[(i, [9 - i]) for i in range(1, 7)] * 2, (6, [5]), *[(1, [8])] * 9, (30, [8])]
+    found = top_k(spark.createDataFrame(rows, "vec_id long, vector array<long>"), F.col("vec_id") == 0, 5)
+    assert [tuple(r)[1:] for r in found.orderBy("rank").collect()] == [(1, 1, 8), (2, 30, 8), (3, 2, 7), (4, 3, 6), (5, 4, 5)]
+
+
 def test_recall_on_the_threshold(spark):
     """Pairs with a cosine just above the threshold, the hardest to find."""
     random = np.random.default_rng(3)

@@ -1,8 +1,11 @@
 """License scan against a plain reading of the rules."""
 
+import random
 import re
 
-from lakestrata.llm.licenses import PHRASES, scan_licenses
+import pytest
+
+from lakestrata.llm.licenses import ANCHORS, LEAST_COVERAGE, PHRASES, TEMPLATES, scan_licenses, word_rarity
 
 # Notices made up for the test, with changed case, punctuation and line breaks.
 TEXTS = ["", None, "Released under the MIT License.", "mit-license MIT\nlicense, the APACHE  License; mit License",
@@ -36,7 +39,40 @@ def test_scan(spark):
     assert scan_licenses(docs.where("false")).count() == 0
 
 
-def test_plan_has_no_python(spark):
+def slow_notices(words, rarity):
+    """Label and score of every template at every place, if enough of its rarest words stand there."""
+    found = []
+    for template in TEMPLATES:
+        wording, key = template.text.split(), template.key.split()
+        key_at = next(i for i in range(len(wording)) if wording[i:i + len(key)] == key)
+        rarest = sorted(range(len(wording)), key=lambda i: (-rarity[wording[i]], i))[:ANCHORS]
+        for start in range(-len(wording), len(words)):
+            there = {i for i, word in enumerate(wording) if 0 <= start + i < len(words) and words[start + i] == word}
+            if len(there & set(rarest)) >= 2 and set(range(key_at, key_at + len(key))) <= there:
+                found.append((template.label, sum(rarity[wording[i]] for i in there) / sum(rarity[w] for w in wording)))
+    return found
+
+
+def test_notices_equal_a_search_at_every_place(spark):
+    chooser, texts = random.Random(1), []
+    for template in TEMPLATES * 3:
+        words = template.text.split()
+        for _ in range(chooser.choice([0, 0, 1, 3, 8])):
+            words[chooser.randrange(len(words))] = chooser.choice(["the", "other", "license"])
+        words = words[chooser.choice([0, 0, 2]):]
+        texts.append(" ".join(["some", "words"] * chooser.randint(0, 3) + words + ["and", "more"] + chooser.choice(TEMPLATES).text.split()))
+    docs = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "doc_id long, text string")
+    rarity = word_rarity(docs, sorted({w for t in TEMPLATES for w in t.text.split()}))
+    for row in scan_licenses(docs).collect():
+        notices = slow_notices(row.text.split(), rarity)
+        assert row.score == pytest.approx(min(1, max([score for _, score in notices], default=0)))
+        sure = {label for label, score in notices if score >= LEAST_COVERAGE}
+        assert set(filter(None, row.labels.split(","))) == sure | set(filter(None, row.base_labels.split(",")))
+
+
+def test_plan_stays_native_and_small(spark):
     docs = spark.createDataFrame([(1, "a")], "doc_id long, text string")
-    plan = scan_licenses(docs)._jdf.queryExecution().executedPlan().toString()
-    assert "Python" not in plan and "Pandas" not in plan and "Exchange" not in plan
+    plans = [scan_licenses(docs, templates)._jdf.queryExecution() for templates in (TEMPLATES[:3], TEMPLATES)]
+    few, many = (plan.executedPlan().toString() for plan in plans)
+    assert not any(word in many for word in ("Python", "Pandas", "Exchange", "from_json"))
+    assert many.count("lambda") == few.count("lambda")

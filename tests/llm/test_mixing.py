@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from lakestrata.llm.mixing import REST, mix, mix_documents, rake
+from lakestrata.llm.mixing import REST, mix, mix_documents, rake, reached_shares
 
 
 def test_rake_reaches_the_marginals():
@@ -59,6 +59,15 @@ def test_languages_without_a_target_keep_their_share(spark):
     assert {r.lang for r in excluded.select("lang").distinct().collect()} == {"en"}
 
 
+def test_rows_without_an_id_are_sampled_one_by_one(spark):
+    docs = spark.createDataFrame([(None, f"text {i}", "en" if i % 2 else "de", 7.0) for i in range(4000)],
+                                 "doc_id long, text string, lang string, sampling_rate double")
+    targets = {"lang": {"en": 0.2, "de": 0.8}}
+    mixed = mix(docs, targets, F.lit(1))
+    shares = {r.value: (r.target, r.before, r.reached) for r in reached_shares(mixed, targets, F.lit(1)).collect()}
+    assert shares["en"] == pytest.approx((0.2, 0.5, 0.2), abs=0.03) and shares["de"] == pytest.approx((0.8, 0.5, 0.8), abs=0.03)
+
+
 def test_odd_documents(spark):
     docs = spark.createDataFrame([(1, "a b c", None, "src0", 0.5), (1, "a b c", None, "src0", 0.5), (None, None, "en", None, None),
                                   (2, "", "xx", "s", 0.1), (3, "a license", "en", "s", 0.2)],
