@@ -17,11 +17,20 @@ from lakestrata.llm.simhash import close_fingerprints, fingerprint_column
 from lakestrata.sources.folder import read_table
 
 
+def _set_aside(docs: DataFrame, added: list[str]) -> DataFrame:
+    """The documents with their own columns of these names renamed, as a stage adds columns so named."""
+    return docs.withColumnsRenamed({name: f"__given_{name}" for name in added if name in docs.columns})
+
+
+def _as_given(rows: DataFrame, docs: DataFrame) -> DataFrame:
+    return rows.select(*[F.col(f"__given_{c}" if f"__given_{c}" in rows.columns else c).alias(c) for c in docs.columns])
+
+
 def keep_good_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that the quality classifier accepts. One without text gets the usual score of
     all documents, so it stays if most of them are good."""
-    scored = quality_scores(docs, read_table(spark, folder, "labels"))
-    return scored.where(F.col("quality_score") >= ACCEPTED).select(*docs.columns)
+    scored = quality_scores(_set_aside(docs, ["quality_score"]), read_table(spark, folder, "labels"))
+    return _as_given(scored.where(F.col("quality_score") >= ACCEPTED), docs)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -55,7 +64,8 @@ def mask_private_data(spark: SparkSession, docs: DataFrame, folder: str) -> Data
 
 def sample_to_targets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents sampled so that sources, languages and topics reach their target shares."""
-    return mix_documents(docs).where("sampled").select(*docs.columns)
+    added = ["topic", "sampling_rate", "sampled"]
+    return _as_given(mix_documents(_set_aside(docs, added)).where("sampled"), docs)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
