@@ -8,15 +8,19 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from lakestrata.llm.tagger import STRIDE, WINDOW, Tagger, char_classes
+from lakestrata.llm.disguises import disguised_text, plainly
+from lakestrata.llm.tagger import AT, STRIDE, WINDOW, Tagger, char_classes
 from lakestrata.sources.folder import read_table
 
 KINDS = ("email", "ip", "card", "phone")
 TRAIN_DOCUMENTS = 20_000
-TRAIN_STEPS = 400
-MOST_WINDOWS = 20_000
+TRAIN_STEPS = 600
+TRAIN_WINDOWS = 20_000
 
 MARK = re.compile(r"[0-9@]")
+# An address without an at sign or without dots has one of these.
+DOT_WORD = re.compile(r"(?<![a-z])dot(?![a-z])", re.IGNORECASE)
+AT_WORD = re.compile(r"[(\[{]\s?at\s?[)\]}]", re.IGNORECASE)
 LOCAL_PART = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
 DOMAIN = re.compile(r"[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
 ADDRESS = re.compile(r"(?<![0-9])[0-9]+(?:\.[0-9]+){3}")
@@ -62,31 +66,50 @@ def pattern_spans(text: str) -> list[tuple[int, int, int]]:
     return sorted(spans, key=lambda span: (span[0], span[2]))
 
 
-def labelled_windows(text: str) -> list[tuple[bytes, bytes]]:
-    """Character classes and tags of the windows of a text that hold a digit or an at sign."""
+def spelled_signs(text: str) -> list[int]:
+    """Where a text has the word "dot", or "at" in brackets."""
+    dots = DOT_WORD.finditer(text) if "dot" in text.lower() else ()
+    return [match.start() for match in (*dots, *AT_WORD.finditer(text))]
+
+
+def likely_places(text: str, classes: np.ndarray) -> np.ndarray:
+    """Positions of digits, at signs and spelled signs, in order. All personal data holds one."""
+    marks, spelled = np.flatnonzero(classes <= AT), spelled_signs(text)
+    return np.union1d(marks, spelled).astype(np.int64) if spelled else marks
+
+
+def labelled_windows(text: str, spans: list[tuple[int, int, int]] | None = None) -> list[tuple[bytes, bytes]]:
+    """Character classes and tags of the windows of a text that may hold personal data.
+
+    The tags mark `spans`, or those of the fixed patterns.
+    """
     classes = char_classes(text)
     tags = np.zeros(len(classes), np.uint8)
-    for start, end, kind in pattern_spans(text):
+    for start, end, kind in pattern_spans(text) if spans is None else spans:
         tags[start], tags[start + 1:end] = 2 * kind + 1, 2 * kind + 2
-    marks = np.flatnonzero(classes <= 1) // STRIDE
+    marks = likely_places(text, classes) // STRIDE
     starts = [w * STRIDE for w in np.unique(np.r_[marks, marks - 1]) if w >= 0 and (w + 2) * STRIDE <= len(classes)]
     return [(classes[s:s + WINDOW].tobytes(), tags[s:s + WINDOW].tobytes()) for s in starts]
 
 
-def train_tagger(docs: DataFrame, documents: int = TRAIN_DOCUMENTS, steps: int = TRAIN_STEPS) -> Tagger | None:
-    """Learn spans from windows of about `documents` documents, labelled by the fixed patterns.
+def train_tagger(docs: DataFrame, documents: int = TRAIN_DOCUMENTS, steps: int = TRAIN_STEPS,
+                 windows: int = TRAIN_WINDOWS) -> Tagger | None:
+    """Learn to find personal data that is written so that the fixed patterns miss it.
 
-    None if the sample has no labelled span. The windows are gathered on the driver.
+    Texts of about `documents` documents serve as surroundings: the spans that the patterns label
+    there, and some blanks, get made-up values in disguise, such as "jane (at) example dot org".
+    At most `windows` windows of these texts, an even sample, are gathered on the driver to learn
+    from. None if there are no texts of two words or more.
     """
     share = min(1.0, documents / max(1, docs.count()))
-    chosen = docs.where((F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) < int(share * (1 << 20))) & F.col("text").rlike("[0-9@]"))
+    chosen = docs.where((F.pmod(F.xxhash64("doc_id", "text"), F.lit(1 << 20)) < int(share * (1 << 20))) & F.col("text").contains(" "))
 
     @F.pandas_udf("array<struct<classes: binary, tags: binary>>")
-    def windows(texts: pd.Series) -> pd.Series:
-        return texts.map(lambda text: [{"classes": c, "tags": t} for c, t in labelled_windows(text)])
+    def disguised(texts: pd.Series) -> pd.Series:
+        return texts.map(lambda text: [{"classes": c, "tags": t} for c, t in labelled_windows(*disguised_text(text, pattern_spans(text)))])
 
-    found = chosen.select(F.explode(windows("text")).alias("w")).select("w.*")
-    rows = found.orderBy(F.xxhash64("classes"), "tags").limit(MOST_WINDOWS).toPandas()
+    found = chosen.select(F.explode(disguised("text")).alias("w")).select("w.*")
+    rows = found.orderBy(F.xxhash64("classes"), "tags").limit(windows).toPandas()
     if not any(map(any, rows["tags"])):
         return None
     classes, tags = (np.frombuffer(b"".join(rows[c]), np.uint8).reshape(-1, WINDOW) for c in ("classes", "tags"))
@@ -99,26 +122,49 @@ def private_spans(text: Column, tagger: Tagger | None, spark: SparkSession) -> C
     """Spans of personal data in whole texts: array of kind, start, end and pattern.
 
     Positions count code points, the end is exclusive. `pattern` tells the spans of the fixed
-    patterns; the tagger's are added where they overlap none of those. Ordered by start, then
+    patterns; the tagger's, such as addresses with "at" and "dot", are added where they overlap
+    none of those. Ordered by start, then
     in the order of KINDS. A NULL or empty text has none.
     """
     shared = spark.sparkContext.broadcast(tagger)
 
     @F.pandas_udf("array<struct<kind: string, start: long, end: long, pattern: boolean>>")
     def find(texts: pd.Series) -> pd.Series:
-        marked = [i for i, text in enumerate(texts) if text and MARK.search(text)]
+        marked = [i for i, text in enumerate(texts) if text and (MARK.search(text) or spelled_signs(text))]
         known = {i: pattern_spans(texts.iloc[i]) for i in marked}
-        learned = dict(zip(marked, shared.value.spans([char_classes(texts.iloc[i]) for i in marked]))) if shared.value else {}
-        return pd.Series([merged_spans(texts.iloc[i], known.get(i, []), learned.get(i, [])) for i in range(len(texts))])
+        learned = dict(zip(marked, tagged_texts(shared.value, [texts.iloc[i] for i in marked]))) if shared.value else {}
+        return pd.Series([merged_spans(known.get(i, []), learned.get(i, [])) for i in range(len(texts))])
 
     return find(text)
 
 
-def merged_spans(text: str, known: list[tuple[int, int, int]], learned: list[tuple[int, int, int]]) -> list[dict]:
+def tagged_texts(tagger: Tagger, texts: list[str]) -> list[list[tuple[int, int, int]]]:
+    """The tagger's spans in each text, widened to whole words, as far as their values are plausible."""
+    classes = [char_classes(text) for text in texts]
+    found = tagger.spans(classes, places=[likely_places(*pair) for pair in zip(texts, classes)])
+    return [[span for span in (whole_words(text, *s) for s in spans) if plausible(text[span[0]:span[1]], span[2])]
+            for text, spans in zip(texts, found)]
+
+
+def whole_words(text: str, start: int, end: int, kind: int) -> tuple[int, int, int]:
+    """The span without blanks around it, widened to the ends of words; by a window's length at most."""
+    while start < end and text[start].isspace():
+        start += 1
+    while end > start and text[end - 1].isspace():
+        end -= 1
+    least, most = max(0, start - WINDOW), min(len(text), end + WINDOW)
+    while least < start < end and text[start].isalnum() and text[start - 1].isalnum():
+        start -= 1
+    while start < end < most and text[end - 1].isalnum() and text[end].isalnum():
+        end += 1
+    return start, end, kind
+
+
+def merged_spans(known: list[tuple[int, int, int]], learned: list[tuple[int, int, int]]) -> list[dict]:
     taken = np.array([(start, end) for start, end, _ in known]).reshape(-1, 2)
     spans = [(*span, True) for span in known]
     for start, end, kind in learned:
-        if plausible(text[start:end], kind) and not ((taken[:, 0] < end) & (taken[:, 1] > start)).any():
+        if not ((taken[:, 0] < end) & (taken[:, 1] > start)).any():
             spans.append((start, end, kind, False))
     return [{"kind": KINDS[kind], "start": start, "end": end, "pattern": pattern}
             for start, end, kind, pattern in sorted(spans, key=lambda span: (span[0], span[2]))]
@@ -129,7 +175,8 @@ def plausible(value: str, kind: int) -> bool:
     numbers = re.findall(r"[0-9]+", value)
     digits = "".join(numbers)
     if KINDS[kind] == "email":
-        return "@" in value[1:-1] and "." in value
+        address = plainly(value)
+        return "@" in address[1:-1] and "." in address and not re.search(r"\s", address)
     if KINDS[kind] == "ip":
         return len(numbers) == 4 and all(len(n) <= 3 and int(n) <= 255 for n in numbers)
     return 12 <= len(digits) <= 19 and passes_luhn(digits) if KINDS[kind] == "card" else 9 <= len(digits) <= 15

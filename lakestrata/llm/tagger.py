@@ -1,7 +1,7 @@
 """Character-level sequence tagger: a bidirectional LSTM with conditional random field transitions.
 
-Written in numpy, for short windows of characters. Characters are reduced to classes, and
-tags are 0 (outside), 2k + 1 (first character of a span of kind k) and 2k + 2 (the others).
+Written in numpy, for short windows of characters. Characters are reduced to classes, in which
+only the letters of "at" and "dot" can be told apart, and tags are 0 (outside), 2k + 1 (first character of a span of kind k) and 2k + 2 (the others).
 """
 
 from __future__ import annotations
@@ -11,15 +11,16 @@ import numpy as np
 WINDOW = 64
 STRIDE = WINDOW // 2
 HIDDEN = 16
-OWN_CLASS = "0@.+-()_%,:;=/\"' \n"
+OWN_CLASS = "0@.+-()_%,:;=/\"' \n[]{}adot"
 DIGIT, AT, LOWER, UPPER, OTHER = 0, 1, len(OWN_CLASS), len(OWN_CLASS) + 1, len(OWN_CLASS) + 2
 CLASSES = OTHER + 1
+ONE_HOT = np.eye(CLASSES)
 
 
 def _class_table() -> np.ndarray:
     table = np.full(128, OTHER, np.uint8)
     for char in map(chr, range(128)):
-        own = "0" if char.isdigit() else char
+        own = "0" if char.isdigit() else char.lower()
         table[ord(char)] = OWN_CLASS.index(own) if own in OWN_CLASS else LOWER if char.islower() else (
             UPPER if char.isupper() else OTHER)
     return table
@@ -80,7 +81,7 @@ class Tagger:
             cell = cell + state * show * (1 - shown ** 2)
             gates = np.concatenate([cell * before * keep * (1 - keep), cell * new * write * (1 - write),
                                     state * shown * show * (1 - show), cell * write * (1 - new ** 2)], axis=1)
-            np.add.at(to_in, classes[:, at], gates)
+            to_in += ONE_HOT[classes[:, at]].T @ gates
             to_state += previous.T @ gates
             state, cell = gates @ recurrent.T, cell * keep
         return {f"{way}_in": to_in, f"{way}_state": to_state}
@@ -157,16 +158,17 @@ class Tagger:
             tags[at - 1] = origin[at, tags[at]]
         return tags
 
-    def spans(self, texts: list[np.ndarray], at_once: int = 2048) -> list[list[tuple[int, int, int]]]:
+    def spans(self, texts: list[np.ndarray], at_once: int = 2048,
+              places: list[np.ndarray] | None = None) -> list[list[tuple[int, int, int]]]:
         """Spans (start, end, kind) in the character classes of whole texts.
 
-        Every span holds a digit or an at sign, so only windows with one are scored. Windows
-        overlap by half. Where they do, their scores are averaged, weighted by the distance
+        Only windows around `places` are scored: for each text the positions of signs that every
+        span holds one of. Without them, these are its digits and at signs. Windows overlap by half. Where they do, their scores are averaged, weighted by the distance
         from the window's edge, and each covered stretch is decoded as a whole.
         """
         windows = []
         for number, classes in enumerate(texts):
-            marks = np.flatnonzero(classes <= AT) // STRIDE
+            marks = (np.flatnonzero(classes <= AT) if places is None else places[number]) // STRIDE
             windows += [(number, int(w) * STRIDE) for w in np.unique(np.r_[marks, marks - 1]) if w >= 0]
         taper = np.minimum(np.arange(1, WINDOW + 1), np.arange(WINDOW, 0, -1))[:, None]
         found: list[list[tuple[int, int, int]]] = [[] for _ in texts]

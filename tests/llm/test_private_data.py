@@ -6,8 +6,9 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from lakestrata.llm.disguises import disguised_text, plainly
 from lakestrata.llm.private_data import (labelled_windows, mask_spans, masked, passes_luhn, pattern_spans, plausible,
-                                         private_spans, train_tagger)
+                                         private_spans, spelled_signs, tagged_texts, train_tagger)
 from lakestrata.llm.tagger import WINDOW, Tagger, char_classes
 
 PATTERNS = (r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)",
@@ -116,3 +117,41 @@ def test_tagged_values_need_what_their_kind_has():
     good = [("a.b@example", 0), ("10 0 0 1", 1), ("4111.1111.1111.1111", 2), ("0049 30 123456", 3)]
     assert all(plausible(*span) for span in good)
     assert not any(plausible(*span) for span in [("@example.org", 0), ("999.1.1.1", 1), ("4111111111111112", 2), ("12 34", 3)])
+
+
+def test_disguised_values_are_found_in_held_out_texts():
+    """Texts made up for the test. The tagger learns from some and searches others."""
+    random = np.random.default_rng(6)
+    words = "the and river of stone at dot com data total Oder und été".split()
+
+    def texts(count):
+        return [" ".join(random.choice(words, 60)) for _ in range(count)]
+
+    examples = [labelled_windows(*disguised_text(text, [])) for text in texts(2500)]
+    classes, tags = (np.frombuffer(b"".join(part), np.uint8).reshape(-1, WINDOW) for part in zip(*sum(examples, [])))
+    tagger = Tagger(kinds=4)
+    tagger.train(classes, tags.astype(np.int64), steps=600)
+
+    hidden = [disguised_text(text, []) for text in texts(500)]
+    found = tagged_texts(tagger, [text for text, _ in hidden])
+    wanted = [[s for s in spans if plausible(text[s[0]:s[1]], s[2])] for text, spans in hidden]
+    for kind in (0, 1, 3):
+        hits = [span in f for spans, f in zip(wanted, found) for span in spans if span[2] == kind]
+        assert len(hits) > 150 and np.mean(hits) >= 0.9, kind
+    wrong = [s for (_, spans), f in zip(hidden, found) for s in f if not any(s[0] < end and s[1] > start for start, end, _ in spans)]
+    assert len(wrong) <= 5
+    assert not any(tagged_texts(tagger, texts(500)))
+
+
+def test_disguised_texts_keep_given_spans_in_place():
+    text = "write to a.b@example.org or 10.0.0.1 now"
+    for extra in range(50):
+        new, spans = disguised_text(text + " and" * extra, pattern_spans(text))
+        assert new == disguised_text(text + " and" * extra, pattern_spans(text))[0]
+        assert len(spans) >= 2 and all(start < end <= len(new) and not new[start].isspace() for start, end, _ in spans)
+    assert disguised_text("", []) == ("", [])
+
+
+def test_spelled_signs():
+    assert plainly("jane (at) example [dot] org") == plainly("jane AT example . org") == "jane@example.org"
+    assert spelled_signs("a dot, anecdotes [at] DOT") == [2, 22, 17] and spelled_signs("at the data") == []
