@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 from lakestrata.contract import (ENVELOPE, ENVELOPE_COLUMNS, PARTITION_COLUMNS, REQUIRED_COLUMNS,
                                  ContractError, conform, missing_required)
 from lakestrata.session import fresh_workspace, remove_workspace
+from lakestrata.sources.catalogue import file_schemas, lacking_columns
 from lakestrata.sources.text import load_text_records
 
 BATCH = "batch"
@@ -24,17 +25,28 @@ LANDED_FILES = T.StructType([*ENVELOPE.fields, T.StructField(BATCH, T.StringType
 PARTITION_FOLDER = rf"^(.*)/{BATCH}=[^/]*/[^/]+$"
 
 
-def scan_raw(spark: SparkSession, root: str) -> DataFrame:
+def scan_raw(spark: SparkSession, root: str, every_file: bool = False) -> DataFrame:
     """Read every Raw file under `root` into the envelope.
 
     The schema is given, so partition folder text is never re-typed ('007' stays text); the
-    three folder levels become columns. File columns are matched by name. An optional column
-    that no file holds reads as NULL, a required one raises ContractError.
+    three folder levels become columns. File columns are matched by name, and one that a file
+    lacks reads as NULL there. A required column that no file holds raises ContractError. With
+    `every_file`, so does one that any file lacks; this reads the footers of all files first.
     """
-    lacking = missing_required(spark.read.parquet(root.rstrip("/")).columns)
+    root = root.rstrip("/")
+    # Spark shows the columns of a few files only. Where these hold all, so does the folder.
+    lacking = missing_required(spark.read.parquet(root).columns)
+    if lacking or every_file:
+        files = lacking_columns(file_schemas(spark, root), REQUIRED_COLUMNS)
+        if every_file:
+            first = files.where(F.size("lacking") > 0).agg(F.min(F.struct("path", "lacking")).alias("first")).first()["first"]
+            if first:
+                raise ContractError(f"{first['path']} lacks required columns: {', '.join(first['lacking'])}")
+        held = files.agg(*[F.min(F.array_contains("lacking", c)).alias(c) for c in REQUIRED_COLUMNS]).first()
+        lacking = [c for c in REQUIRED_COLUMNS if held[c] is not False]
     if lacking:
         raise ContractError(f"files under {root} lack required columns: {', '.join(lacking)}")
-    return spark.read.schema(ENVELOPE).parquet(root.rstrip("/")).select(*ENVELOPE_COLUMNS)
+    return spark.read.schema(ENVELOPE).parquet(root).select(*ENVELOPE_COLUMNS)
 
 
 def scan_raw_scoped(raw: DataFrame, source: str | None = None, dataset: str | None = None,

@@ -58,7 +58,7 @@ def test_compaction_merges_small_files_only(spark, scratch):
     everything = [*rows, rows[0], *large, record(ingestion_date="2025-01-04")]
     compact_raw(spark, f"{scratch}/raw", file_bytes=40_000)
     assert multiset(scan_raw(spark, f"{scratch}/raw").collect()) == multiset(everything)
-    kept = {path for path in before if "-03" in path or "-04" in path}
+    kept = {path for path in before if "=2025-01-03/" in path or "=2025-01-04/" in path}
     assert kept <= set(glob.glob(f"{scratch}/raw/*/*/*/*/*.parquet"))
     filled = [path for path in glob.glob(f"{scratch}/raw/*/*/*/batch=0/*.parquet") if "-01/" in path or "-02/" in path]
     assert len(filled) == 2
@@ -135,3 +135,20 @@ def test_csv_with_quoted_json(spark, scratch):
 def test_glob_without_files_raises(spark, scratch):
     with pytest.raises(AnalysisException):
         scan_raw(spark, f"{scratch}/nothing-here").collect()
+
+
+def test_columns_missing_from_some_files(spark, scratch):
+    rows = [record(ingestion_date="2025-01-01", metric_value=1.0), record(ingestion_date="2025-01-02", metric_value=2.0)]
+    for lean, name in ((0, "older"), (1, "newer")):
+        for number, row in enumerate(rows):
+            df = frame(spark, [row]).drop(*["raw_payload"] if number == lean else [])
+            df.write.partitionBy("source", "dataset", "ingestion_date").mode("append").parquet(f"{scratch}/{name}")
+        got = {r.metric_value: r.raw_payload for r in scan_raw(spark, f"{scratch}/{name}").collect()}
+        assert got == {number + 1.0: None if number == lean else row[5] for number, row in enumerate(rows)}
+        with pytest.raises(ContractError, match=rf"ingestion_date=2025-01-0{lean + 1}/.* lacks required columns: raw_payload"):
+            scan_raw(spark, f"{scratch}/{name}", every_file=True)
+    frame(spark, rows).drop("raw_payload").write.partitionBy("source", "dataset", "ingestion_date").parquet(f"{scratch}/none")
+    with pytest.raises(ContractError, match="files under .* lack required columns: raw_payload"):
+        scan_raw(spark, f"{scratch}/none")
+    land_raw(frame(spark, rows), f"{scratch}/whole")
+    assert scan_raw(spark, f"{scratch}/whole", every_file=True).count() == 2
