@@ -91,13 +91,16 @@ def format_branches(messages: DataFrame, branches: int = 1, trained_role: str =
     leaf_id. Other columns are ignored, whatever their names.
     """
     text = {name: F.coalesce(F.col(name), F.lit("")) for name in ("role", "text")}
-    # A tree's number as text, so that NULL can be compared like any other.
     rows = messages.where("message_id IS NOT NULL").select(
-        F.coalesce(F.col("tree_id").cast("string"), F.lit("")).alias("tree"), F.col("message_id").cast("long").alias("message"),
-        F.col("parent_id").cast("long").alias("parent"), text["role"].alias("role"), text["text"].alias("text"),
+        "tree_id", F.col("message_id").cast("long").alias("message"), F.col("parent_id").cast("long").alias("parent"),
+        text["role"].alias("role"), text["text"].alias("text"),
         F.nanvl(F.coalesce(F.col("score").cast("double"), F.lit(0.0)), F.lit(0.0)).alias("score"))
-    same_id = Window.partitionBy("tree", "message").orderBy("role", "text", "parent", "score")
-    rows = materialize(rows.withColumn("copy", F.row_number().over(same_id)).where("copy = 1").drop("copy"), "messages")
+    # By the tree_id as given, so that messages already gathered by tree aren't shuffled again.
+    same_id = Window.partitionBy("tree_id", "message").orderBy("role", "text", "parent", "score")
+    first = rows.withColumn("copy", F.row_number().over(same_id)).where("copy = 1")
+    # A tree's number as text, so that NULL can be compared like any other.
+    tree = F.coalesce(F.col("tree_id").cast("string"), F.lit("")).alias("tree")
+    rows = materialize(first.select(tree, "message", "parent", "role", "text", "score"), "messages")
     paths = branch_messages(rows)
     chosen = paths.join(best_branches(paths, rows, branches), ["tree", "leaf"])
 
@@ -135,10 +138,10 @@ def reply_chains(conversations: DataFrame) -> DataFrame:
 
     Turns come in the order of turn, role and text, NULL first, so repeated turns stay.
     """
-    place = F.row_number().over(Window.partitionBy("conv_id").orderBy("turn", "role", "text"))
-    return conversations.select(
-        F.col("conv_id").alias("tree_id"), place.alias("message_id"), "role", "text", F.lit(None).cast("double").alias("score")
-    ).withColumn("parent_id", F.nullif(F.col("message_id") - 1, F.lit(0)))
+    rows = conversations.select(F.col("conv_id").alias("tree_id"), "turn", "role", "text")
+    place = F.row_number().over(Window.partitionBy("tree_id").orderBy("turn", "role", "text"))
+    return rows.select("tree_id", place.alias("message_id"), "role", "text", F.lit(None).cast("double").alias("score")
+                       ).withColumn("parent_id", F.nullif(F.col("message_id") - 1, F.lit(0)))
 
 
 def conversation_digests(conversations: DataFrame) -> DataFrame:
