@@ -25,38 +25,55 @@ def sound_events(flattened: DataFrame) -> DataFrame:
                         "AND longitude BETWEEN -180 AND 180")
 
 
-def aftershocks(events: DataFrame, most_km: float = 100.0, most_days: int = 30) -> DataFrame:
-    """Each event with the strongest of the stronger events shortly before it and near to it.
-
-    `events` is a written table with event_id (unique), event_time, magnitude, latitude and longitude.
-    Equally strong main events go by the earlier time, then the smaller id.
+def strongest_before(events: DataFrame, most_km: float, most_days: int) -> DataFrame:
+    """Per event_id the strongest of the stronger events shortly before it and near to it, as `main`.
 
     Space is cut into cubes as wide as the greatest distance, so that two near events lie in the
     same or in neighbouring cubes, also across the 180th meridian and at the poles. Time is cut
     likewise. Only events of such cells are compared.
     """
     lat, lon = F.radians("latitude"), F.radians("longitude")
-    placed = events.select("event_id", "event_time", "magnitude", "latitude", "longitude", (F.cos(lat) * F.cos(lon)).alias("x"),
+    width = most_km / EARTH_KM * 1.001
+    placed = events.select("event_id", "event_time", "magnitude", (F.cos(lat) * F.cos(lon)).alias("x"),
                            (F.cos(lat) * F.sin(lon)).alias("y"), F.sin(lat).alias("z"))
-    width, shift = most_km / EARTH_KM * 1.001, {"x": 4_000_000_000_000, "y": 2_000_000, "z": 1}
-    cube = sum((F.floor((F.col(axis) + 1) / width) * F.lit(factor) for axis, factor in shift.items()), F.lit(0).cast("long"))
-    span = F.floor(F.unix_date(F.col("event_time").cast("date")) / most_days)
-    around = [i * shift["x"] + j * shift["y"] + k for i in (-1, 0, 1) for j in (-1, 0, 1) for k in (-1, 0, 1)]
+    placed = placed.select("*", *[F.floor((F.col(axis) + 1) / width).alias(f"cell_{axis}") for axis in "xyz"],
+                           F.floor(F.unix_date(F.col("event_time").cast("date")) / most_days).alias("span"))
 
-    later = placed.select("*", F.explode(F.array(*[cube + F.lit(step) for step in around])).alias("cube")).select(
-        "*", F.explode(F.array(span, span - 1)).alias("span"))
+    later = placed.withColumn("span", F.explode(F.array(F.col("span"), F.col("span") - 1)))
+    for cell in ("cell_x", "cell_y", "cell_z"):
+        later = later.withColumn(cell, F.explode(F.array(F.col(cell) - 1, F.col(cell), F.col(cell) + 1)))
+    # Most neighbouring cubes lie wholly above or below the Earth's surface and hold no events.
+    centre = F.sqrt(sum(F.pow((F.col(f"cell_{axis}") + 0.5) * width - 1, F.lit(2)) for axis in "xyz"))
+    later = later.where(F.abs(centre - 1) <= width * 0.87)
     main = placed.select(*[F.col(c).alias(f"main_{c}") for c in ("event_id", "event_time", "magnitude", "x", "y", "z")],
-                         cube.alias("cube"), span.alias("span"))
+                         "cell_x", "cell_y", "cell_z", "span")
     km = distance_km({axis: F.col(axis) for axis in "xyz"}, {axis: F.col(f"main_{axis}") for axis in "xyz"})
-    near = later.join(main, ["cube", "span"]).where(
+    # Spark's size estimate leaves out that each event is repeated for many cells, so it would broadcast them all.
+    near = later.hint("merge").join(main, ["cell_x", "cell_y", "cell_z", "span"]).where(
         (F.col("main_magnitude") > F.col("magnitude")) & (F.col("main_event_time") < F.col("event_time"))
         & (F.col("main_event_time") >= F.col("event_time") - F.make_dt_interval(days=F.lit(most_days)))).withColumn("km", km)
-    strongest = near.where(F.col("km") <= most_km).groupBy("event_id").agg(
+    return near.where(F.col("km") <= most_km).groupBy("event_id").agg(
         F.min(F.struct((-F.col("main_magnitude")).alias("order"), "main_event_time", "main_event_id", "km")).alias("main"))
-    counts = strongest.groupBy(F.col("main.main_event_id").alias("event_id")).agg(F.count(F.lit(1)).alias("aftershocks_count"))
-    return placed.join(strongest, "event_id", "left").join(counts, "event_id", "left").select(
-        "event_id", "event_time", "magnitude", "latitude", "longitude", F.col("main.main_event_id").alias("main_event_id"),
-        F.col("main.km").alias("distance_km"), F.coalesce("aftershocks_count", F.lit(0)).alias("aftershocks_count"))
+
+
+def aftershocks(events: DataFrame, most_km: float = 100.0, most_days: int = 30) -> DataFrame:
+    """Each event with the strongest of the stronger events shortly before it and near to it.
+
+    `events` is a written table with event_id (unique), event_time, magnitude, latitude and longitude.
+    Equally strong main events go by the earlier time, then the smaller id. Events of one place,
+    time and magnitude have the same main event, which is looked for once.
+    """
+    spark, alike = events.sparkSession, ["event_time", "magnitude", "latitude", "longitude"]
+    unlike = events.groupBy(*alike).agg(F.min("event_id").alias("event_id"))
+    found = fresh_workspace(spark, "main-events")
+    unlike.join(strongest_before(unlike, most_km, most_days), "event_id").select(
+        *alike, "main.main_event_id", F.col("main.km").alias("distance_km")).write.parquet(found)
+
+    matched = events.join(spark.read.parquet(found), alike, "left")
+    counts = matched.where("main_event_id IS NOT NULL").groupBy(F.col("main_event_id").alias("event_id")).agg(
+        F.count(F.lit(1)).alias("aftershocks_count"))
+    return matched.join(counts, "event_id", "left").select(
+        "event_id", *alike, "main_event_id", "distance_km", F.coalesce("aftershocks_count", F.lit(0)).alias("aftershocks_count"))
 
 
 def earthquake_aftershocks_job(spark: SparkSession, folder: str) -> DataFrame:
