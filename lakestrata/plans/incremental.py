@@ -18,7 +18,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, functions as F
 
 from lakestrata.contract import ENVELOPE, conform
-from lakestrata.operators.dedup import dedup_latest
+from lakestrata.operators.dedup import LATEST_VERSION_ORDER, dedup_latest
 from lakestrata.operators.filters import select_series, with_day
 from lakestrata.plans import models as M
 from lakestrata.session import new_run_id
@@ -130,7 +130,7 @@ def build_incremental_silver(lake: Lakehouse, raw: DataFrame) -> None:
     """Full build of the Silver tables and partials from Raw, stored by landing day."""
     lake.publish_table(M.raw_contract(raw), "silver", EVENTS, landing_day())
     events = lake.scan_table("silver", EVENTS)
-    lake.publish_table(M.silver_metric_observations(events), "silver", OBSERVATIONS, landing_day())
+    lake.publish_table(M.silver_metric_observations(events), "silver", OBSERVATIONS, landing_day(), together=True)
     lake.publish_table(freshness_partials(events), PARTIALS, OF_DATASETS)
     lake.publish_table(freshness_from_partials(lake.scan_table(PARTIALS, OF_DATASETS)), "silver", FRESHNESS)
 
@@ -145,16 +145,6 @@ def build_incremental_gold(lake: Lakehouse) -> None:
 
 # Merging ---------------------------------------------------------------------------------------
 
-def stored_versions(lake: Lakehouse, keys: DataFrame) -> DataFrame:
-    """The stored Silver rows of the records in `keys`.
-
-    A scan of only the hashes and landing days finds the days that hold them, and only those
-    days are then read with their payloads.
-    """
-    located = rows_of_records(lake.scan_table("silver", EVENTS).select("record_hash", LANDED), keys)
-    return rows_of_records(lake.scan_table("silver", EVENTS, _days(located)), keys)
-
-
 def merge_batch(lake: Lakehouse, batch: DataFrame) -> bool:
     """Upsert a Raw batch into Silver, and restate the Gold groups it touches if Gold is published.
 
@@ -164,18 +154,34 @@ def merge_batch(lake: Lakehouse, batch: DataFrame) -> bool:
     reject_bad_partitions(typed)
     finish_merge(lake)
     incoming = lake.store("incoming", dedup_latest(typed))
-    stored = lake.store("stored", stored_versions(lake, incoming.select("record_hash")))
-    return _restate(lake, stored, dedup_latest(stored.unionByName(incoming)))
-
-
-def _restate(lake: Lakehouse, stored: DataFrame, latest: DataFrame) -> bool:
-    """Replace the stored Silver rows of some records by their new latest versions."""
-    names = ENVELOPE.names
-    old = stored.select(F.col("record_hash").alias("old_hash"), F.struct(*names).alias("old"))
-    new = latest.select(F.col("record_hash").alias("new_hash"), F.struct(*names).alias("new"))
-    pairs = old.join(new, old.old_hash.eqNullSafe(new.new_hash), "full_outer").select("old", "new")
-    changed = pairs.where(~F.col("old").eqNullSafe(F.col("new")))
-    lake.store("changes", changed.withColumn("merge_id", F.lit(new_run_id())))
+    old, new = (F.struct(*[F.col(f"{version}.{c}") for c in LATEST_VERSION_ORDER]) for version in ("old", "new"))
+    return _restate(lake, incoming.select("record_hash", F.struct(*ENVELOPE.names).alias("new")), new > old)
+
+
+def _restate(lake: Lakehouse, renewed: DataFrame, differs: Column) -> bool:
+    """Replace the stored Silver rows of some records by their new versions, where `differs` says so.
+
+    `renewed` is read from stored rows and has each record_hash once, with its version `new`, NULL if
+    it is withdrawn. A scan of only the hashes and landing days of Silver finds the days that hold
+    these records. Only those days are joined with them, and what they then hold is stored in whole,
+    so that the payloads are shuffled once to find the changes and once to write them by day.
+    """
+    events = lake.scan_table("silver", EVENTS)
+    found = _days(rows_of_records(events.select("record_hash", LANDED), renewed.select("record_hash")))
+    entered = _days(renewed.where("new IS NOT NULL").select(f"new.{LANDED}"))
+    version = F.struct(*ENVELOPE.names)
+    given = renewed.select(F.col("record_hash").alias("new_hash"), "new", F.lit(True).alias("given"))
+    if found:
+        stored = lake.scan_table("silver", EVENTS, found).select(F.col("record_hash").alias("old_hash"), version.alias("old"))
+        pairs = stored.join(given, stored.old_hash.eqNullSafe(given.new_hash), "full_outer")
+    else:
+        pairs = given.withColumn("old", F.lit(None).cast(ENVELOPE))
+    changed = F.col("given").isNotNull() & F.when(F.col("old").isNull(), F.col("new").isNotNull()).otherwise(differs)
+    merged = pairs.withColumn("changed", changed).select(
+        "changed", F.when(F.col("changed"), F.col("old")).alias("old"), F.when(F.col("changed"), F.col("new")).otherwise(F.col("old")).alias("new"))
+    others = lake.scan_table("silver", EVENTS, set(entered) - set(found)).select(
+        F.lit(False).alias("changed"), F.lit(None).cast(ENVELOPE).alias("old"), version.alias("new"))
+    lake.store("merged", merged.unionByName(others).withColumn("merge_id", F.lit(new_run_id())))
     return finish_merge(lake)
 
 
@@ -185,25 +191,23 @@ def finish_merge(lake: Lakehouse) -> bool:
     Every step gives the same result when it is repeated, so a merge that has stopped anywhere
     can be finished by any later process.
     """
-    changes = lake.stored("changes")
-    first = changes and changes.select("merge_id").first()
+    merged = lake.stored("merged")
+    first = merged and merged.where("changed").select("merge_id").first()
     if not first:
         return False
-    gone = changes.where("old IS NOT NULL").select("old.*")
-    added = changes.where("new IS NOT NULL").select("new.*")
-    touched = gone.unionByName(added)
+    changes = merged.where("changed")
+    touched = changes.where("old IS NOT NULL").select("old.*").unionByName(changes.where("new IS NOT NULL").select("new.*"))
     days = _days(touched)
 
     def staged(step: str, build) -> DataFrame:
         name = f"{first.merge_id}/{step}"
         return lake.stored(name) or lake.store(name, build())
 
-    current = lake.scan_table("silver", EVENTS, days)
-    records = touched.select("record_hash").distinct()
-    events = staged("events", lambda: current.join(records, _same(current, records, ["record_hash"]), "left_anti").unionByName(added))
+    renewed = merged.where("new IS NOT NULL").select("new.*").where(landing_day().isin(days))
+    lake.replace_periods(renewed, "silver", EVENTS, landing_day(), days)
+    events = lake.scan_table("silver", EVENTS, days)
     observations = M.silver_metric_observations(events)
-    lake.replace_periods(events, "silver", EVENTS, landing_day(), days)
-    lake.replace_periods(observations, "silver", OBSERVATIONS, landing_day(), days)
+    lake.replace_periods(observations, "silver", OBSERVATIONS, landing_day(), days, together=True)
     _replace_partials(lake, OF_DATASETS, freshness_partials(events), days)
     pairs = touched.select("source", "dataset").distinct()
     partials = lake.scan_table(PARTIALS, OF_DATASETS)
@@ -214,7 +218,7 @@ def finish_merge(lake: Lakehouse) -> bool:
         for table in MARTS:
             _replace_groups(lake, table, touched, staged)
         _replace_pairs(lake, "gold", HEALTH, M.gold_pipeline_health_daily(restated), pairs)
-    lake.store("changes", changes.limit(0))
+    lake.store("merged", merged.limit(0))
     lake.forget(first.merge_id)
     return True
 
@@ -266,4 +270,6 @@ def replace_landing_day(lake: Lakehouse, raw_root: str, day: dt.date | str, corr
     raw = scan_raw(lake.spark, raw_root)
     days = _days(rows_of_records(raw.select("record_hash", LANDED), keys))
     scoped = raw.where(landing_day().isin(days)) if days else raw.where("false")
-    return _restate(lake, lake.store("stored", stored_versions(lake, keys)), dedup_latest(rows_of_records(scoped, keys)))
+    latest = dedup_latest(rows_of_records(scoped, keys)).select(F.col("record_hash").alias("new_hash"), F.struct(*ENVELOPE.names).alias("new"))
+    renewed = keys.join(latest, keys.record_hash.eqNullSafe(latest.new_hash), "left").select("record_hash", "new")
+    return _restate(lake, lake.store("renewed", renewed), ~F.col("old").eqNullSafe(F.col("new")))
