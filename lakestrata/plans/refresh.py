@@ -11,7 +11,8 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 
-from lakestrata.plans.models import GOLD_TABLES, SILVER_TABLES, gold_models, raw_records, silver_models
+from lakestrata.plans.incremental import freshness_from_partials, freshness_partials
+from lakestrata.plans.models import GOLD_TABLES, SILVER_TABLES, gold_models, raw_records, silver_metric_observations, silver_models
 from lakestrata.plans.quality import evaluate_rules, quality_rules, test_from_raw
 from lakestrata.session import fresh_workspace
 from lakestrata.sources.tables import Lakehouse
@@ -46,12 +47,12 @@ def publish_silver(lake: Lakehouse, raw: DataFrame) -> None:
 
 
 def silver_models_from_events(events: DataFrame) -> dict[str, DataFrame]:
-    from lakestrata.plans.models import silver_dataset_freshness, silver_metric_observations
-
+    """The Silver tables from the published events. These hold each record once, so freshness counts
+    its hashes by landing day, and no hash is shuffled to find the distinct ones."""
     return {
         "silver_source_events": events,
         "silver_metric_observations": silver_metric_observations(events),
-        "silver_dataset_freshness": silver_dataset_freshness(events),
+        "silver_dataset_freshness": freshness_from_partials(freshness_partials(events)),
     }
 
 

@@ -4,6 +4,7 @@ import re
 
 from lakestrata.plans import audits
 from lakestrata.plans import models as M
+from lakestrata.plans.refresh import silver_models_from_events
 from tests.helpers import frame, plan_text, record
 
 
@@ -43,3 +44,8 @@ def test_normalisation_udf_runs_after_the_aggregation(spark):
     assert tree.count("ArrowEvalPython") == 1
     below_udf = tree[tree.index("ArrowEvalPython"):]
     assert "HashAggregate" in below_udf
+
+
+def test_freshness_of_published_events_shuffles_no_hashes(spark):
+    shuffles = exchanges(plan_text(silver_models_from_events(rows(spark))["silver_dataset_freshness"]))
+    assert shuffles and not any("record_hash" in shuffle for shuffle in shuffles)
