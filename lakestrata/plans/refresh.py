@@ -34,13 +34,14 @@ def _layer_rules(rules: DataFrame, layer: str) -> DataFrame:
     return rules.where(F.col("layer") == F.lit(layer))
 
 
-def publish_silver(lake: Lakehouse, raw: DataFrame) -> None:
+def publish_silver(lake: Lakehouse, raw: DataFrame, latest: bool = False) -> None:
     """Write the three Silver tables from Raw.
 
     Observations and freshness are built from the published events table, so the latest
-    version rule (the one shuffle of every payload) runs once per refresh.
+    version rule (the one shuffle of every payload) runs once per refresh. Say `latest` if `raw`
+    holds only the latest version of each record already: nothing is then shuffled to find it.
     """
-    lake.publish_table(silver_models(raw)["silver_source_events"], "silver", "silver_source_events")
+    lake.publish_table(raw if latest else silver_models(raw)["silver_source_events"], "silver", "silver_source_events")
     rebuilt = silver_models_from_events(lake.scan_table("silver", "silver_source_events"))
     lake.publish_table(rebuilt["silver_metric_observations"], "silver", "silver_metric_observations")
     lake.publish_table(rebuilt["silver_dataset_freshness"], "silver", "silver_dataset_freshness")
@@ -87,19 +88,20 @@ def _results_frame(spark: SparkSession, rows: list) -> DataFrame:
 
 
 def refresh(lake: Lakehouse, raw: DataFrame | None, rules: DataFrame, layers: tuple[str, ...] = ("silver", "gold"),
-            new_run: bool = True) -> DataFrame:
+            new_run: bool = True, latest: bool = False) -> DataFrame:
     """Run the gated refresh over the requested layers and return every rule result of the run.
 
     With both layers, Gold is built and tested only when every Silver rule passed. A Gold-only
     refresh reads the published Silver tables and runs whether or not Silver passed. Each run
     appends its rule results and, after a Silver build, the freshness rows to history tables
     under the run id; `new_run=False` continues the current run (one id for both layers).
+    `latest` is as in `publish_silver`.
     """
     if new_run:
         lake.new_run()
     rows: list = []
     if "silver" in layers:
-        publish_silver(lake, raw)
+        publish_silver(lake, raw, latest)
         append_freshness_history(lake)
         silver_rows = test_layer(lake, rules, "silver")
         rows.extend(silver_rows)

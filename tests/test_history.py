@@ -8,7 +8,7 @@ from lakestrata.plans.operations import gold_outages
 from lakestrata.sources.raw import load_csv
 from lakestrata.sources.tables import Lakehouse
 from lakestrata.sources.text import load_text_records, text_lines
-from tests.helpers import assert_same_rows, frame, multiset, record, ts
+from tests.helpers import assert_same_rows, frame, multiset, plan_text, record, ts
 from tests.test_incremental import batch_rows, older_rows
 
 
@@ -67,6 +67,21 @@ def test_quarantine_takes_all_rows_of_a_repeated_key(spark, scratch):
     assert [r.record_hash for r in lake.scan_table("silver", "silver_source_events").collect()] == ["c"]
 
 
+def test_events_that_pass_are_published_without_another_shuffle(spark, scratch):
+    plans = {}
+
+    class Watched(Lakehouse):
+        def publish_table(self, df, layer, table, *args, **options):
+            plans[table] = plan_text(df)
+            super().publish_table(df, layer, table, *args, **options)
+
+    rules = spark.createDataFrame([(1, "silver", "silver_source_events", "metric_value", "not_null")],
+                                  "rule_id long, layer string, table_name string, column_name string, rule string")
+    rows = [record(record_hash="a"), record(record_hash="b", metric_value=None)]
+    assert [r.record_hash for r in refresh_with_quarantine(Watched(spark, scratch), frame(spark, rows), rules).collect()] == ["b"]
+    assert "Exchange" not in plans["silver_source_events"]
+
+
 def test_csv_export_loads_as_the_text_feed_does(spark, scratch, data_root):
     lines = text_lines(spark, f"{data_root}/sf0.01")
     (lines.select(*reversed(lines.columns)).write.option("header", True).option("escape", '"').option("emptyValue", "")
