@@ -12,9 +12,10 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 
+from lakestrata.functions.keys import short_key
 from lakestrata.plans.models import models_of_latest, raw_contract, raw_records
 from lakestrata.session import fresh_workspace
-from lakestrata.sources.folder import read_table
+from lakestrata.sources.folder import PACKED, read_table
 
 RESULT_COLUMNS = ("rule_id", "layer", "table_name", "column_name", "rule", "failures", "passed")
 RULE_KINDS = ("not_null", "unique")
@@ -60,7 +61,7 @@ def unique_failures(df: DataFrame, table_name: str, column: str) -> DataFrame:
     """Distinct non-NULL values occurring in more than one row (a value in three rows counts once)."""
     repeated = (
         df.select(column).where(F.col(column).isNotNull())
-        .groupBy(column).count().where(F.col("count") > 1)
+        .groupBy(*short_key(df, column)).count().where(F.col("count") > 1)
     )
     return repeated.agg(F.count(F.lit(1)).cast("bigint").alias("failures")).select(
         F.lit(table_name).alias("table_name"), F.lit(column).alias("column_name"), F.lit("unique").alias("rule"),
@@ -131,7 +132,7 @@ def test_from_raw(raw: DataFrame, rules: DataFrame) -> DataFrame:
     """
     spark = raw.sparkSession
     path = fresh_workspace(spark, "latest")
-    raw_contract(raw).write.parquet(path)
+    raw_contract(raw).write.options(**PACKED).parquet(path)
     return evaluate_rules(rules, models_of_latest(spark.read.parquet(path)))
 
 

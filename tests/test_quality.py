@@ -1,8 +1,10 @@
 """Rule evaluation: counting rules, empty inputs and unknown models."""
 
 import pytest
+from pyspark.sql import functions as F
 
-from lakestrata.plans.quality import QualityFailure, assert_passed, evaluate_rules, suite_passed
+from lakestrata.plans.quality import QualityFailure, assert_passed, evaluate_rules, suite_passed, unique_failures
+from tests.helpers import plan_text
 
 RULES = "rule_id long, layer string, table_name string, column_name string, rule string"
 
@@ -42,3 +44,15 @@ def test_nan_is_not_null(spark):
     df = spark.createDataFrame([(float("nan"),)], "v double")
     rules = spark.createDataFrame([(1, "l", "t", "v", "not_null")], RULES)
     assert evaluate_rules(rules, {"t": df}).first().failures == 0
+
+
+def test_unique_tells_keys_in_digits_from_other_text(spark):
+    keys = ["0a", "0a", "0A", "a", "a", "", "", "0a\n", "\n", "00", "0", "x" * 9, None, None]
+    df = spark.createDataFrame([(k,) for k in keys], "k string")
+    rules = spark.createDataFrame([(1, "l", "t", "k", "unique")], RULES)
+    assert evaluate_rules(rules, {"t": df}).first().failures == 3  # 0a, a and the empty text
+
+
+def test_unique_moves_hex_keys_as_bytes(spark):
+    keys = spark.range(1000).select(F.md5(F.col("id").cast("string")).alias("k"))
+    assert "unhex" in plan_text(unique_failures(keys, "t", "k"))
