@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import datetime as dt
 import math
+from pathlib import Path
 
 import duckdb
+import pyarrow.parquet as pq
 
 from lakestrata.contract import ENVELOPE
 
@@ -77,6 +79,15 @@ def assert_matches_sql(df, con, sql):
     assert_same_rows(got, want)
 
 
+def codecs(folder: str) -> set[str]:
+    """The codecs of all columns in the Parquet files under a folder that have rows."""
+    found = set()
+    for path in Path(folder).rglob("*.parquet"):
+        meta = pq.ParquetFile(path).metadata
+        found |= {meta.row_group(g).column(c).compression for g in range(meta.num_row_groups) for c in range(meta.num_columns)}
+    return found
+
+
 def plan_text(df) -> str:
     """The formatted physical plan, as `explain('formatted')` prints it."""
     jvm = df.sparkSession._jvm

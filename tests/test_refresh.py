@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from lakestrata.plans.refresh import refresh, table_inventory, test_published as check_published
 from lakestrata.sources.tables import Lakehouse, MissingTable
-from tests.helpers import frame, multiset, record
+from tests.helpers import codecs, frame, multiset, record
 from tests.test_models import fixture_rows
 
 RULES = [
@@ -115,3 +115,8 @@ def test_tables_reach_sql_and_catalogs(spark, scratch):
     lake.publish_table(spark.range(3), "silver", "numbers")
     lake.publish_view("silver", "numbers", "numbers_view")
     assert spark.sql("SELECT sum(id) FROM numbers_view").first()[0] == 3
+
+
+def test_published_tables_are_stored_packed(spark, scratch):
+    refresh(Lakehouse(spark, scratch), frame(spark, fixture_rows()), rules_frame(spark))
+    assert codecs(f"{scratch}/silver") == codecs(f"{scratch}/gold") == {"ZSTD"}
