@@ -9,7 +9,7 @@ from lakestrata.plans import models as M
 from lakestrata.plans.refresh import table_inventory, test_published as check_published
 from lakestrata.sources.raw import land_raw, scan_raw
 from lakestrata.sources.tables import Lakehouse
-from tests.helpers import assert_same_rows, frame, multiset, record
+from tests.helpers import assert_same_rows, codecs, frame, multiset, record
 
 
 def older_rows():
@@ -144,3 +144,10 @@ def test_a_correction_withdraws_whole_datasets_and_can_be_repeated(spark, scratc
         inc.replace_landing_day(lake, f"{scratch}/raw", "2025-01-03", frame(spark, corrected))
         assert multiset(scan_raw(spark, f"{scratch}/raw").collect()) == multiset(left)
         assert_equals_rebuild(lake, left)
+
+
+def test_merges_store_their_rows_packed(spark, scratch):
+    lake = Lakehouse(spark, scratch)
+    inc.build_incremental_silver(lake, frame(spark, older_rows()))
+    assert inc.merge_batch(lake, frame(spark, batch_rows()))
+    assert codecs(f"{scratch}/work/incoming") == codecs(f"{scratch}/silver") == {"ZSTD"}
