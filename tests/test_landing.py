@@ -11,7 +11,7 @@ from lakestrata.contract import ContractError, conform
 from lakestrata.plans import models as M
 from lakestrata.sources.catalogue import file_schemas, schema_history
 from lakestrata.sources.raw import compact_raw, land_raw, load_csv, scan_raw, scan_raw_drifted, scan_raw_scoped
-from tests.helpers import frame, multiset, plan_text, record
+from tests.helpers import codecs, frame, multiset, plan_text, record
 
 
 def test_round_trip_keeps_partition_text(spark, scratch):
@@ -152,3 +152,11 @@ def test_columns_missing_from_some_files(spark, scratch):
         scan_raw(spark, f"{scratch}/none")
     land_raw(frame(spark, rows), f"{scratch}/whole")
     assert scan_raw(spark, f"{scratch}/whole", every_file=True).count() == 2
+
+
+def test_landed_files_are_packed(spark, scratch):
+    for _ in range(2):
+        land_raw(frame(spark, [record()]), f"{scratch}/raw")
+    assert codecs(f"{scratch}/raw") == {"ZSTD"}
+    compact_raw(spark, f"{scratch}/raw")
+    assert codecs(f"{scratch}/raw") == {"ZSTD"}
