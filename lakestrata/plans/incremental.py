@@ -18,6 +18,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, functions as F
 
 from lakestrata.contract import ENVELOPE, conform
+from lakestrata.functions.keys import with_short_keys
 from lakestrata.operators.dedup import LATEST_VERSION_ORDER, dedup_latest
 from lakestrata.operators.filters import select_series, with_day
 from lakestrata.plans import models as M
@@ -32,6 +33,9 @@ HEALTH = "gold_pipeline_health_daily"
 LANDED = "ingestion_date"
 # Partials are no layer of their own for readers: they hold what the next merge needs.
 PARTIALS, OF_DATASETS, OF_MARTS = "partials", "dataset_days", "mart_groups"
+# The landing days that a merge changes, as stored before it: all their rows, and the versions that leave them.
+CHANGED_DAYS = "changed_days"
+KEPT, ADDED, REMOVED = "kept", "added", "removed"
 
 # Each daily mart: its key columns from the daily figures, its day column, and its series.
 MARTS = {
@@ -66,6 +70,11 @@ def rows_of_records(rows: DataFrame, keys: DataFrame) -> DataFrame:
     return found.select(*rows.columns)
 
 
+def latest_versions(rows: DataFrame) -> DataFrame:
+    """One row per record_hash, the latest version, as `dedup_latest` finds it."""
+    return with_short_keys(rows, "record_hash", lambda short: dedup_latest(short, ("digits", "text")))
+
+
 def _days(df: DataFrame) -> list[str]:
     """The landing days of some rows; bounded by the calendar, so collected."""
     return [str(r[0]) for r in df.select(LANDED).distinct().collect()]
@@ -128,7 +137,7 @@ def mart_from_partials(partials: DataFrame, table: str) -> DataFrame:
 
 def build_incremental_silver(lake: Lakehouse, raw: DataFrame) -> None:
     """Full build of the Silver tables and partials from Raw, stored by landing day."""
-    lake.publish_table(M.raw_contract(raw), "silver", EVENTS, landing_day())
+    lake.publish_table(latest_versions(conform(raw)), "silver", EVENTS, landing_day())
     events = lake.scan_table("silver", EVENTS)
     lake.publish_table(M.silver_metric_observations(events), "silver", OBSERVATIONS, landing_day(), together=True)
     lake.publish_table(freshness_partials(events), PARTIALS, OF_DATASETS)
@@ -153,7 +162,7 @@ def merge_batch(lake: Lakehouse, batch: DataFrame) -> bool:
     typed = conform(batch)
     reject_bad_partitions(typed)
     finish_merge(lake)
-    incoming = lake.store("incoming", dedup_latest(typed))
+    incoming = lake.store("incoming", latest_versions(typed))
     old, new = (F.struct(*[F.col(f"{version}.{c}") for c in LATEST_VERSION_ORDER]) for version in ("old", "new"))
     return _restate(lake, incoming.select("record_hash", F.struct(*ENVELOPE.names).alias("new")), new > old)
 
@@ -162,26 +171,29 @@ def _restate(lake: Lakehouse, renewed: DataFrame, differs: Column) -> bool:
     """Replace the stored Silver rows of some records by their new versions, where `differs` says so.
 
     `renewed` is read from stored rows and has each record_hash once, with its version `new`, NULL if
-    it is withdrawn. A scan of only the hashes and landing days of Silver finds the days that hold
-    these records. Only those days are joined with them, and what they then hold is stored in whole,
-    so that the payloads are shuffled once to find the changes and once to write them by day.
+    it is withdrawn. Most records of a batch are new to Silver. A scan of only the hashes and landing
+    days of Silver finds the others. These are few, so Spark sends their fingerprints to every task,
+    and the payloads are shuffled only once, to store the changed landing days. Where they are many,
+    Spark joins by a shuffle. Hashes that share a fingerprint are told apart when versions are paired.
     """
-    events = lake.scan_table("silver", EVENTS)
-    found = _days(rows_of_records(events.select("record_hash", LANDED), renewed.select("record_hash")))
-    entered = _days(renewed.where("new IS NOT NULL").select(f"new.{LANDED}"))
+    mark = F.xxhash64("record_hash").alias("mark")
+    held = lake.store("held", lake.scan_table("silver", EVENTS).select(mark, LANDED).join(renewed.select(mark), "mark", "left_semi"))
     version = F.struct(*ENVELOPE.names)
-    given = renewed.select(F.col("record_hash").alias("new_hash"), "new", F.lit(True).alias("given"))
-    if found:
-        stored = lake.scan_table("silver", EVENTS, found).select(F.col("record_hash").alias("old_hash"), version.alias("old"))
-        pairs = stored.join(given, stored.old_hash.eqNullSafe(given.new_hash), "full_outer")
-    else:
-        pairs = given.withColumn("old", F.lit(None).cast(ENVELOPE))
-    changed = F.col("given").isNotNull() & F.when(F.col("old").isNull(), F.col("new").isNotNull()).otherwise(differs)
-    merged = pairs.withColumn("changed", changed).select(
-        "changed", F.when(F.col("changed"), F.col("old")).alias("old"), F.when(F.col("changed"), F.col("new")).otherwise(F.col("old")).alias("new"))
-    others = lake.scan_table("silver", EVENTS, set(entered) - set(found)).select(
-        F.lit(False).alias("changed"), F.lit(None).cast(ENVELOPE).alias("old"), version.alias("new"))
-    lake.store("merged", merged.unionByName(others).withColumn("merge_id", F.lit(new_run_id())))
+    stored = lake.scan_table("silver", EVENTS, _days(held)).withColumn("mark", mark).join(held, "mark", "left_semi").select(
+        F.col("record_hash").alias("old_hash"), version.alias("old"))
+    given = renewed.withColumn("mark", mark)
+    again = given.join(held, "mark", "left_semi")
+    changed = F.when(F.col("old").isNull(), F.col("new").isNotNull()).otherwise(differs)
+    replaced = lake.store("replaced", again.join(stored, again.record_hash.eqNullSafe(stored.old_hash), "left").where(changed).select("old", "new"))
+    removed = replaced.where("old IS NOT NULL").select("old.*")
+    added = given.join(held, "mark", "left_anti").select("new").unionByName(replaced.select("new")).where("new IS NOT NULL").select("new.*")
+    days = _days(removed.select(LANDED).union(added.select(LANDED)))
+    if not days:
+        return False
+    rows, gone = lake.scan_table("silver", EVENTS, days), removed.select("record_hash")
+    parts = {KEPT: rows.join(gone, _same(rows, gone, ["record_hash"]), "left_anti"), ADDED: added, REMOVED: removed}
+    merged = reduce(DataFrame.unionByName, [part.withColumn("change", F.lit(change)) for change, part in parts.items()])
+    lake.store(CHANGED_DAYS, merged.withColumn("merge_id", F.lit(new_run_id())), landing_day())
     return finish_merge(lake)
 
 
@@ -191,20 +203,18 @@ def finish_merge(lake: Lakehouse) -> bool:
     Every step gives the same result when it is repeated, so a merge that has stopped anywhere
     can be finished by any later process.
     """
-    merged = lake.stored("merged")
-    first = merged and merged.where("changed").select("merge_id").first()
+    merged = lake.stored(CHANGED_DAYS)
+    first = merged and merged.select("merge_id").first()
     if not first:
         return False
-    changes = merged.where("changed")
-    touched = changes.where("old IS NOT NULL").select("old.*").unionByName(changes.where("new IS NOT NULL").select("new.*"))
+    touched = merged.where(F.col("change") != KEPT)
     days = _days(touched)
 
     def staged(step: str, build) -> DataFrame:
         name = f"{first.merge_id}/{step}"
         return lake.stored(name) or lake.store(name, build())
 
-    renewed = merged.where("new IS NOT NULL").select("new.*").where(landing_day().isin(days))
-    lake.replace_periods(renewed, "silver", EVENTS, landing_day(), days)
+    lake.replace_periods(merged.where(F.col("change") != REMOVED), "silver", EVENTS, landing_day(), days, together=True)
     events = lake.scan_table("silver", EVENTS, days)
     observations = M.silver_metric_observations(events)
     lake.replace_periods(observations, "silver", OBSERVATIONS, landing_day(), days, together=True)
@@ -218,7 +228,7 @@ def finish_merge(lake: Lakehouse) -> bool:
         for table in MARTS:
             _replace_groups(lake, table, touched, staged)
         _replace_pairs(lake, "gold", HEALTH, M.gold_pipeline_health_daily(restated), pairs)
-    lake.store("merged", merged.limit(0))
+    lake.store(CHANGED_DAYS, merged.limit(0))
     lake.forget(first.merge_id)
     return True
 

@@ -151,3 +151,29 @@ def test_merges_store_their_rows_packed(spark, scratch):
     inc.build_incremental_silver(lake, frame(spark, older_rows()))
     assert inc.merge_batch(lake, frame(spark, batch_rows()))
     assert codecs(f"{scratch}/work/incoming") == codecs(f"{scratch}/silver") == {"ZSTD"}
+
+
+def test_a_merge_moves_only_the_landing_days_it_changes(spark, scratch, monkeypatch):
+    lake = Lakehouse(spark, scratch)
+    inc.build_incremental_silver(lake, frame(spark, older_rows()))
+    moved, store = [], lake.store
+
+    def storing(name, rows, period=None):
+        stored = store(name, rows, period)
+        if period is not None:
+            moved.extend(str(r.ingestion_date) for r in stored.collect())
+        return stored
+
+    monkeypatch.setattr(lake, "store", storing)
+    late = record(record_hash="b", ingestion_date="2025-01-03", loaded_at="2025-01-01 00:30:00", metric_value=99.0)
+    fresh = record(record_hash="z", ingestion_date="2025-01-04", loaded_at="2025-01-04 00:30:00")
+    assert inc.merge_batch(lake, frame(spark, [late, fresh]))
+    assert moved == ["2025-01-04"]
+
+
+def test_keys_of_any_form_keep_their_text_and_latest_version(spark):
+    keys = ["0a", "0A", "0", "", "00", "0a\n", "key", None]
+    rows = [record(record_hash=key, loaded_at=f"2025-01-0{day} 00:00:00") for key in keys for day in (1, 2)]
+    latest = inc.latest_versions(frame(spark, rows))
+    assert multiset(latest.collect()) == multiset(M.raw_contract(frame(spark, rows)).collect())
+    assert latest.count() == len(keys)
